@@ -68,6 +68,7 @@ class Store:
         self.spark = spark
         self.base = base
         self.root = root.rstrip("/") if root else None
+        self.registry: DataFrame | None = None
 
     # -- reading -----------------------------------------------------------------
     def raw(self, table: str) -> DataFrame:

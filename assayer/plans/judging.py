@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assayer.config import HISTORY_LIMIT
-from assayer.functions.text import g4, shortest, whole_percent
+from assayer.operators.expected import expected_text
 from assayer.operators.policy import attach_rules, read_rules
 from assayer.operators.store import Store
 from assayer.operators.thresholds import ADAPTIVE, check_rules, judge
 
-WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-
-
 def rejudged(spark: SparkSession, tables_dir: str, strategies: tuple[str, ...] | None = None) -> DataFrame:
     """Judge stats of every committed stored metric whose series has a rule."""
     rules = read_rules(spark, tables_dir)
@@ -82,48 +79,6 @@ def judge_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def expected_text(df: DataFrame) -> DataFrame:
-    """Adds ``expected``: the operator-facing expected-range line of a verdict."""
-    name = F.col("rule_name")
-    lo, up = F.col("lower"), F.col("upper")
-    static_text = (
-        F.when(
-            F.col("min_value").isNotNull() & F.col("max_value").isNotNull(),
-            F.concat_ws(" ", shortest(F.col("min_value")), F.lit("<="), name, F.lit("<="), shortest(F.col("max_value"))),
-        )
-        .when(F.col("min_value").isNotNull(), F.concat_ws(" ", name, F.lit(">="), shortest(F.col("min_value"))))
-        .otherwise(F.concat_ws(" ", name, F.lit("<="), shortest(F.col("max_value"))))
-    )
-    pct_text = F.concat(
-        name, F.lit(" within ±"), whole_percent(F.col("max_deviation")), F.lit(" of baseline "), g4(F.col("baseline"))
-    )
-    band = F.concat(F.lit(" within ["), g4(lo), F.lit(", "), g4(up), F.lit("]"))
-    k_sigma = shortest(F.coalesce(F.col("n_sigma"), F.lit(3.0)))
-    k_mad = shortest(F.coalesce(F.col("n_mad"), F.lit(3.0)))
-    stat_text = F.concat(
-        name, band, F.lit(" (mean="), g4(F.col("mean")), F.lit(", ±"), k_sigma, F.lit("σ, n="),
-        F.col("n_history").cast("string"), F.lit(")"),
-    )
-    mad_text = F.concat(
-        name, band, F.lit(" (median="), g4(F.col("median")), F.lit(", ±"), k_mad, F.lit(" scaled MAD, n="),
-        F.col("n_history").cast("string"), F.lit(")"),
-    )
-    day = F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.col("weekday") + 1)
-    seasonal_text = F.concat(
-        name, band, F.lit(" for "), day, F.lit(" (mean="), g4(F.col("mean")), F.lit(", ±"), k_sigma,
-        F.lit("σ, n="), F.col("n_history_in_bucket").cast("string"), F.lit(")"),
-    )
-    s = F.col("strategy")
-    text = (
-        F.when(s == "static", static_text)
-        .when(s == "percentage_deviation", pct_text)
-        .when(s == "statistical", stat_text)
-        .when(s == "median_mad", mad_text)
-        .when(s == "seasonal", seasonal_text)
-    )
-    return df.withColumn("expected", text)
-
-
 def expected_range_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected-range line of every non-skipped re-judged stored metric."""
     df = _base(rejudged(spark, tables_dir)).where(F.col("status") != "skipped")
