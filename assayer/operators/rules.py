@@ -238,11 +238,13 @@ def measure(
     rules: list[RuleSpec],
     by: list[str] | None = None,
     as_of: Column | Callable[[], Column] | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Measure all ``rules`` in one aggregation (per ``by`` group if given).
 
     Returns ``by`` columns + rule_name, rule_type, rule_ord, value. ``as_of``
-    may refer to ``by`` columns (e.g. the end of each load day).
+    may refer to ``by`` columns (e.g. the end of each load day). ``extra``
+    aggregates are computed in the same scan and repeated on every row.
     """
     check_rule_specs(m, rules)
     by = by or []
@@ -252,6 +254,7 @@ def measure(
             aggs.setdefault(k, expr)
     aliases = {k: f"_a{i}" for i, k in enumerate(aggs)}
     agg_exprs = [expr.alias(aliases[k]) for k, expr in aggs.items()]
+    agg_exprs += [expr.alias(name) for name, expr in (extra or {}).items()]
     if not agg_exprs:
         agg_exprs = [F.count(F.lit(1)).alias("_a_rows_only")]
     grouped = m.df.groupBy(*by).agg(*agg_exprs)
@@ -269,7 +272,8 @@ def measure(
         )
         for r in rules
     ]
-    return grouped.select(*[F.col(b) for b in by], F.inline(F.array(*entries)))
+    keep = [F.col(b) for b in by] + [F.col(name) for name in (extra or {})]
+    return grouped.select(*keep, F.inline(F.array(*entries)))
 
 
 def specs_from_rows(rows) -> list[RuleSpec]:

@@ -82,6 +82,8 @@ class Strategy:
     required: Callable[[Frame], Column]
     available: Callable[[Frame], Column]
     evaluate: Callable[[Frame], dict[str, Column]]
+    needs_values: bool = False
+    """True when ``evaluate`` reads ``history_sorted`` (the frame's values)."""
 
 
 _STRATEGIES: dict[str, Strategy] = {}
@@ -198,7 +200,7 @@ register_strategy(
     Strategy("statistical", lambda f: _at_least(f, 2, 2), lambda f: f.n_history, _statistical)
 )
 register_strategy(
-    Strategy("median_mad", lambda f: _at_least(f, 2, 1), lambda f: f.n_history, _median_mad)
+    Strategy("median_mad", lambda f: _at_least(f, 2, 1), lambda f: f.n_history, _median_mad, needs_values=True)
 )
 register_strategy(
     Strategy("seasonal", lambda f: _at_least(f, 2, 2), lambda f: f.n_bucket, _seasonal)
@@ -272,7 +274,8 @@ def judge(
         .withColumn(
             "_hist",
             F.when(
-                F.col("strategy") == "median_mad", F.array_sort(F.collect_list(value).over(frame))
+                F.col("strategy").isin(*[n for n, st in _STRATEGIES.items() if st.needs_values]),
+                F.array_sort(F.collect_list(value).over(frame)),
             ),
         )
     )

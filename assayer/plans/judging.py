@@ -261,3 +261,14 @@ SELECT r.dataset_id, r.metric_name, len(r.recent_values)::INTEGER AS n_values, r
 FROM r JOIN (SELECT dataset_id, metric_name, min(computed_at) AS first_at FROM m GROUP BY ALL) fa
   USING (dataset_id, metric_name)
 """
+
+
+def run_status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One status per committed run from its re-judged verdicts (skipped counts as pass)."""
+    j = _base(rejudged(spark, tables_dir))
+    s = F.col("status")
+    return j.groupBy("run_id", "dataset_id").agg(
+        F.count(F.lit(1)).cast("int").alias("rules_evaluated"),
+        F.count_if(s == "fail").cast("int").alias("rules_failed"),
+        F.count_if(s == "skipped").cast("int").alias("skipped"),
+    ).withColumn("status", F.when(F.col("rules_failed") > 0, F.lit("fail")).otherwise(F.lit("pass")))

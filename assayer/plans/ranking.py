@@ -137,3 +137,33 @@ SELECT event_id, dataset_id, metric_name AS rule_name, total::INTEGER AS total,
   CASE WHEN total = 0 THEN 0.0 ELSE occurrences::DOUBLE / total END AS rate
 FROM f
 """
+
+
+def rejudge_and_rank(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+    """Re-judge the whole stored history, rank every new failure, record both.
+
+    The failure history of a verdict is the re-judged verdicts of its series
+    (skipped counts as pass). New verdicts and incidents are written as a
+    separate store version under ``out_root``; stored verdicts are untouched.
+    """
+    from assayer.operators.expected import expected_text
+    from assayer.operators.verdicts import event_rows, incident_rows, rank_judged
+    from assayer.plans.judging import rejudged
+
+    judged = expected_text(rejudged(spark, tables_dir).withColumn("rule_name", F.col("rule_name_")))
+    judged = judged.withColumn("metric_name", F.col("rule_name_"))
+    history_status = F.when(F.col("status") == "skipped", F.lit("pass")).otherwise(F.col("status"))
+    with_fh = failure_history(judged.withColumn("_fh_status", history_status), status_col="_fh_status")
+    fails = with_criticality(spark, tables_dir, with_fh.where(F.col("status") == "fail"))
+    ranked = rank_judged(fails).checkpoint(eager=True)
+    store = Store(spark, None, out_root)
+    store.append("quality_events", event_rows(judged))
+    store.append("incidents", incident_rows(ranked))
+    return ranked.select("metric_id", "dataset_id", "rule_name", "score", "priority")
+
+
+def rejudge_and_rank_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every re-judged failure of the stored history ranked as an incident."""
+    from assayer.config import new_work_dir
+
+    return rejudge_and_rank(spark, tables_dir, new_work_dir(spark, "rejudged"))
