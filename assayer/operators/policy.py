@@ -18,15 +18,35 @@ def rules_of(rules: DataFrame, dataset_id: str) -> DataFrame:
     return rules.where(F.col("dataset_id") == F.lit(dataset_id))
 
 
-def attach_rules(points: DataFrame, rules: DataFrame, name_col: str = "metric_name") -> DataFrame:
+def attach_rules(
+    points: DataFrame, rules: DataFrame, name_col: str = "metric_name", known_small: bool = False
+) -> DataFrame:
     """Join measured points to their rule by (dataset_id, rule name).
 
-    The rules side is a dimension table; it is broadcast after a size check.
+    The rules side is a dimension table; it is broadcast after a size check
+    (or directly when the caller already holds it as a small local table).
     """
-    r = broadcast_if_small(rules.withColumnRenamed("dataset_id", "_rule_dataset"))
+    renamed = rules.withColumnRenamed("dataset_id", "_rule_dataset")
+    r = F.broadcast(renamed) if known_small else broadcast_if_small(renamed)
     joined = points.join(
         r,
         (points["dataset_id"] == r["_rule_dataset"]) & (points[name_col] == r["rule_name"]),
         "inner",
     )
     return joined.drop("_rule_dataset")
+
+
+MAX_POLICY_RULES = 10_000
+"""A single dataset's policy larger than this is rejected as a configuration error."""
+
+
+def local_policy(spark: SparkSession, rules: DataFrame) -> tuple[DataFrame, list]:
+    """Collect one dataset's policy (configuration, a handful of rows) once.
+
+    Returns the rows and a local DataFrame of them: joins against it are
+    broadcast without sizing jobs, and checks run on the rows directly.
+    """
+    rows = rules.limit(MAX_POLICY_RULES + 1).collect()
+    if len(rows) > MAX_POLICY_RULES:
+        raise ValueError(f"a policy has more than {MAX_POLICY_RULES} rules")
+    return spark.createDataFrame(rows, rules.schema), rows

@@ -14,6 +14,7 @@ rerun job writes the same ids again instead of new ones.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,14 +33,23 @@ BROADCAST_ROW_LIMIT = 200_000
 """Largest dimension table (policy rules, registry) that is broadcast to joins."""
 
 
+ID_SEPARATOR = "\u001f"
+
+
 def stable_id(*parts: Column) -> Column:
     """A uuid-shaped id derived from content, identical on every retry."""
-    h = F.sha2(F.concat_ws("\u001f", *[p.cast("string") for p in parts]), 256)
+    h = F.sha2(F.concat_ws(ID_SEPARATOR, *[p.cast("string") for p in parts]), 256)
     return F.concat_ws(
         "-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4), h.substr(21, 12)
     )
 
 
+def stable_id_value(*parts: str) -> str:
+    """The same id as :func:`stable_id` for literal parts, computed without a job."""
+    h = hashlib.sha256(ID_SEPARATOR.join(parts).encode("utf-8")).hexdigest()
+    return "-".join((h[0:8], h[8:12], h[12:16], h[16:20], h[20:32]))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint only after checking the side really is small.
 
@@ -86,10 +96,12 @@ class Store:
         return out
 
     def table(self, table: str) -> DataFrame:
-        """Stored rows with exact repeats removed (rows equal in their id are copies)."""
-        key = ID_KEYS.get(table)
-        df = self.raw(table)
-        return df.dropDuplicates([key]) if key else df.dropDuplicates()
+        """Stored rows with exact repeats removed.
+
+        Rows equal in their id are full copies, so a distinct over all columns
+        (a hash aggregation, partial on the map side) removes them.
+        """
+        return self.raw(table).distinct()
 
     def runs(self) -> DataFrame:
         return self.table("validation_runs")

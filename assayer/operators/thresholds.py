@@ -57,6 +57,8 @@ class Frame:
     mean: Column
     stddev: Column
     history_sorted: Column
+    history_median: Column
+    history_mad: Column
     weekday: Column
     n_bucket: Column
     bucket_mean: Column
@@ -160,10 +162,8 @@ def _statistical(f: Frame) -> dict[str, Column]:
 
 def _median_mad(f: Frame) -> dict[str, Column]:
     k = F.coalesce(f.n_mad, F.lit(DEFAULT_N_MAD))
-    h = f.history_sorted
-    med = median_of_sorted(h)
-    deviations = F.array_sort(F.transform(h, lambda x: F.abs(x - med)))
-    mad_scaled = median_of_sorted(deviations) * F.lit(MAD_SCALE)
+    med = f.history_median
+    mad_scaled = f.history_mad * F.lit(MAD_SCALE)
     lower = med - k * mad_scaled
     upper = med + k * mad_scaled
     return {
@@ -220,6 +220,25 @@ RULE_PARAMS = (
 )
 
 
+def check_rule_rows(rows) -> None:
+    """The checks of :func:`check_rules` on already collected policy rows."""
+    known = set(_STRATEGIES)
+    bad = []
+    for r in rows:
+        s = r["strategy"]
+        if (
+            s not in known
+            or (s == "static" and r["min_value"] is None and r["max_value"] is None)
+            or (s == "percentage_deviation" and r["max_deviation"] is None)
+            or (s == "seasonal" and (r["dimension"] or "day_of_week") != "day_of_week")
+        ):
+            bad.append(f"{r['dataset_id']}/{r['rule_name']} ({s})")
+    if bad:
+        raise ThresholdConfigError(
+            f"invalid threshold configuration for: {', '.join(bad[:20])}; known strategies: {sorted(known)}"
+        )
+
+
 def check_rules(rules: DataFrame) -> None:
     """Reject bad strategy parameters before any data is read.
 
@@ -290,12 +309,21 @@ def judge(
     )
     if judged is not None:
         df = df.where(judged)
+    # median and MAD of the frame values, computed once per row as columns
+    df = df.withColumn("_hmed", F.when(F.size("_hist") > 0, median_of_sorted(F.col("_hist"))))
+    df = df.withColumn(
+        "_hdev",
+        F.when(F.col("_hmed").isNotNull(), F.array_sort(F.transform("_hist", lambda x: F.abs(x - F.col("_hmed"))))),
+    )
+    df = df.withColumn("_hmad", median_of_sorted(F.col("_hdev")))
     f = Frame(
         value=value,
         n_history=F.col("n_history"),
         mean=F.col("_mean"),
         stddev=F.col("_std"),
         history_sorted=F.col("_hist"),
+        history_median=F.col("_hmed"),
+        history_mad=F.col("_hmad"),
         weekday=F.col("weekday"),
         n_bucket=F.col("n_history_in_bucket"),
         bucket_mean=F.col("_bmean"),
@@ -331,4 +359,4 @@ def judge(
         "status",
         F.when(~enough, F.lit("skipped")).when(passed, F.lit("pass")).otherwise(F.lit("fail")),
     )
-    return df.drop("_rn", "_mean", "_std", "_hist", "_bmean", "_bstd", "_enough")
+    return df.drop("_rn", "_mean", "_std", "_hist", "_hmed", "_hdev", "_hmad", "_bmean", "_bstd", "_enough")
