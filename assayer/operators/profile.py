@@ -1,9 +1,10 @@
 """Profiles: many measures of many columns in a single scan.
 
 * :func:`column_profile`: rows, nulls, null rate, distinct and duplicate counts
-  of every column in one ``agg`` (Spark rewrites several exact distinct counts
-  into one expand + two-level aggregation; partial aggregation removes repeats
-  map-side, so a hot value costs one row per task, not one per occurrence).
+  of every column: rows and nulls of all columns in one fused aggregation,
+  each exact distinct count in its own branch reading only its column (all in
+  one job); partial aggregation removes repeats map-side, so a hot value costs
+  one row per task, not one per occurrence.
 * :func:`key_duplicates`: per key column, values seen twice or more. All key
   columns of a table are grouped in one shuffle by (column, value).
 * :func:`repeated_rows`: rows identical in every column.
@@ -18,20 +19,19 @@ from pyspark.sql import types as T
 
 from assayer.functions.canonical import canonical_type
 from assayer.functions.columns import quote
-from assayer.operators.rules import minutes_between
+from assayer.operators.rules import aggregate, minutes_between
 
 
 def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per column: column_name, canonical_type, rows, nulls, null_rate,
-    distinct_values, duplicates. One scan of ``df``."""
+    distinct_values, duplicates. One job: a fused pass for rows and nulls plus
+    one single-column branch per distinct count."""
     columns = columns or df.columns
     types = {f.name: canonical_type(f.dataType) for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        col = F.col(quote(c))
-        aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(col).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
+    plain = [F.count(F.lit(1)).alias("_rows")]
+    plain += [F.count_if(F.col(quote(c)).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
+    distinct = [F.count_distinct(F.col(quote(c))).alias(f"_d{i}") for i, c in enumerate(columns)]
+    wide = aggregate(df, [], plain, distinct)
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -56,6 +56,20 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     )
 
 
+def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per column: column_name, rows, nulls (NaN is not null). One fused scan."""
+    columns = columns or df.columns
+    wide = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(quote(c)).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)],
+    )
+    entries = [
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"))
+        for i, c in enumerate(columns)
+    ]
+    return wide.select(F.inline(F.array(*entries)))
+
+
 def key_duplicates(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
     """Per key column: non_null, distinct_values, duplicates, keys_repeated.
 

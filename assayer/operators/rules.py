@@ -211,6 +211,31 @@ register_rule_type(RuleType("schema", False, lambda m, r: {}, _schema_value, nee
 # -- measuring ------------------------------------------------------------------------
 
 
+def aggregate(df: DataFrame, by: list[str], plain: list[Column], distinct: list[Column]) -> DataFrame:
+    """One aggregation of ``plain`` aggregates plus exact distinct counts.
+
+    A single distinct count rides along in the same aggregation. Two or more
+    would make Spark expand every row once per distinct column before
+    aggregating; on columnar files it is cheaper to give each distinct count
+    its own branch that reads only its column, and join the (group-sized)
+    results on the group keys. All branches run in one job.
+    """
+    if len(distinct) <= 1:
+        return df.groupBy(*by).agg(*(plain + distinct)) if (plain or distinct) else df.groupBy(*by).count()
+    base = df.groupBy(*by).agg(*plain) if plain else df.select(*by).distinct()
+    if not by:
+        # single-row results: joined on a constant key, each side one row
+        base = base.withColumn("_one", F.lit(1))
+    for d in distinct:
+        part = df.groupBy(*by).agg(d)
+        if by:
+            cond = [base[b].eqNullSafe(part[b]) for b in by]
+            base = base.join(part, cond, "left").drop(*[part[b] for b in by])
+        else:
+            base = base.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
+    return base.drop("_one") if not by else base
+
+
 def check_rule_specs(m: Measurable, rules: list[RuleSpec]) -> None:
     """Configuration errors stop the job before any data is read."""
     known = sorted(_RULE_TYPES)
@@ -253,11 +278,12 @@ def measure(
         for k, expr in _RULE_TYPES[r.rule_type].aggregates(m, r).items():
             aggs.setdefault(k, expr)
     aliases = {k: f"_a{i}" for i, k in enumerate(aggs)}
-    agg_exprs = [expr.alias(aliases[k]) for k, expr in aggs.items()]
-    agg_exprs += [expr.alias(name) for name, expr in (extra or {}).items()]
-    if not agg_exprs:
-        agg_exprs = [F.count(F.lit(1)).alias("_a_rows_only")]
-    grouped = m.df.groupBy(*by).agg(*agg_exprs)
+    plain = [expr.alias(aliases[k]) for k, expr in aggs.items() if not k.startswith("distinct:")]
+    plain += [expr.alias(name) for name, expr in (extra or {}).items()]
+    distinct = [expr.alias(aliases[k]) for k, expr in aggs.items() if k.startswith("distinct:")]
+    if not plain and not distinct:
+        plain = [F.count(F.lit(1)).alias("_a_rows_only")]
+    grouped = aggregate(m.df, by, plain, distinct)
 
     def a(key: str) -> Column:
         return F.col(aliases[key])

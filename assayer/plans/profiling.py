@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.canonical import canonical_columns, column_types_frame
 from assayer.operators.policy import read_rules
-from assayer.operators.profile import column_profile, key_duplicates, latest_values, repeated_rows
+from assayer.operators.profile import column_profile, key_duplicates, latest_values, null_counts, repeated_rows
 from assayer.operators.rules import minutes_between, schema_difference
 from assayer.operators.thresholds import judge
 from assayer.sources.documents import field, parse_documents, top_level_fields
@@ -90,7 +90,7 @@ def null_rates_all_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null rate of every column of the three feeds plus every document field."""
     frames = []
     for t in FEEDS:
-        p = column_profile(read_table(spark, tables_dir, t))
+        p = null_counts(read_table(spark, tables_dir, t))
         frames.append(p.select(F.lit(t).alias("table_name"), "column_name", "rows", "nulls"))
     docs = read_table(spark, tables_dir, "review_docs").select("doc")
     frames.append(document_field_null_counts(spark, docs, "review_docs"))
