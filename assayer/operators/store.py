@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,11 @@ class Store:
         if self.base and _exists(table_path(self.base, table)):
             parts.append(read_table(self.spark, self.base, table))
         if self.root and _exists(f"{self.root}/{table}"):
-            parts.append(self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/{table}"))
+            parts.append(
+                self.spark.read.schema(SCHEMAS[table])
+                .option("recursiveFileLookup", "true")
+                .parquet(f"{self.root}/{table}")
+            )
         if not parts:
             return self.spark.createDataFrame([], SCHEMAS[table])
         out = parts[0]
@@ -126,12 +131,17 @@ class Store:
         return self.root
 
     def append(self, table: str, df: DataFrame) -> None:
-        """Append rows in the declared column order."""
+        """Append rows in the declared column order.
+
+        Every append writes its own sub-folder of the table, so concurrent
+        jobs (one per dataset) never share a committer's temporary folder; a
+        failed append leaves only hidden temporary files, which readers skip.
+        """
         root = self._require_root()
         cols = [f.name for f in SCHEMAS[table].fields]
         df.select(*[F.col(c).cast(SCHEMAS[table][c].dataType) for c in cols]).write.mode(
-            "append"
-        ).parquet(f"{root}/{table}")
+            "errorifexists"
+        ).parquet(f"{root}/{table}/{uuid.uuid4().hex}")
 
     def append_run(
         self,

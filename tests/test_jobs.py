@@ -134,3 +134,41 @@ def test_custom_rule_type(spark, sf001):
 def test_custom_strategy_runs_beside_builtin(spark, sf001):
     rows = rows_of(X.custom_strategy_verdicts(spark, sf001))
     assert rows and {r["custom_status"] for r in rows} <= {"pass", "fail", "skipped"}
+
+
+def test_fleet_failure_does_not_stop_others(spark, sf001):
+    from assayer.config import new_work_dir
+    from assayer.operators.store import Store
+    from assayer.plans.validate import validate_fleet
+
+    store = Store(spark, sf001, new_work_dir(spark, "fleet-test"))
+    store.registry = spark.read.parquet(f"{sf001}/dataset_registry.parquet")
+    combined, errors = validate_fleet(
+        spark, sf001, store, ["shop.order_feed", "no.such_dataset", "logistics.shipment_feed"], "2026-07-08 00:00:00"
+    )
+    assert "no.such_dataset" in errors
+    got = {r["dataset_id"] for r in combined.select("dataset_id").distinct().collect()}
+    assert got == {"shop.order_feed", "logistics.shipment_feed"}
+    runs = store.runs().where(F.col("dataset_id").isin("shop.order_feed", "logistics.shipment_feed"))
+    assert runs.where(F.col("policy_version") != "backfill").where(F.col("started_at") == F.to_timestamp(F.lit("2026-07-08 00:00:00"))).count() == 2
+
+
+def test_validation_run_is_recorded_with_run_row_last(spark, sf001):
+    from assayer.config import new_work_dir
+    from assayer.operators.policy import read_rules, rules_of
+    from assayer.operators.store import Store
+    from assayer.plans.validate import measurable_for, validate
+
+    root = new_work_dir(spark, "validate-test")
+    store = Store(spark, sf001, root)
+    store.registry = spark.read.parquet(f"{sf001}/dataset_registry.parquet")
+    rules = rules_of(read_rules(spark, sf001), "shop.order_feed")
+    out = rows_of(validate(spark, measurable_for(spark, sf001, "shop.order_feed"), "shop.order_feed", rules, store, "2026-07-08 00:00:00"))
+    assert len(out) == 11 and len({r["gate"] for r in out}) == 1
+    mine = Store(spark, None, root)
+    assert mine.runs().count() == 1
+    assert mine.table("run_metrics").count() == 11
+    non_skipped = sum(1 for r in out if r["status"] != "skipped")
+    assert mine.table("quality_events").count() == non_skipped
+    failing = sum(1 for r in out if r["status"] in ("fail", "warn"))
+    assert mine.incidents().count() == failing
