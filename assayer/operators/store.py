@@ -15,7 +15,6 @@ rerun job writes the same ids again instead of new ones.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,11 +60,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    if "://" in local:
-        return True
-    return os.path.exists(local)
+def _exists(spark: SparkSession, path: str) -> bool:
+    from assayer.sources.files import path_exists
+
+    return path_exists(spark, path)
 
 
 class Store:
@@ -85,9 +83,9 @@ class Store:
     def raw(self, table: str) -> DataFrame:
         """All stored rows of a table, repeats included."""
         parts: list[DataFrame] = []
-        if self.base and _exists(table_path(self.base, table)):
+        if self.base and _exists(self.spark, table_path(self.base, table)):
             parts.append(read_table(self.spark, self.base, table))
-        if self.root and _exists(f"{self.root}/{table}"):
+        if self.root and _exists(self.spark, f"{self.root}/{table}"):
             parts.append(
                 self.spark.read.schema(SCHEMAS[table])
                 .option("recursiveFileLookup", "true")

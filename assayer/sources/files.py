@@ -145,3 +145,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _fs(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
