@@ -227,12 +227,14 @@ def aggregate(df: DataFrame, by: list[str], plain: list[Column], distinct: list[
         # single-row results: joined on a constant key, each side one row
         base = base.withColumn("_one", F.lit(1))
     for d in distinct:
-        part = df.groupBy(*by).agg(d)
         if by:
-            cond = [base[b].eqNullSafe(part[b]) for b in by]
-            base = base.join(part, cond, "left").drop(*[part[b] for b in by])
+            keys = [f"_key{i}" for i in range(len(by))]
+            part = df.groupBy(*[F.col(b).alias(k) for b, k in zip(by, keys)]).agg(d)
+            cond = [F.col(b).eqNullSafe(F.col(k)) for b, k in zip(by, keys)]
+            base = base.join(part, cond, "left").drop(*keys)
         else:
-            base = base.join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one")
+            part = df.agg(d).withColumn("_one", F.lit(1))
+            base = base.join(F.broadcast(part), "_one")
     return base.drop("_one") if not by else base
 
 

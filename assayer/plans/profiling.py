@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assayer.functions.canonical import canonical_columns, column_types_frame
 from assayer.operators.policy import read_rules
 from assayer.operators.profile import column_profile, key_duplicates, latest_values, null_counts, repeated_rows
-from assayer.operators.rules import minutes_between, schema_difference
+from assayer.operators.rules import aggregate, minutes_between, schema_difference
 from assayer.operators.thresholds import judge
 from assayer.sources.documents import field, parse_documents, top_level_fields
 from assayer.sources.tables import FEED_DATASETS, SCHEMAS, read_table, table_path
@@ -40,26 +40,26 @@ def profile_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_load_measures(feed: DataFrame) -> DataFrame:
     """Per load_day: rows, missing customers, duplicate orders, distinct customers, freshness."""
-    return (
-        feed.groupBy("load_day")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
-            (F.count("order_id") - F.count_distinct("order_id")).alias("duplicate_order_ids"),
-            F.count_distinct("customer_id").alias("distinct_customers"),
-            F.count_if(F.col("amount").isNull()).alias("null_amounts"),
-            F.max("created_at").alias("_max_created"),
-        )
-        .select(
-            "load_day",
-            "rows",
-            "null_customers",
-            (F.col("null_customers").cast("double") / F.col("rows").cast("double")).alias("null_rate"),
-            "duplicate_order_ids",
-            "distinct_customers",
-            "null_amounts",
-            minutes_between(F.col("_max_created"), load_end()).alias("freshness_minutes"),
-        )
+    plain = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
+        F.count("order_id").alias("_orders"),
+        F.count_if(F.col("amount").isNull()).alias("null_amounts"),
+        F.max("created_at").alias("_max_created"),
+    ]
+    distinct = [
+        F.count_distinct("order_id").alias("_distinct_orders"),
+        F.count_distinct("customer_id").alias("distinct_customers"),
+    ]
+    return aggregate(feed, ["load_day"], plain, distinct).select(
+        "load_day",
+        "rows",
+        "null_customers",
+        (F.col("null_customers").cast("double") / F.col("rows").cast("double")).alias("null_rate"),
+        (F.col("_orders") - F.col("_distinct_orders")).alias("duplicate_order_ids"),
+        "distinct_customers",
+        "null_amounts",
+        minutes_between(F.col("_max_created"), load_end()).alias("freshness_minutes"),
     )
 
 
@@ -242,10 +242,11 @@ def nested_field_null_rate(spark: SparkSession, tables_dir: str, path: str = "au
 def distinct_counts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct customers and orders per daily load and channel."""
     feed = read_table(spark, tables_dir, "order_feed")
-    return feed.groupBy("load_day", "channel").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
-        F.count_distinct("order_id").alias("distinct_orders"),
+    return aggregate(
+        feed,
+        ["load_day", "channel"],
+        [F.count(F.lit(1)).alias("rows")],
+        [F.count_distinct("customer_id").alias("distinct_customers"), F.count_distinct("order_id").alias("distinct_orders")],
     )
 
 
