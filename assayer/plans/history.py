@@ -478,3 +478,29 @@ SELECT m.metric_id, m.metric_name AS rule_name, m.value, ev.status, ev.expected,
   inc.priority, inc.score, inc.reasons
 FROM m JOIN latest USING (run_id) LEFT JOIN ev ON ev.metric_id = m.metric_id LEFT JOIN inc ON inc.event_id = ev.event_id
 """
+
+
+def _num(key: str) -> str:
+    return (
+        f"CASE WHEN json_type(details, '$.{key}') IN ('DOUBLE','BIGINT','UBIGINT') "
+        f"THEN json_extract(details, '$.{key}')::DOUBLE END"
+    )
+
+
+EXPECTED_BAND_FROM_DETAILS_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM quality_events WHERE run_id IN (SELECT run_id FROM validation_runs)),
+k AS (SELECT event_id, details,
+        details IS NULL OR trim(details) = '' OR NOT json_valid(details) OR json_keys(details) = [] AS empty,
+        json_exists(details, '$.lower') OR json_exists(details, '$.upper') AS has_bounds,
+        coalesce(json_extract_string(details, '$.method') = 'static', false)
+          OR json_exists(details, '$.min') OR json_exists(details, '$.max') AS is_static
+      FROM e)
+SELECT event_id,
+  CASE WHEN empty THEN NULL WHEN has_bounds THEN {_num('lower')} WHEN is_static THEN {_num('min')}
+       WHEN {_num('baseline')} IS NOT NULL AND {_num('max_deviation')} IS NOT NULL
+         THEN {_num('baseline')} - abs({_num('baseline')}) * {_num('max_deviation')} END AS lower,
+  CASE WHEN empty THEN NULL WHEN has_bounds THEN {_num('upper')} WHEN is_static THEN {_num('max')}
+       WHEN {_num('baseline')} IS NOT NULL AND {_num('max_deviation')} IS NOT NULL
+         THEN {_num('baseline')} + abs({_num('baseline')}) * {_num('max_deviation')} END AS upper
+FROM k
+"""

@@ -167,3 +167,103 @@ def rejudge_and_rank_incidents(spark: SparkSession, tables_dir: str) -> DataFram
     from assayer.config import new_work_dir
 
     return rejudge_and_rank(spark, tables_dir, new_work_dir(spark, "rejudged"))
+
+
+def _num(key: str) -> str:
+    """DuckDB: a details key as a double when the JSON value is a number."""
+    return (
+        f"CASE WHEN json_type(details, '$.{key}') IN ('DOUBLE','BIGINT','UBIGINT') "
+        f"THEN json_extract(details, '$.{key}')::DOUBLE END"
+    )
+
+
+_RATIO_SQL = f"""
+CASE
+  WHEN details IS NULL OR NOT json_valid(details) THEN NULL
+  WHEN strategy_type = 'percentage_deviation' THEN
+    CASE WHEN {_num('deviation')} IS NULL OR {_num('max_deviation')} IS NULL OR {_num('max_deviation')} = 0 THEN 2.0
+         ELSE abs({_num('deviation')}) / {_num('max_deviation')} END
+  WHEN strategy_type = 'static' THEN
+    CASE WHEN {_num('actual')} IS NULL THEN NULL
+         WHEN {_num('min')} IS NOT NULL AND {_num('actual')} < {_num('min')} THEN
+           CASE WHEN {_num('min')} = 0 THEN 2.0 ELSE abs({_num('actual')} - {_num('min')}) / abs({_num('min')}) END
+         WHEN {_num('max')} IS NOT NULL AND {_num('actual')} > {_num('max')} THEN
+           CASE WHEN {_num('max')} = 0 THEN 2.0 ELSE abs({_num('actual')} - {_num('max')}) / abs({_num('max')}) END
+         ELSE 0.0 END
+  WHEN strategy_type IN ('statistical', 'median_mad', 'seasonal') THEN
+    CASE WHEN {_num('actual')} IS NULL OR {_num('lower')} IS NULL OR {_num('upper')} IS NULL THEN NULL
+         WHEN ({_num('upper')} - {_num('lower')}) / 2 = 0 THEN 2.0
+         ELSE abs({_num('actual')} - ({_num('upper')} + {_num('lower')}) / 2) / (({_num('upper')} - {_num('lower')}) / 2) END
+END
+"""
+
+_DEVSCORE = "CASE WHEN ratio IS NULL THEN 50.0 ELSE least(greatest(ratio, 0.0), 2.0) / 2.0 * 100.0 END"
+
+DEVIATION_RATIO_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM quality_events WHERE run_id IN (SELECT run_id FROM validation_runs) AND status <> 'pass'),
+r AS (SELECT event_id, strategy_type, {_RATIO_SQL} AS ratio FROM e)
+SELECT event_id, strategy_type, ratio, {_DEVSCORE} AS deviation_score FROM r
+"""
+
+_NON_PASS_SQL = f"""
+WITH v AS ({STORED_VERDICTS_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY dataset_id, metric_name ORDER BY computed_at, run_id) AS rn FROM v),
+f AS (
+  SELECT *,
+    count(*) OVER w AS total,
+    count(*) FILTER (WHERE status <> 'pass') OVER w AS occurrences,
+    max(CASE WHEN status = 'pass' THEN rn END) OVER w AS last_pass
+  FROM n WINDOW w AS (PARTITION BY dataset_id, metric_name ORDER BY rn ROWS BETWEEN 90 PRECEDING AND 1 PRECEDING)
+),
+g AS (
+  SELECT *, CASE WHEN last_pass IS NULL THEN total ELSE rn - 1 - last_pass END AS consecutive,
+    CASE WHEN details IS NULL OR NOT json_valid(details) THEN NULL
+         WHEN json_exists(details, '$.n_history_in_bucket') THEN trunc({_num('n_history_in_bucket')})::INTEGER
+         ELSE trunc({_num('n_history')})::INTEGER END AS n_history,
+    {_RATIO_SQL} AS ratio
+  FROM f WHERE status <> 'pass'
+),
+c AS (
+  SELECT *,
+    greatest(0.0, least(1.0,
+      (CASE strategy_type WHEN 'static' THEN 0.60 WHEN 'percentage_deviation' THEN 0.60 WHEN 'statistical' THEN 0.65
+                          WHEN 'median_mad' THEN 0.75 WHEN 'seasonal' THEN 0.80 ELSE 0.50 END)::DOUBLE
+      * (CASE WHEN strategy_type = 'static' THEN 1.0 WHEN n_history IS NULL THEN 0.5
+              ELSE 0.5 + 0.5 * least(greatest(n_history, 0), 30)::DOUBLE / 30.0 END)
+      * least(1.0 + 0.03 * consecutive, 1.15))) AS confidence
+  FROM g
+)
+"""
+
+INCIDENT_CONFIDENCE_SQL = f"""
+{_NON_PASS_SQL}
+SELECT event_id, n_history, confidence, confidence * 100.0 AS confidence_score FROM c
+"""
+
+INCIDENT_SCORES_SQL = f"""
+{_NON_PASS_SQL},
+reg AS (
+  SELECT dataset_id, criticality FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY registered_at DESC) AS rk
+    FROM (SELECT DISTINCT * FROM dataset_registry) WHERE criticality IN ('low','medium','high','critical')
+  ) WHERE rk = 1
+),
+s AS (
+  SELECT c.event_id,
+    (CASE c.severity WHEN 'info' THEN 10.0 WHEN 'warning' THEN 40.0 WHEN 'high' THEN 70.0 WHEN 'critical' THEN 100.0 END) AS severity_score,
+    (CASE reg.criticality WHEN 'low' THEN 10.0 WHEN 'medium' THEN 40.0 WHEN 'high' THEN 70.0 WHEN 'critical' THEN 100.0 END) AS criticality_score,
+    {_DEVSCORE} AS deviation_score,
+    CASE WHEN c.occurrences = 0 THEN 10.0
+         ELSE least(CASE WHEN c.total = 0 THEN 0.0 ELSE c.occurrences::DOUBLE / c.total END * 100.0
+                    + least(c.consecutive * 5.0, 30.0), 100.0) END AS frequency_score,
+    least(greatest(c.confidence, 0.0), 1.0) * 100.0 AS confidence_score
+  FROM c JOIN reg USING (dataset_id)
+),
+t AS (
+  SELECT *, CAST(format('{{:.1f}}', severity_score * 0.30 + criticality_score * 0.30 + deviation_score * 0.20
+                                  + frequency_score * 0.10 + confidence_score * 0.10) AS DOUBLE) AS score
+  FROM s
+)
+SELECT *, CASE WHEN score >= 75 THEN 'critical' WHEN score >= 50 THEN 'high' WHEN score >= 25 THEN 'warning' ELSE 'info' END AS priority
+FROM t
+"""
