@@ -272,3 +272,87 @@ def run_status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(s == "fail").cast("int").alias("rules_failed"),
         F.count_if(s == "skipped").cast("int").alias("skipped"),
     ).withColumn("status", F.when(F.col("rules_failed") > 0, F.lit("fail")).otherwise(F.lit("pass")))
+
+_ALL_VERDICTS_SQL = f"""
+{_JUDGE_FRAMES_SQL}
+, h AS (
+  SELECT f.*, (SELECT median(abs(x - f.h_median)) FROM unnest(hist) t(x)) * 1.4826 AS mad_s
+  FROM (SELECT *, list(value) OVER (PARTITION BY dataset_id, rule_name ORDER BY rn
+                   ROWS BETWEEN {HISTORY_LIMIT} PRECEDING AND 1 PRECEDING) AS hist FROM f) f
+), b AS (
+  SELECT *,
+    CASE strategy
+      WHEN 'static' THEN 0
+      WHEN 'percentage_deviation' THEN greatest(coalesce(min_history, 1), 1)
+      WHEN 'median_mad' THEN greatest(coalesce(min_history, 2), 1)
+      ELSE greatest(coalesce(min_history, 2), 2) END AS required,
+    CASE strategy WHEN 'seasonal' THEN n_bucket ELSE n_history END AS available,
+    CASE strategy
+      WHEN 'static' THEN min_value
+      WHEN 'statistical' THEN h_mean - coalesce(n_sigma, 3.0) * h_std
+      WHEN 'median_mad' THEN h_median - coalesce(n_mad, 3.0) * mad_s
+      WHEN 'seasonal' THEN b_mean - coalesce(n_sigma, 3.0) * b_std END AS lo,
+    CASE strategy
+      WHEN 'static' THEN max_value
+      WHEN 'statistical' THEN h_mean + coalesce(n_sigma, 3.0) * h_std
+      WHEN 'median_mad' THEN h_median + coalesce(n_mad, 3.0) * mad_s
+      WHEN 'seasonal' THEN b_mean + coalesce(n_sigma, 3.0) * b_std END AS hi
+  FROM h
+), v AS (
+  SELECT *,
+    CASE
+      WHEN available < required THEN 'skipped'
+      WHEN strategy = 'static' THEN
+        CASE WHEN NOT isnan(value) AND (lo IS NULL OR value >= lo) AND (hi IS NULL OR value <= hi) THEN 'pass' ELSE 'fail' END
+      WHEN strategy = 'percentage_deviation' THEN
+        CASE WHEN h_mean = 0 THEN (CASE WHEN value = 0 THEN 'pass' ELSE 'fail' END)
+             WHEN NOT isnan((value - h_mean) / h_mean) AND abs((value - h_mean) / h_mean) <= max_deviation THEN 'pass'
+             ELSE 'fail' END
+      ELSE CASE WHEN NOT isnan(value) AND NOT isnan(lo) AND NOT isnan(hi) AND value >= lo AND value <= hi
+                THEN 'pass' ELSE 'fail' END
+    END AS status
+  FROM b
+)
+"""
+
+REJUDGE_STORED_METRICS_SQL = f"""
+{_ALL_VERDICTS_SQL}
+SELECT metric_id, dataset_id, rule_name, strategy, value, n_history::INTEGER AS n_history, status FROM v
+"""
+
+RUN_STATUS_ROLLUP_SQL = f"""
+{_ALL_VERDICTS_SQL}
+SELECT run_id, dataset_id, count(*)::INTEGER AS rules_evaluated,
+  (count(*) FILTER (WHERE status = 'fail'))::INTEGER AS rules_failed,
+  (count(*) FILTER (WHERE status = 'skipped'))::INTEGER AS skipped,
+  CASE WHEN count(*) FILTER (WHERE status = 'fail') > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM v GROUP BY run_id, dataset_id
+"""
+
+_SHORTEST = "CASE WHEN {x} = floor({x}) AND abs({x}) < 1e16 THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) ELSE format('{{}}', {x}) END"
+_G4 = "format('{{:.4g}}', {x})"
+
+EXPECTED_RANGE_TEXT_SQL = f"""
+{_ALL_VERDICTS_SQL}
+SELECT metric_id, strategy,
+  CASE strategy
+    WHEN 'static' THEN
+      CASE WHEN min_value IS NOT NULL AND max_value IS NOT NULL
+             THEN {_SHORTEST.format(x='min_value')} || ' <= ' || rule_name || ' <= ' || {_SHORTEST.format(x='max_value')}
+           WHEN min_value IS NOT NULL THEN rule_name || ' >= ' || {_SHORTEST.format(x='min_value')}
+           ELSE rule_name || ' <= ' || {_SHORTEST.format(x='max_value')} END
+    WHEN 'percentage_deviation' THEN
+      rule_name || ' within ±' || format('{{:.0f}}', max_deviation * 100) || '% of baseline ' || {_G4.format(x='h_mean')}
+    WHEN 'statistical' THEN
+      rule_name || ' within [' || {_G4.format(x='lo')} || ', ' || {_G4.format(x='hi')} || '] (mean=' || {_G4.format(x='h_mean')}
+      || ', ±' || {_SHORTEST.format(x='coalesce(n_sigma, 3.0)')} || 'σ, n=' || n_history || ')'
+    WHEN 'median_mad' THEN
+      rule_name || ' within [' || {_G4.format(x='lo')} || ', ' || {_G4.format(x='hi')} || '] (median=' || {_G4.format(x='h_median')}
+      || ', ±' || {_SHORTEST.format(x='coalesce(n_mad, 3.0)')} || ' scaled MAD, n=' || n_history || ')'
+    WHEN 'seasonal' THEN
+      rule_name || ' within [' || {_G4.format(x='lo')} || ', ' || {_G4.format(x='hi')} || '] for '
+      || ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][weekday + 1]
+      || ' (mean=' || {_G4.format(x='b_mean')} || ', ±' || {_SHORTEST.format(x='coalesce(n_sigma, 3.0)')} || 'σ, n=' || n_bucket || ')'
+  END AS expected
+FROM v WHERE status <> 'skipped'
+"""
