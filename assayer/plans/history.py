@@ -504,3 +504,57 @@ SELECT event_id,
          THEN {_num('baseline')} + abs({_num('baseline')}) * {_num('max_deviation')} END AS upper
 FROM k
 """
+
+METRIC_TREND_WITH_BAND_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id, dataset_id FROM validation_runs),
+m AS (SELECT DISTINCT * FROM run_metrics), ev AS (SELECT DISTINCT * FROM quality_events),
+t AS (SELECT m.metric_id, m.computed_at, m.value, ev.status, ev.details
+      FROM m JOIN runs r USING (run_id) LEFT JOIN ev ON ev.metric_id = m.metric_id
+      WHERE r.dataset_id = 'shop.order_feed' AND m.metric_name = 'volume_statistical'
+        AND m.computed_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 30 DAYS),
+k AS (SELECT *,
+        details IS NULL OR trim(details) = '' OR NOT json_valid(details) OR json_keys(details) = [] AS empty,
+        json_exists(details, '$.lower') OR json_exists(details, '$.upper') AS has_bounds,
+        coalesce(json_extract_string(details, '$.method') = 'static', false)
+          OR json_exists(details, '$.min') OR json_exists(details, '$.max') AS is_static
+      FROM t)
+SELECT metric_id, computed_at, value, status, details,
+  CASE WHEN empty IS NOT FALSE THEN NULL WHEN has_bounds THEN {_num('lower')} WHEN is_static THEN {_num('min')}
+       WHEN {_num('baseline')} IS NOT NULL AND {_num('max_deviation')} IS NOT NULL
+         THEN {_num('baseline')} - abs({_num('baseline')}) * {_num('max_deviation')} END AS lower,
+  CASE WHEN empty IS NOT FALSE THEN NULL WHEN has_bounds THEN {_num('upper')} WHEN is_static THEN {_num('max')}
+       WHEN {_num('baseline')} IS NOT NULL AND {_num('max_deviation')} IS NOT NULL
+         THEN {_num('baseline')} + abs({_num('baseline')}) * {_num('max_deviation')} END AS upper,
+  CASE WHEN status IS NULL OR status = 'pass' THEN 'passed' ELSE 'not passed' END AS result
+FROM k
+"""
+
+RUN_SUMMARY_ROWS_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM validation_runs),
+latest AS (SELECT run_id FROM runs WHERE dataset_id = 'shop.order_feed' ORDER BY started_at DESC, run_id DESC LIMIT 1),
+m AS (SELECT DISTINCT * FROM run_metrics), ev AS (SELECT DISTINCT * FROM quality_events), inc AS (SELECT DISTINCT * FROM incidents)
+SELECT m.metric_name AS rule_name, CASE WHEN ev.status = 'pass' THEN '✓' ELSE '✗' END AS mark,
+  format('{:.4g}', m.value) AS actual, ev.expected, upper(inc.priority) AS priority, inc.score, inc.reasons[1] AS top_reason
+FROM ev JOIN latest USING (run_id) LEFT JOIN m ON m.metric_id = ev.metric_id LEFT JOIN inc ON inc.event_id = ev.event_id
+"""
+
+FLEET_DISPLAY_ORDER_SQL = f"""
+WITH f AS ({FLEET_HEALTH_SQL})
+SELECT dataset_id, dataset_name, health,
+  (row_number() OVER (ORDER BY CASE health WHEN 'critical' THEN 1 WHEN 'degraded' THEN 2 WHEN 'unknown' THEN 3 ELSE 4 END,
+                               dataset_name COLLATE "C" , dataset_id))::INTEGER AS display_rank
+FROM f
+"""
+
+DATASET_HEALTH_SQL = f"SELECT * FROM ({FLEET_HEALTH_SQL}) WHERE dataset_id = 'logistics.shipment_feed'"
+
+OVERVIEW_COUNTS_SQL = f"""
+WITH f AS ({FLEET_HEALTH_SQL}), i AS ({INCIDENT_HISTORY_SQL})
+SELECT (SELECT count(*) FROM f) AS datasets,
+  (SELECT count(*) FROM f WHERE health = 'healthy') AS healthy,
+  (SELECT count(*) FROM f WHERE health = 'degraded') AS degraded,
+  (SELECT count(*) FROM f WHERE health = 'critical') AS critical,
+  (SELECT count(*) FROM f WHERE health = 'unknown') AS unknown,
+  (SELECT count(*) FROM i) AS incidents_in_window,
+  (SELECT count(*) FROM i WHERE priority IN ('high', 'critical')) AS high_or_critical
+"""

@@ -356,3 +356,29 @@ SELECT metric_id, strategy,
   END AS expected
 FROM v WHERE status <> 'skipped'
 """
+
+INSUFFICIENT_HISTORY_CHECK_SQL = f"""
+WITH m AS ({COMMITTED_METRICS_SQL}),
+rules AS (SELECT DISTINCT ON (dataset_id, rule_name) * FROM policy_rules
+          WHERE strategy IN ('percentage_deviation', 'statistical', 'median_mad', 'seasonal')),
+recent AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset_id, metric_name ORDER BY computed_at DESC, run_id DESC) AS rk
+    FROM m WHERE computed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  ) WHERE rk <= {HISTORY_LIMIT}
+),
+c AS (SELECT dataset_id, metric_name, count(*) AS n,
+        count(*) FILTER (WHERE isodow(computed_at AT TIME ZONE 'UTC') - 1 = 2) AS n_wed
+      FROM recent GROUP BY ALL),
+j AS (
+  SELECT r.dataset_id, r.rule_name, r.strategy, coalesce(c.n, 0) AS n_history,
+    CASE WHEN r.strategy = 'seasonal' THEN coalesce(c.n_wed, 0) ELSE coalesce(c.n, 0) END AS n_bucket,
+    CASE r.strategy WHEN 'percentage_deviation' THEN greatest(coalesce(r.min_history, 1), 1)
+                    WHEN 'median_mad' THEN greatest(coalesce(r.min_history, 2), 1)
+                    ELSE greatest(coalesce(r.min_history, 2), 2) END AS required
+  FROM rules r LEFT JOIN c ON c.dataset_id = r.dataset_id AND c.metric_name = r.rule_name
+)
+SELECT dataset_id, rule_name, strategy, n_history::INTEGER AS n_history, n_bucket::INTEGER AS n_bucket,
+  required::INTEGER AS required, n_bucket >= required AS sufficient
+FROM j
+"""

@@ -442,3 +442,37 @@ SELECT key AS field,
   occurrences
 FROM t
 """
+
+SEGMENT_VOLUME_ANOMALIES_SQL = """
+WITH p AS (SELECT channel, load_day, count(*) AS rows, isodow(load_day) - 1 AS weekday,
+             row_number() OVER (PARTITION BY channel ORDER BY load_day) AS rn
+           FROM order_feed GROUP BY channel, load_day),
+b AS (SELECT *, count(rows) OVER w AS n_bucket, avg(rows) OVER w AS mean, stddev_samp(rows) OVER w AS stddev
+      FROM p WINDOW w AS (PARTITION BY channel, weekday ORDER BY rn RANGE BETWEEN 90 PRECEDING AND 1 PRECEDING)),
+c AS (SELECT *, mean - 3 * stddev AS lower, mean + 3 * stddev AS upper FROM b WHERE n_bucket >= 2)
+SELECT channel, load_day, rows, n_bucket::INTEGER AS n_bucket, mean, stddev, lower, upper
+FROM c WHERE NOT (rows >= lower AND rows <= upper) OR isnan(lower) OR isnan(upper)
+"""
+
+CUSTOM_RULE_MEASURE_SQL = """
+SELECT load_day, 'amount_max' AS rule_name, max(amount) AS value FROM order_feed GROUP BY load_day
+UNION ALL
+SELECT load_day, 'volume' AS rule_name, count(*)::DOUBLE AS value FROM order_feed GROUP BY load_day
+"""
+
+NULL_RATES_ALL_COLUMNS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE (count(*) - count({c}))::DOUBLE / count(*) END AS null_rate FROM {t}"""
+        for t in FEEDS
+        for c in [f.name for f in SCHEMAS[t].fields]
+    ]
+    + [
+        """SELECT 'review_docs' AS table_name, 'doc.' || key AS column_name, (SELECT count(*) FROM review_docs) AS rows,
+  (SELECT count(*) FROM review_docs) - count(*) FILTER (WHERE jt <> 'NULL') AS nulls,
+  ((SELECT count(*) FROM review_docs) - count(*) FILTER (WHERE jt <> 'NULL'))::DOUBLE / (SELECT count(*) FROM review_docs) AS null_rate
+FROM (SELECT key, json_type(doc, '$."' || key || '"') AS jt
+      FROM (SELECT doc, unnest(json_keys(doc)) AS key FROM review_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'))
+GROUP BY key"""
+    ]
+)
