@@ -476,3 +476,45 @@ FROM (SELECT key, json_type(doc, '$."' || key || '"') AS jt
 GROUP BY key"""
     ]
 )
+
+_CANON_TYPE_SQL = """CASE
+  WHEN data_type = 'VARCHAR' THEN 'string'
+  WHEN data_type IN ('TINYINT','SMALLINT','INTEGER','BIGINT','HUGEINT','UTINYINT','USMALLINT','UINTEGER','UBIGINT') THEN 'integer'
+  WHEN data_type IN ('FLOAT','DOUBLE') THEN 'float'
+  WHEN data_type LIKE 'DECIMAL%' THEN 'decimal'
+  WHEN data_type = 'BOOLEAN' THEN 'boolean'
+  WHEN data_type IN ('TIMESTAMP', 'TIMESTAMP WITH TIME ZONE') THEN 'timestamp'
+  WHEN data_type = 'DATE' THEN 'date'
+  ELSE 'unknown' END"""
+
+COLUMN_CANONICAL_TYPES_SQL = f"""
+SELECT table_name, column_name, column_index::INTEGER AS ordinal, {_CANON_TYPE_SQL} AS canonical_type
+FROM duckdb_columns()
+WHERE table_name IN ({", ".join(f"'{t}'" for t in COLUMN_TYPE_TABLES)})
+"""
+
+SCHEMA_DIFF_SQL = f"""
+WITH rules AS (SELECT DISTINCT ON (dataset_id, rule_name) * FROM policy_rules
+               WHERE rule_type = 'schema' AND dataset_id IN ('shop.order_feed', 'logistics.shipment_feed')),
+actual AS (
+  SELECT CASE table_name WHEN 'order_feed' THEN 'shop.order_feed' ELSE 'logistics.shipment_feed' END AS dataset_id,
+    column_name, {_CANON_TYPE_SQL} AS actual_type
+  FROM duckdb_columns() WHERE table_name IN ('order_feed', 'shipment_feed')
+),
+expected AS (SELECT dataset_id, rule_name, unnest(map_keys(expected_schema)) AS column_name,
+               unnest(map_values(expected_schema)) AS expected_type FROM rules),
+per_rule AS (SELECT r.dataset_id, r.rule_name, a.column_name, a.actual_type FROM rules r JOIN actual a USING (dataset_id)),
+j AS (SELECT coalesce(e.dataset_id, p.dataset_id) AS dataset_id, coalesce(e.rule_name, p.rule_name) AS rule_name,
+        coalesce(e.column_name, p.column_name) AS column_name, e.expected_type, p.actual_type
+      FROM expected e FULL OUTER JOIN per_rule p
+        ON e.dataset_id = p.dataset_id AND e.rule_name = p.rule_name AND e.column_name = p.column_name),
+g AS (
+  SELECT dataset_id, rule_name,
+    coalesce(list_sort(list(column_name) FILTER (WHERE actual_type IS NULL)), []) AS missing_columns,
+    coalesce(list_sort(list(column_name) FILTER (WHERE expected_type IS NULL)), []) AS unexpected_columns,
+    coalesce(list_sort(list(column_name) FILTER (WHERE expected_type IS NOT NULL AND actual_type IS NOT NULL
+                                                 AND expected_type <> actual_type)), []) AS mismatched_columns
+  FROM j GROUP BY ALL
+)
+SELECT *, (len(missing_columns) + len(unexpected_columns) + len(mismatched_columns))::DOUBLE AS value FROM g
+"""
