@@ -163,7 +163,7 @@ WITH m AS ({COMMITTED_METRICS_SQL}),
 rules AS (SELECT DISTINCT ON (dataset_id, rule_name) * FROM policy_rules),
 p AS (
   SELECT m.metric_id, m.run_id, m.dataset_id, m.metric_name AS rule_name, m.value, m.computed_at,
-         r.strategy, r.min_value, r.max_value, r.max_deviation, r.n_sigma, r.n_mad, r.min_history,
+         r.strategy, r.min_value, r.max_value, r.max_deviation, r.n_sigma, r.n_mad, r.min_history, r.severity,
          isodow(m.computed_at AT TIME ZONE 'UTC') - 1 AS weekday,
          row_number() OVER (PARTITION BY m.dataset_id, m.metric_name ORDER BY m.computed_at, m.run_id) AS rn
   FROM m JOIN rules r ON r.dataset_id = m.dataset_id AND r.rule_name = m.metric_name
@@ -382,3 +382,61 @@ SELECT dataset_id, rule_name, strategy, n_history::INTEGER AS n_history, n_bucke
   required::INTEGER AS required, n_bucket >= required AS sufficient
 FROM j
 """
+
+REJUDGE_AND_RANK_INCIDENTS_SQL = f"""
+{_ALL_VERDICTS_SQL}
+, fh AS (
+  SELECT *,
+    count(*) OVER w AS total,
+    count(*) FILTER (WHERE status = 'fail') OVER w AS occurrences,
+    max(CASE WHEN status <> 'fail' THEN rn END) OVER w AS last_pass
+  FROM v WINDOW w AS (PARTITION BY dataset_id, rule_name ORDER BY rn ROWS BETWEEN {HISTORY_LIMIT} PRECEDING AND 1 PRECEDING)
+),
+reg AS (
+  SELECT dataset_id, criticality FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY registered_at DESC) AS rk
+    FROM (SELECT DISTINCT * FROM dataset_registry) WHERE criticality IN ('low','medium','high','critical')
+  ) WHERE rk = 1
+),
+x AS (
+  SELECT fh.*, reg.criticality,
+    CASE WHEN last_pass IS NULL THEN total ELSE rn - 1 - last_pass END AS consecutive,
+    CASE WHEN h_mean = 0 THEN (CASE WHEN value = 0 THEN 0.0 END) ELSE (value - h_mean) / h_mean END AS dev,
+    CASE strategy WHEN 'seasonal' THEN n_bucket WHEN 'static' THEN NULL ELSE n_history END AS n_used
+  FROM fh JOIN reg USING (dataset_id) WHERE status = 'fail'
+),
+y AS (
+  SELECT *,
+    CASE
+      WHEN strategy = 'static' THEN
+        CASE WHEN lo IS NOT NULL AND value < lo THEN (CASE WHEN lo = 0 THEN 2.0 ELSE abs(value - lo) / abs(lo) END)
+             WHEN hi IS NOT NULL AND value > hi THEN (CASE WHEN hi = 0 THEN 2.0 ELSE abs(value - hi) / abs(hi) END)
+             ELSE 0.0 END
+      WHEN strategy = 'percentage_deviation' THEN
+        CASE WHEN dev IS NULL OR max_deviation IS NULL OR max_deviation = 0 THEN 2.0 ELSE abs(dev) / max_deviation END
+      ELSE CASE WHEN lo IS NULL OR hi IS NULL THEN NULL WHEN (hi - lo) / 2 = 0 THEN 2.0
+                ELSE abs(value - (hi + lo) / 2) / ((hi - lo) / 2) END
+    END AS ratio,
+    greatest(0.0, least(1.0,
+      (CASE strategy WHEN 'static' THEN 0.60 WHEN 'percentage_deviation' THEN 0.60 WHEN 'statistical' THEN 0.65
+                     WHEN 'median_mad' THEN 0.75 WHEN 'seasonal' THEN 0.80 ELSE 0.50 END)::DOUBLE
+      * (CASE WHEN strategy = 'static' THEN 1.0 WHEN n_used IS NULL THEN 0.5
+              ELSE 0.5 + 0.5 * least(greatest(n_used, 0), 30)::DOUBLE / 30.0 END)
+      * least(1.0 + 0.03 * consecutive, 1.15))) AS confidence
+  FROM x
+),
+z AS (
+  SELECT metric_id, dataset_id, rule_name,
+    CAST(format('{{:.1f}}',
+      (CASE severity WHEN 'info' THEN 10.0 WHEN 'warning' THEN 40.0 WHEN 'high' THEN 70.0 WHEN 'critical' THEN 100.0 END) * 0.30
+      + (CASE criticality WHEN 'low' THEN 10.0 WHEN 'medium' THEN 40.0 WHEN 'high' THEN 70.0 WHEN 'critical' THEN 100.0 END) * 0.30
+      + (CASE WHEN ratio IS NULL THEN 50.0 ELSE least(greatest(ratio, 0.0), 2.0) / 2.0 * 100.0 END) * 0.20
+      + (CASE WHEN occurrences = 0 THEN 10.0
+              ELSE least(CASE WHEN total = 0 THEN 0.0 ELSE occurrences::DOUBLE / total END * 100.0
+                         + least(consecutive * 5.0, 30.0), 100.0) END) * 0.10
+      + confidence * 100.0 * 0.10) AS DOUBLE) AS score
+  FROM y
+)
+SELECT *, CASE WHEN score >= 75 THEN 'critical' WHEN score >= 50 THEN 'high' WHEN score >= 25 THEN 'warning' ELSE 'info' END AS priority
+FROM z
+"""
