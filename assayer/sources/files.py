@@ -151,3 +151,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on any Hadoop file system."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
