@@ -109,15 +109,22 @@ class Store:
     def runs(self) -> DataFrame:
         return self.table("validation_runs")
 
-    def metrics(self) -> DataFrame:
-        """Committed metrics with their run's dataset_id."""
+    def _committed(self, table: str, dataset_id: str | None) -> DataFrame:
         runs = self.runs().select("run_id", "dataset_id")
-        return self.table("run_metrics").join(runs, "run_id", "inner")
-
-    def events(self) -> DataFrame:
-        """Committed verdicts with their run's dataset_id."""
-        runs = self.runs().select("run_id", "dataset_id")
-        return self.table("quality_events").join(runs, "run_id", "inner")
+        if dataset_id is None:
+            return self.table(table).join(runs, "run_id", "inner")
+        # one dataset: keep its runs' rows first (a checked broadcast of its run
+        # ids), then remove repeats among those rows only
+        runs = broadcast_if_small(runs.where(F.col("dataset_id") == dataset_id))
+        return self.raw(table).join(runs, "run_id", "inner").distinct()
+
+    def metrics(self, dataset_id: str | None = None) -> DataFrame:
+        """Committed metrics with their run's dataset_id (optionally of one dataset)."""
+        return self._committed("run_metrics", dataset_id)
+
+    def events(self, dataset_id: str | None = None) -> DataFrame:
+        """Committed verdicts with their run's dataset_id (optionally of one dataset)."""
+        return self._committed("quality_events", dataset_id)
 
     def incidents(self) -> DataFrame:
         return self.table("incidents")

@@ -141,9 +141,8 @@ def metric_trend_with_band(
 ) -> DataFrame:
     """Values of one rule in a window with the band each was judged against."""
     store = Store(spark, tables_dir)
-    m = store.metrics().where(
-        (F.col("dataset_id") == dataset_id)
-        & (F.col("metric_name") == metric_name)
+    m = store.metrics(dataset_id).where(
+        (F.col("metric_name") == metric_name)
         & (F.col("computed_at") >= _cutoff(as_of, days))
     )
     ev = store.table("quality_events").select("metric_id", "status", "details")
