@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import compare, rows_of
+from tests.support import compare, rows_of
 
 from assayer.plans import history as H
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import compare, rows_of
+from tests.support import compare, rows_of
 from pyspark.sql import functions as F
 
 from assayer.plans import backtest as B

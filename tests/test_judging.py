@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import compare
+from tests.support import compare
 
 from assayer.plans import judging as J
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import compare, rows_of
+from tests.support import compare, rows_of
 
 from assayer.plans import ranking as R
 
