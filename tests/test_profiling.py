@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from tests.support import compare, duck, rows_of
 
 from assayer.plans import profiling as P
