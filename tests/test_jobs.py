@@ -172,3 +172,40 @@ def test_validation_run_is_recorded_with_run_row_last(spark, sf001):
     assert mine.table("quality_events").count() == non_skipped
     failing = sum(1 for r in out if r["status"] in ("fail", "warn"))
     assert mine.incidents().count() == failing
+
+
+def test_strict_mode_aborts_before_verdicts(spark, sf001):
+    from assayer.config import new_work_dir
+    from assayer.operators.policy import read_rules, rules_of
+    from assayer.operators.store import Store
+    from assayer.operators.thresholds import InsufficientHistoryError
+    from assayer.plans.validate import measurable_for, validate
+
+    root = new_work_dir(spark, "strict-test")
+    # no stored history at all: every adaptive rule is short of history
+    store = Store(spark, None, root)
+    rules = rules_of(read_rules(spark, sf001), "shop.order_feed")
+    with pytest.raises(InsufficientHistoryError, match="too little history"):
+        validate(
+            spark, measurable_for(spark, sf001, "shop.order_feed"), "shop.order_feed", rules, store,
+            "2026-07-08 00:00:00", on_insufficient="error",
+        ).collect()
+    mine = Store(spark, None, root)
+    assert mine.runs().count() == 0
+    assert mine.table("quality_events").count() == 0
+
+
+def test_command_line_exit_status_is_the_gate(spark, sf0001, tmp_path):
+    from assayer.__main__ import main
+
+    code = main([
+        "validate", "--tables", sf0001, "--dataset", "logistics.shipment_feed",
+        "--as-of", "2026-07-08 00:00:00", "--store", str(tmp_path / "store"),
+    ])
+    assert code in (0, 1, 2)
+    from assayer.operators.store import Store
+
+    runs = Store(spark, None, str(tmp_path / "store")).runs().collect()
+    assert len(runs) == 1
+    assert main(["validate", "--tables", sf0001, "--dataset", "no.such", "--as-of", "2026-07-08 00:00:00",
+                 "--store", str(tmp_path / "other")]) == 3
