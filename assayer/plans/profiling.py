@@ -214,10 +214,18 @@ def column_canonical_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_types_frame(spark, schemas)
 
 
-def document_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type of each top-level field over all review documents; unknown if mixed."""
-    docs = read_table(spark, tables_dir, "review_docs").select("doc")
-    fields = top_level_fields(spark, docs)
+def document_field_types(
+    spark: SparkSession, tables_dir: str, sample_size: int | None = None, seed: int = 7
+) -> DataFrame:
+    """Type of each top-level field of the review documents; unknown if mixed.
+
+    All documents are read by default; ``sample_size`` infers from a
+    repeatable sample instead (for very large collections).
+    """
+    docs = read_table(spark, tables_dir, "review_docs")
+    if sample_size is not None:
+        docs = seeded_sample(docs, sample_size, seed)
+    fields = top_level_fields(spark, docs.select("doc"))
     agg = fields.groupBy("key").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.array_sort(F.collect_set(F.when(F.col("json_type") != "null", F.col("json_type")))).alias("types"),
@@ -316,16 +324,20 @@ def segment_volume_anomalies(spark: SparkSession, tables_dir: str, n_sigma: floa
     )
 
 
-def sample_rows_seeded(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
-    """A repeatable random sample of ``n`` review documents.
+def seeded_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """A repeatable sample of ``n`` rows, each input row picked at most once.
 
     Rows are ranked by a seeded hash of their content, so the sample does not
     depend on how the input is split; the global top-n keeps at most n rows
     per task before the final merge.
     """
-    docs = read_table(spark, tables_dir, "review_docs")
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns])
-    return docs.withColumn("_k", key).orderBy("_k", *docs.columns).limit(n).drop("_k")
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    return df.withColumn("_k", key).orderBy("_k", *df.columns).limit(n).drop("_k")
+
+
+def sample_rows_seeded(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 7) -> DataFrame:
+    """A repeatable random sample of ``n`` review documents."""
+    return seeded_sample(read_table(spark, tables_dir, "review_docs"), n, seed)
 
 
 # --- reference SQL (DuckDB, tables as views) ------------------------------------

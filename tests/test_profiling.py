@@ -100,3 +100,10 @@ def test_null_rates_cover_document_fields(spark, sf001):
     ).fetchall()[0]
     assert rows[("review_docs", "doc.comment")]["nulls"] == absent
     assert rows[("review_docs", "doc.comment")]["rows"] == n
+
+
+def test_field_types_from_a_sample(spark, sf001):
+    full = {r["field"]: r for r in rows_of(P.document_field_types(spark, sf001))}
+    sampled = {r["field"]: r for r in rows_of(P.document_field_types(spark, sf001, sample_size=200))}
+    assert set(sampled) <= set(full)
+    assert sum(r["occurrences"] for r in sampled.values()) <= 200 * len(sampled)
