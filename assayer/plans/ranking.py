@@ -267,3 +267,26 @@ t AS (
 SELECT *, CASE WHEN score >= 75 THEN 'critical' WHEN score >= 50 THEN 'high' WHEN score >= 25 THEN 'warning' ELSE 'info' END AS priority
 FROM t
 """
+
+INCIDENT_REASONS_SQL = f"""
+{_NON_PASS_SQL},
+reg AS (
+  SELECT dataset_id, criticality FROM (
+    SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY registered_at DESC) AS rk
+    FROM (SELECT DISTINCT * FROM dataset_registry) WHERE criticality IN ('low','medium','high','critical')
+  ) WHERE rk = 1
+)
+SELECT c.event_id, [
+  'Dataset criticality: ' || upper(reg.criticality),
+  'Validation severity: ' || upper(c.severity),
+  CASE WHEN c.ratio IS NULL THEN 'Deviation: unavailable for strategy ''' || c.strategy_type || ''' (no details recorded)'
+       ELSE 'Deviation: ' || format('{{:.0f}}', c.ratio * 100) || '% of the tolerance edge (strategy: ' || c.strategy_type || ')' END,
+  CASE WHEN c.total = 0 THEN 'Failure frequency: first-ever recorded evaluation of this rule'
+       WHEN c.occurrences = 0 THEN 'Failure frequency: first recorded failure (0 prior failures in the last ' || c.total || ' observations)'
+       ELSE 'Failure frequency: ' || c.occurrences || ' occurrence(s) in the last ' || c.total || ' observations ('
+            || c.consecutive || ' consecutive)' END,
+  'Anomaly confidence: ' || format('{{:.2f}}', c.confidence) || ' (' || c.strategy_type || ', n='
+    || coalesce(CAST(c.n_history AS VARCHAR), 'n/a') || ')'
+] AS reasons
+FROM c JOIN reg USING (dataset_id)
+"""
