@@ -1,10 +1,9 @@
 """Profiles: many measures of many columns in a single scan.
 
 * :func:`column_profile`: rows, nulls, null rate, distinct and duplicate counts
-  of every column: rows and nulls of all columns in one fused aggregation,
-  each exact distinct count in its own branch reading only its column (all in
-  one job); partial aggregation removes repeats map-side, so a hot value costs
-  one row per task, not one per occurrence.
+  of every column in one scan (or, optionally, with one single-column branch
+  per distinct count); partial aggregation removes repeats map-side, so a hot
+  value costs one row per task, not one per occurrence.
 * :func:`key_duplicates`: per key column, values seen twice or more. All key
   columns of a table are grouped in one shuffle by (column, value).
 * :func:`repeated_rows`: rows identical in every column.
@@ -22,16 +21,19 @@ from assayer.functions.columns import quote
 from assayer.operators.rules import aggregate, minutes_between
 
 
-def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def column_profile(df: DataFrame, columns: list[str] | None = None, single_scan: bool = True) -> DataFrame:
     """One row per column: column_name, canonical_type, rows, nulls, null_rate,
-    distinct_values, duplicates. One job: a fused pass for rows and nulls plus
-    one single-column branch per distinct count."""
+    distinct_values, duplicates.
+
+    By default one scan computes everything; ``single_scan=False`` gives each
+    distinct count its own single-column branch (see
+    :func:`assayer.operators.rules.aggregate`)."""
     columns = columns or df.columns
     types = {f.name: canonical_type(f.dataType) for f in df.schema.fields}
     plain = [F.count(F.lit(1)).alias("_rows")]
     plain += [F.count_if(F.col(quote(c)).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
     distinct = [F.count_distinct(F.col(quote(c))).alias(f"_d{i}") for i, c in enumerate(columns)]
-    wide = aggregate(df, [], plain, distinct)
+    wide = aggregate(df, [], plain, distinct, single_scan)
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),

@@ -211,16 +211,20 @@ register_rule_type(RuleType("schema", False, lambda m, r: {}, _schema_value, nee
 # -- measuring ------------------------------------------------------------------------
 
 
-def aggregate(df: DataFrame, by: list[str], plain: list[Column], distinct: list[Column]) -> DataFrame:
+def aggregate(
+    df: DataFrame, by: list[str], plain: list[Column], distinct: list[Column], single_scan: bool = True
+) -> DataFrame:
     """One aggregation of ``plain`` aggregates plus exact distinct counts.
 
-    A single distinct count rides along in the same aggregation. Two or more
-    would make Spark expand every row once per distinct column before
-    aggregating; on columnar files it is cheaper to give each distinct count
-    its own branch that reads only its column, and join the (group-sized)
-    results on the group keys. All branches run in one job.
+    ``single_scan=True`` computes everything in one pass over the data (with
+    two or more distinct counts Spark expands every row once per distinct
+    column before aggregating). ``single_scan=False`` gives each distinct
+    count its own branch that reads only its column and joins the
+    (group-sized) results on the group keys, all in one job; on columnar files
+    that reads the same bytes without the row expansion and was about twice
+    as fast for an 11-column profile.
     """
-    if len(distinct) <= 1:
+    if single_scan or len(distinct) <= 1:
         return df.groupBy(*by).agg(*(plain + distinct)) if (plain or distinct) else df.groupBy(*by).count()
     base = df.groupBy(*by).agg(*plain) if plain else df.select(*by).distinct()
     if not by:
@@ -266,6 +270,7 @@ def measure(
     by: list[str] | None = None,
     as_of: Column | Callable[[], Column] | None = None,
     extra: dict[str, Column] | None = None,
+    single_scan: bool = True,
 ) -> DataFrame:
     """Measure all ``rules`` in one aggregation (per ``by`` group if given).
 
@@ -285,7 +290,7 @@ def measure(
     distinct = [expr.alias(aliases[k]) for k, expr in aggs.items() if k.startswith("distinct:")]
     if not plain and not distinct:
         plain = [F.count(F.lit(1)).alias("_a_rows_only")]
-    grouped = aggregate(m.df, by, plain, distinct)
+    grouped = aggregate(m.df, by, plain, distinct, single_scan)
 
     def a(key: str) -> Column:
         return F.col(aliases[key])

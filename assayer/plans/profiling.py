@@ -51,7 +51,7 @@ def daily_load_measures(feed: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("_distinct_orders"),
         F.count_distinct("customer_id").alias("distinct_customers"),
     ]
-    return aggregate(feed, ["load_day"], plain, distinct).select(
+    return aggregate(feed, ["load_day"], plain, distinct, single_scan=False).select(
         "load_day",
         "rows",
         "null_customers",
@@ -255,6 +255,7 @@ def distinct_counts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["load_day", "channel"],
         [F.count(F.lit(1)).alias("rows")],
         [F.count_distinct("customer_id").alias("distinct_customers"), F.count_distinct("order_id").alias("distinct_orders")],
+        single_scan=False,
     )
 
 

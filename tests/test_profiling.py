@@ -107,3 +107,12 @@ def test_field_types_from_a_sample(spark, sf001):
     sampled = {r["field"]: r for r in rows_of(P.document_field_types(spark, sf001, sample_size=200))}
     assert set(sampled) <= set(full)
     assert sum(r["occurrences"] for r in sampled.values()) <= 200 * len(sampled)
+
+
+def test_branch_layout_equals_single_scan(spark, odd):
+    from assayer.operators.profile import column_profile
+
+    feed = spark.read.parquet(f"{odd}/order_feed.parquet")
+    one = sorted(map(tuple, column_profile(feed).collect()))
+    branches = sorted(map(tuple, column_profile(feed, single_scan=False).collect()))
+    assert one == branches
