@@ -264,6 +264,43 @@ def check_rules(rules: DataFrame) -> None:
         )
 
 
+def with_halo(
+    points: DataFrame,
+    series: tuple[str, ...],
+    order: tuple[str, ...],
+    chunk: Column,
+    history_limit: int,
+) -> tuple[DataFrame, tuple[str, ...]]:
+    """Split every series into chunks that carry their own history.
+
+    A series (one rule of one dataset) may hold a large share of all points.
+    Each chunk (e.g. a month of points) gets a halo: the ``history_limit``
+    most recent points before the chunk, flagged ``_halo``. Judging each
+    (series, chunk) with bounded frames then gives exactly the verdicts of the
+    whole series, while the chunks of one series run in parallel tasks.
+
+    The halo of a chunk is taken from the tails (last ``history_limit``
+    points) of the earlier chunks of its series, so the join that builds it
+    only touches tails, never whole chunks.
+    """
+    keys = list(series)
+    pts = points.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
+    newest_first = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(o).desc() for o in order])
+    tails = pts.withColumn("_tr", F.row_number().over(newest_first)).where(F.col("_tr") <= history_limit).drop("_tr")
+    chunks = pts.select(*keys, F.col("_chunk").alias("_target")).distinct()
+    cond = [tails[k].eqNullSafe(chunks[k]) for k in keys] + [tails["_chunk"] < chunks["_target"]]
+    earlier = tails.join(chunks, cond, "inner").drop(*[chunks[k] for k in keys])
+    recent_first = Window.partitionBy(*keys, "_target").orderBy(*[F.col(o).desc() for o in order])
+    halo = (
+        earlier.withColumn("_hr", F.row_number().over(recent_first))
+        .where(F.col("_hr") <= history_limit)
+        .drop("_hr", "_chunk")
+        .withColumnRenamed("_target", "_chunk")
+        .withColumn("_halo", F.lit(True))
+    )
+    return pts.unionByName(halo.select(*pts.columns)), (*series, "_chunk")
+
+
 def judge(
     points: DataFrame,
     series: tuple[str, ...] = ("dataset_id", "metric_name"),
@@ -271,6 +308,7 @@ def judge(
     history_limit: int | None = HISTORY_LIMIT,
     weekday_of: str = "computed_at",
     judged: Column | None = None,
+    chunk: Column | None = None,
 ) -> DataFrame:
     """Judge every point of every series against its own earlier points.
 
@@ -279,7 +317,14 @@ def judge(
     earlier points). ``judged`` optionally restricts which rows are returned
     (history still comes from all points). Adds n_history, weekday,
     n_history_in_bucket, the STAT_COLUMNS and ``status`` (pass/fail/skipped).
+
+    ``chunk`` (with a bounded history) splits each series into chunks with
+    their own history halo (see :func:`with_halo`), so one very long series
+    is judged by many tasks instead of one; verdicts are the same.
     """
+    split = chunk is not None and history_limit is not None
+    if split:
+        points, series = with_halo(points, series, order, chunk, history_limit)
     w = Window.partitionBy(*series).orderBy(*order)
     start = -history_limit if history_limit is not None else Window.unboundedPreceding
     frame = w.rowsBetween(start, -1)
@@ -307,6 +352,8 @@ def judge(
         .withColumn("_bmean", F.avg(value).over(bframe))
         .withColumn("_bstd", F.stddev_samp(value).over(bframe))
     )
+    if split:
+        df = df.where(~F.col("_halo")).drop("_halo", "_chunk")
     if judged is not None:
         df = df.where(judged)
     # median and MAD of the frame values, computed once per row as columns
