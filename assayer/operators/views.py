@@ -1,7 +1,7 @@
 """Read models over the run store: health, latest runs, priorities, bands.
 
 Building blocks shared by the history views. Each is a DataFrame expression
-over the committed store tables; nothing is collected to the driver.
+over the committed store tables; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
