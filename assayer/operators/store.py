@@ -78,6 +78,7 @@ class Store:
         self.base = base
         self.root = root.rstrip("/") if root else None
         self.registry: DataFrame | None = None
+        self._runs_of: dict[str, DataFrame] = {}
 
     # -- reading -----------------------------------------------------------------
     def raw(self, table: str) -> DataFrame:
@@ -115,8 +116,9 @@ class Store:
             return self.table(table).join(runs, "run_id", "inner")
         # one dataset: keep its runs' rows first (a checked broadcast of its run
         # ids), then remove repeats among those rows only
-        runs = broadcast_if_small(runs.where(F.col("dataset_id") == dataset_id))
-        return self.raw(table).join(runs, "run_id", "inner").distinct()
+        if dataset_id not in self._runs_of:
+            self._runs_of[dataset_id] = broadcast_if_small(runs.where(F.col("dataset_id") == dataset_id))
+        return self.raw(table).join(self._runs_of[dataset_id], "run_id", "inner").distinct()
 
     def metrics(self, dataset_id: str | None = None) -> DataFrame:
         """Committed metrics with their run's dataset_id (optionally of one dataset)."""
@@ -143,6 +145,8 @@ class Store:
         failed append leaves only hidden temporary files, which readers skip.
         """
         root = self._require_root()
+        if table == "validation_runs":
+            self._runs_of.clear()
         cols = [f.name for f in SCHEMAS[table].fields]
         df.select(*[F.col(c).cast(SCHEMAS[table][c].dataType) for c in cols]).write.mode(
             "errorifexists"
