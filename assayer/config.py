@@ -55,3 +55,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def cut(df):
+    """Cut a DataFrame's lineage: ``checkpoint()`` into the shared checkpoint folder.
+
+    Later steps (and a lost executor) recompute from the written checkpoint,
+    never from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

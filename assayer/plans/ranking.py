@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.config import cut, new_work_dir
 from assayer.operators.incidents import (
     confidence,
     deviation_ratio_from_details,
@@ -155,7 +156,7 @@ def rejudge_and_rank(spark: SparkSession, tables_dir: str, out_root: str) -> Dat
     history_status = F.when(F.col("status") == "skipped", F.lit("pass")).otherwise(F.col("status"))
     with_fh = failure_history(judged.withColumn("_fh_status", history_status), status_col="_fh_status")
     fails = with_criticality(spark, tables_dir, with_fh.where(F.col("status") == "fail"))
-    ranked = rank_judged(fails).checkpoint(eager=True)
+    ranked = cut(rank_judged(fails))
     store = Store(spark, None, out_root)
     store.append("quality_events", event_rows(judged))
     store.append("incidents", incident_rows(ranked))
@@ -164,8 +165,6 @@ def rejudge_and_rank(spark: SparkSession, tables_dir: str, out_root: str) -> Dat
 
 def rejudge_and_rank_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every re-judged failure of the stored history ranked as an incident."""
-    from assayer.config import new_work_dir
-
     return rejudge_and_rank(spark, tables_dir, new_work_dir(spark, "rejudged"))
 
 
