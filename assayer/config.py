@@ -8,7 +8,6 @@ folder, so tests can run anywhere.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,12 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/assayer/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, unique folder below the checkpoint root for one job run.
+
+    The first write creates it, on whatever file system holds it.
+    """
+    return f"{checkpoint_root(spark)}/assayer/{purpose}/{uuid.uuid4().hex}"
 
 
 def cut(df):
