@@ -22,7 +22,7 @@ LATIN_PIECES = re.compile(
 )
 BEYOND_LATIN = re.compile("[^\x00-\u024f]")
 #: Pieces and transitions that are remembered before the tables start anew.
-MOST_PIECES = 400_000
+MOST_PIECES = 200_000
 MOST_STEPS = 400_000
 
 
@@ -32,16 +32,24 @@ def pieces(text: str) -> list[str]:
 
 
 class Remembered(dict):
-    """Values by key, each worked out once; long keys aren't kept, and all go when there are too many."""
+    """Values by key, worked out when first asked for.
+
+    When there are too many keys, those not asked for since the last time go.
+    Long keys aren't kept.
+    """
 
     def __init__(self, value: Callable[[str], object]):
         super().__init__()
         self.value = value
+        self.before: dict = {}
 
     def __missing__(self, key: str):
-        found = self.value(key)
+        found = self.before.get(key)
+        if found is None:
+            found = self.value(key)
         if len(key) < 60:
             if len(self) >= MOST_PIECES:
+                self.before = dict(self)
                 self.clear()
             self[key] = found
         return found

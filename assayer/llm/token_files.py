@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from assayer.config import new_work_dir
-from assayer.llm.bpe import PieceWise, Vocabulary
+from assayer.llm.bpe import PieceWise, Vocabulary, byte_letters
 from assayer.llm.frames import document_key, map_batches, read, small, strings
 
 MAGIC = b"DAC1"
@@ -97,14 +97,22 @@ class Codes:
         return ids
 
 
+def ids_bytes(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return np.fromiter(ids, "<u4").tobytes()
+
+
 class Encoder:
     """A byte-level BPE tokenizer's ids of whole texts, without tokens put in."""
 
     def __init__(self, spec: str):
         library = Tokenizer.from_str(spec)
         self.added = {x.content for x in library.get_added_tokens_decoder().values()}
-        encode = lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self.whole, self.pieces = encode, PieceWise(encode, b"".join)
+        letters = {b: letter for letter, b in byte_letters().items()}
+        # The library's merges by themselves, for pieces that are split off already.
+        merge = library.model.tokenize
+        self.whole = lambda text: ids_bytes(library.encode(text, add_special_tokens=False).ids)
+        self.pieces = PieceWise(lambda piece: ids_bytes(t.id for t in merge(piece.encode().decode("latin-1").translate(letters))), b"".join)
         Vocabulary(spec)  # refuses vocabularies that split texts in another way
 
     def __call__(self, text: str) -> bytes:
