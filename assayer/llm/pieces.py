@@ -156,5 +156,5 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        F.coalesce(F.element_at("ends", -1), F.lit(0)).alias("n_bytes_covered"),
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("n_bytes_covered"),
     )

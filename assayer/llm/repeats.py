@@ -29,7 +29,7 @@ from assayer.llm.frames import document_key, map_batches, read, small, utf8
 
 CORE = 32
 TABLE_BITS = 1 << 27
-RUNS = "core long, doc_id long, text_key long, start long, bytes binary"
+RUNS = "core long, doc_id long, text_key long, start long, end long, bytes binary"
 SPANS = "doc_id long, text_key long, start long, end long"
 BASE = 0x9E3779B97F4A7C15
 #: A fixed random value for each byte.
@@ -119,11 +119,19 @@ def repeated_spans(docs: DataFrame, length: int = 100, bits: int = TABLE_BITS) -
         core, text, first, last = core[found], text[found], first[found], last[found]
         joined, begins = b"".join(texts), np.cumsum([0, *map(len, texts)])
         ids = {n: batch.column(n).take(pa.array(text)) for n in ("doc_id", "text_key")}
-        return ids | {
-            "core": core.view(np.int64),
-            "start": first - begins[text],
-            "bytes": [joined[a : b + length] for a, b in zip(first.tolist(), last.tolist())],
-        }
+        core, starts, ends = core.view(np.int64).tolist(), (first - begins[text]).tolist(), (last + length - begins[text]).tolist()
+        covered: list[bytes | None] = [joined[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
+        places = list(zip(*(x.to_pylist() for x in ids.values()), starts))
+        # Of equal runs in a batch all but the first are known to be repeated. They go on without their
+        # bytes and under a key of their own, so that a passage found everywhere doesn't fill one task.
+        firsts: dict[bytes, int] = {}
+        for i, content in enumerate(covered):
+            j = firsts.setdefault(content, i)
+            if i != j and places[i] != places[j]:
+                later = max(i, j, key=lambda k: (places[k][0] is not None, places[k]))
+                firsts[content] = i + j - later
+                covered[later], core[later] = None, hash(places[later])
+        return ids | {"core": core, "start": starts, "end": ends, "bytes": covered}
 
     order = ["core", "doc_id", "text_key", "start"]
     found = map_batches(docs.select(*document_key(), F.col("text").cast("string")), repeated, RUNS)
@@ -140,7 +148,8 @@ def later_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         other = np.array([a != b for a, b in zip(places, [row_before, *places])])
         texts = utf8(batch, "bytes")
         sizes = np.array([len(x) for x in texts])
-        counts = np.where(other, sizes - length + 1, 0)
+        known = batch.column("bytes").is_null().to_numpy(zero_copy_only=False)
+        counts = np.where(other & ~known, sizes - length + 1, 0)
         row = np.repeat(np.arange(len(texts)), counts)
         within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         passages = mixed(Hashes(b"".join(texts)).of((np.cumsum(sizes) - sizes)[row] + within, length) ^ core[row])
@@ -157,8 +166,10 @@ def later_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         begin = np.flatnonzero((np.diff(row[later], prepend=-1) != 0) | (np.diff(within[later], prepend=-9) != 1))
         end = np.append(begin[1:], len(later))[: len(begin)] - 1
         row, start = row[later[begin]], batch.column("start").to_numpy()[row[later[begin]]]
-        columns = [batch.column(n).take(pa.array(row)) for n in ("doc_id", "text_key")]
-        columns += [pa.array(start + within[later[begin]]), pa.array(start + within[later[end]] + length)]
+        known = np.flatnonzero(known)
+        columns = [batch.column(n).take(pa.array(np.append(row, known))) for n in ("doc_id", "text_key")]
+        spans = (start + within[later[begin]], start + within[later[end]] + length)
+        columns += [pa.array(np.append(x, batch.column(n).to_numpy()[known])) for n, x in zip(("start", "end"), spans)]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "start", "end"])
 
 
