@@ -38,16 +38,22 @@ class SuffixTree(NamedTuple):
     end: float
     go_on: float
 
-    def word(self, word: bytes) -> float:
-        """The log10 probability of a word and its end, given that a word comes."""
-        text, total = b" " + word + b" ", 0.0
-        for i in range(1, len(text)):
-            for start in range(max(0, i - DEPTH), i + 1):
-                state = self.states.get(text[start:i])
-                if state is not None:
-                    total += state[text[i]]
-                    break
-        return float(total)
+    def following(self, window: bytes) -> float:
+        """The log10 probability of the last byte after those before it, in the state of their longest suffix."""
+        context = window[:-1]
+        state = next(s for i in range(len(context) + 1) if (s := self.states.get(context[i:])) is not None)
+        return float(state[window[-1]])
+
+
+class Speller:
+    """The log10 probability of a word and its end, given that a word comes."""
+
+    def __init__(self, tree: SuffixTree):
+        self.following = Remembered(tree.following)
+
+    def __call__(self, word: bytes) -> float:
+        text = b" " + word + b" "
+        return sum(map(self.following.__getitem__, [text[max(0, i - DEPTH) : i + 1] for i in range(1, len(text))]))
 
 
 def context_counts(vocabulary: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def learn_tree(vocabulary: DataFrame, texts: int, least_share: float = 1e-4, div
     return SuffixTree({k: np.log10(v) for k, v in states.items()}, math.log10(end), math.log10(1 - end))
 
 
-def score_texts(docs: DataFrame, training: Column, common_share: float = 5e-6) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words between ASCII white space, ASCII letters lower-cased, and an
@@ -131,12 +137,14 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 5e-6) -
     spelt = 1 - covered / max(all_tokens - ends, covered + 1)  # the share of words that only their bytes describe
     below = math.log10(all_tokens + 0.5 * (distinct + 1))
     scorers: dict[str, Remembered] = {}
+    spellers: dict[str, Speller] = {}
 
     def score(batch: pa.RecordBatch) -> dict:
         model, known = tree.value, common.value
+        speller = spellers.get("") or spellers.setdefault("", Speller(model))
 
         def log_probability(word: bytes) -> float:
-            return math.log10((1 - spelt) * known.get(word, 0) / max(covered, 1) + spelt * 10 ** max(model.word(word), -290.0))
+            return math.log10((1 - spelt) * known.get(word, 0) / max(covered, 1) + spelt * 10 ** max(speller(word), -290.0))
 
         of_word = scorers.setdefault("", Remembered(log_probability))
         out = {k: [] for k in ("n_tokens", "n_known", "logs", "rare", "score")}
@@ -153,12 +161,12 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 5e-6) -
     schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>, score double"
     scored = written(map_batches(docs.select(*document_key(), F.col("text").cast("string")), score, schema), "language-model")
     scored = scored.withColumn("row", F.xxhash64("doc_id", "text_key"))
-    rare = scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    rare = scored.select("row", F.explode("rare").alias("word"))
     rare = rare.join(vocabulary.where(~frequent), "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     sums = rare.groupBy("row").agg(
-        F.sum("times").alias("all_rare"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known_rare"),
-        F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("rare_logs"),
+        F.count("*").alias("all_rare"),
+        F.count_if(F.col("n") > 0).alias("known_rare"),
+        F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"),
     )
     # Rows that repeat were counted together.
     copies = F.col("all_rare") / F.size("rare")
