@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.operators.store import broadcast_if_small
 from assayer.sources.tables import read_table
 
 
@@ -19,15 +18,13 @@ def rules_of(rules: DataFrame, dataset_id: str) -> DataFrame:
 
 
 def attach_rules(
-    points: DataFrame, rules: DataFrame, name_col: str = "metric_name", known_small: bool = False
+    points: DataFrame, rules: DataFrame, name_col: str = "metric_name"
 ) -> DataFrame:
     """Join measured points to their rule by (dataset_id, rule name).
 
-    The rules side is a dimension table; it is broadcast after a size check
-    (or directly when the caller already holds it as a small local table).
+    Spark broadcasts the rules where they are small enough.
     """
-    renamed = rules.withColumnRenamed("dataset_id", "_rule_dataset")
-    r = F.broadcast(renamed) if known_small else broadcast_if_small(renamed)
+    r = rules.withColumnRenamed("dataset_id", "_rule_dataset")
     joined = points.join(
         r,
         (points["dataset_id"] == r["_rule_dataset"]) & (points[name_col] == r["rule_name"]),
@@ -36,17 +33,11 @@ def attach_rules(
     return joined.drop("_rule_dataset")
 
 
-MAX_POLICY_RULES = 10_000
-"""A single dataset's policy larger than this is rejected as a configuration error."""
-
-
 def local_policy(spark: SparkSession, rules: DataFrame) -> tuple[DataFrame, list]:
-    """Collect one dataset's policy (configuration, a handful of rows) once.
+    """Collect one dataset's policy (its configuration) once.
 
-    Returns the rows and a local DataFrame of them: joins against it are
-    broadcast without sizing jobs, and checks run on the rows directly.
+    Returns the rows and a local DataFrame of them: Spark knows
+    its size when it joins it, and checks run on the rows directly.
     """
-    rows = rules.limit(MAX_POLICY_RULES + 1).collect()
-    if len(rows) > MAX_POLICY_RULES:
-        raise ValueError(f"a policy has more than {MAX_POLICY_RULES} rules")
+    rows = rules.collect()
     return spark.createDataFrame(rows, rules.schema), rows

@@ -14,7 +14,6 @@ rerun job writes the same ids again instead of new ones.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +28,6 @@ ID_KEYS = {
     "incidents": "incident_id",
 }
 
-BROADCAST_ROW_LIMIT = 200_000
-"""Largest dimension table (policy rules, registry) that is broadcast to joins."""
 
 
 ID_SEPARATOR = "\u001f"
@@ -44,22 +41,6 @@ def stable_id(*parts: Column) -> Column:
     )
 
 
-def stable_id_value(*parts: str) -> str:
-    """The same id as :func:`stable_id` for literal parts, computed without a job."""
-    h = hashlib.sha256(ID_SEPARATOR.join(parts).encode("utf-8")).hexdigest()
-    return "-".join((h[0:8], h[8:12], h[12:16], h[16:20], h[20:32]))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after checking the side really is small.
-
-    Counting stops after ``max_rows + 1`` rows; a larger side is joined with a
-    regular shuffle join (and AQE may still broadcast it from runtime sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     from assayer.sources.files import path_exists
 
@@ -99,25 +80,26 @@ class Store:
             out = out.unionByName(p)
         return out
 
-    def table(self, table: str) -> DataFrame:
+    def table(self, table: str, *columns: str) -> DataFrame:
         """Stored rows with exact repeats removed.
 
-        Rows equal in their id are full copies, so a distinct over all columns
-        (a hash aggregation, partial on the map side) removes them.
+        Rows equal in their id are full copies, so a distinct (a hash
+        aggregation, partial on the map side) removes them. Where only some
+        ``columns`` are needed, the id among them, only those are read.
         """
-        return self.raw(table).distinct()
+        rows = self.raw(table)
+        return (rows.select(*columns) if columns else rows).distinct()
 
     def runs(self) -> DataFrame:
         return self.table("validation_runs")
 
     def _committed(self, table: str, dataset_id: str | None) -> DataFrame:
-        runs = self.runs().select("run_id", "dataset_id")
+        runs = self.table("validation_runs", "run_id", "dataset_id")
         if dataset_id is None:
             return self.table(table).join(runs, "run_id", "inner")
-        # one dataset: keep its runs' rows first (a checked broadcast of its run
-        # ids), then remove repeats among those rows only
+        # one dataset: keep its runs' rows first, then remove repeats among those rows only
         if dataset_id not in self._runs_of:
-            self._runs_of[dataset_id] = broadcast_if_small(runs.where(F.col("dataset_id") == dataset_id))
+            self._runs_of[dataset_id] = runs.where(F.col("dataset_id") == dataset_id)
         return self.raw(table).join(self._runs_of[dataset_id], "run_id", "inner").distinct()
 
     def metrics(self, dataset_id: str | None = None) -> DataFrame:
@@ -173,4 +155,4 @@ def read_store(spark: SparkSession, base: str | None, root: str | None = None) -
     return Store(spark, base, root)
 
 
-__all__ = ["Store", "read_store", "stable_id", "broadcast_if_small", "STORE_TABLES", "ID_KEYS"]
+__all__ = ["Store", "read_store", "stable_id", "STORE_TABLES", "ID_KEYS"]

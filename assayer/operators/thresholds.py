@@ -29,6 +29,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.config import HISTORY_LIMIT
@@ -40,6 +41,13 @@ DEFAULT_N_MAD = 3.0
 STAT_COLUMNS = ("baseline", "deviation", "mean", "stddev", "median", "mad_scaled", "lower", "upper")
 
 
+def mean_and_deviation(value: Column, frame: WindowSpec, mean: str, deviation: str) -> dict[str, Column]:
+    """Mean and sample standard deviation over a frame; equal values are their own mean, to the last digit."""
+    low, std = F.min(value).over(frame), F.stddev_samp(value).over(frame)
+    equal = (low == F.max(value).over(frame)) & (F.abs(low) < float("inf"))
+    return {mean: F.when(equal, low).otherwise(F.avg(value).over(frame)), deviation: F.when(equal & std.isNotNull(), F.lit(0.0)).otherwise(std)}
+
+
 class ThresholdConfigError(ValueError):
     """A rule's strategy parameters are missing or invalid; raised before any work."""
 
@@ -333,8 +341,7 @@ def judge(
         points.withColumn("weekday", F.weekday(F.col(weekday_of)))
         .withColumn("_rn", F.row_number().over(w))
         .withColumn("n_history", F.count(value).over(frame).cast("int"))
-        .withColumn("_mean", F.avg(value).over(frame))
-        .withColumn("_std", F.stddev_samp(value).over(frame))
+        .withColumns(mean_and_deviation(value, frame, "_mean", "_std"))
         .withColumn(
             "_hist",
             F.when(
@@ -349,8 +356,7 @@ def judge(
     bframe = wb.rangeBetween(bstart, -1)
     df = (
         df.withColumn("n_history_in_bucket", F.count(value).over(bframe).cast("int"))
-        .withColumn("_bmean", F.avg(value).over(bframe))
-        .withColumn("_bstd", F.stddev_samp(value).over(bframe))
+        .withColumns(mean_and_deviation(value, bframe, "_bmean", "_bstd"))
     )
     if split:
         df = df.where(~F.col("_halo")).drop("_halo", "_chunk")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from assayer.config import new_work_dir
 from assayer.operators.policy import read_rules, rules_of
 from assayer.operators.rules import document_measurable, measure, table_measurable
-from assayer.operators.store import broadcast_if_small
 from assayer.plans.validate import policy_specs
 from assayer.sources.documents import parse_documents
 from assayer.sources.tables import read_table
@@ -54,7 +53,7 @@ def validate_view(view: DataFrame, rules: DataFrame, as_of: str) -> DataFrame:
     """
     rules = rules.where(F.col("rule_type").isin(*ROW_LEVEL_TYPES))
     values = measure(table_measurable(view), policy_specs(rules), as_of=F.to_timestamp(F.lit(as_of)))
-    limits = broadcast_if_small(rules.select("rule_name", "strategy", "min_value", "max_value"))
+    limits = rules.select("rule_name", "strategy", "min_value", "max_value")
     v = F.col("value")
     static_ok = (
         v.isNotNull()

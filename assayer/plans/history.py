@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.text import g4
 from assayer.operators.registry import current_registry
-from assayer.operators.store import Store, broadcast_if_small
+from assayer.operators.store import Store
 from assayer.operators.views import (
     HEALTH_ORDER,
     band_from_details,
@@ -41,7 +41,7 @@ def fleet_health_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         "dataset_id", F.col("name").alias("dataset_name")
     )
     latest = latest_run_per_dataset(store.runs())
-    latest_ids = broadcast_if_small(latest.select("run_id"))
+    latest_ids = latest.select("run_id")
     failed = (
         store.table("quality_events")
         .join(latest_ids, "run_id", "left_semi")
@@ -164,7 +164,7 @@ def metric_trend_with_band(
 
 def _evaluations(store: Store) -> DataFrame:
     """Committed verdicts joined to their metric (name, time)."""
-    metrics = store.table("run_metrics").select("metric_id", "metric_name", "computed_at")
+    metrics = store.table("run_metrics", "metric_id", "metric_name", "computed_at")
     return store.events().join(metrics, "metric_id", "inner")
 
 
@@ -182,7 +182,7 @@ def failing_rules_window(spark: SparkSession, tables_dir: str, as_of: str = AS_O
         F.max_by(
             F.col("priority"), F.when(F.col("priority").isNotNull(), F.struct("computed_at", "run_id"))
         ).alias("current_priority"),
-    )
+    ).orderBy(F.desc("failure_count"), "dataset_id", "rule_name")
 
 
 def incident_history_frame(
@@ -196,9 +196,9 @@ def incident_history_frame(
 ) -> DataFrame:
     store = Store(spark, tables_dir)
     inc = store.incidents()
-    runs = store.runs().select("run_id", "dataset_id")
-    ev = store.table("quality_events").select("event_id", "metric_id")
-    metrics = store.table("run_metrics").select("metric_id", "metric_name", "computed_at")
+    runs = store.table("validation_runs", "run_id", "dataset_id")
+    ev = store.table("quality_events", "event_id", "metric_id")
+    metrics = store.table("run_metrics", "metric_id", "metric_name", "computed_at")
     j = (
         inc.join(runs, "run_id", "inner")
         .join(ev, "event_id", "inner")
@@ -223,8 +223,8 @@ def incident_history_frame(
 
 
 def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored incidents of the last 30 days before as_of, with dataset, rule and top reason."""
-    return incident_history_frame(spark, tables_dir)
+    """Stored incidents of the last 30 days before as_of, newest first, with dataset, rule and top reason."""
+    return incident_history_frame(spark, tables_dir).orderBy(F.desc("occurred_at"), "incident_id")
 
 
 def recurring_failures(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
@@ -265,7 +265,7 @@ def recent_runs_failed_rules(
         store.table("quality_events")
         .where(F.col("status") == "fail")
         .join(runs.select("run_id"), "run_id", "left_semi")
-        .join(store.table("run_metrics").select("metric_id", "metric_name"), "metric_id", "inner")
+        .join(store.table("run_metrics", "metric_id", "metric_name"), "metric_id", "inner")
         .select("run_id", "metric_name")
     )
     return (
@@ -290,9 +290,7 @@ def run_drilldown(spark: SparkSession, tables_dir: str, dataset_id: str = "shop.
     store = Store(spark, tables_dir)
     run = _latest_run_of(store, dataset_id)
     m = store.table("run_metrics").join(run, "run_id", "left_semi")
-    ev = store.table("quality_events").select(
-        "metric_id", "event_id", "status", "expected", "severity", "blocking", "details"
-    )
+    ev = store.table("quality_events", "metric_id", "event_id", "status", "expected", "severity", "blocking", "details")
     inc = store.incidents().select("event_id", "priority", "score", "reasons")
     return (
         m.join(ev, "metric_id", "left")
@@ -310,6 +308,7 @@ def run_drilldown(spark: SparkSession, tables_dir: str, dataset_id: str = "shop.
             "score",
             "reasons",
         )
+        .orderBy(F.desc_nulls_last("score"), "rule_name")
     )
 
 
@@ -318,7 +317,7 @@ def run_summary_rows(spark: SparkSession, tables_dir: str, dataset_id: str = "sh
     store = Store(spark, tables_dir)
     run = _latest_run_of(store, dataset_id)
     ev = store.table("quality_events").join(run, "run_id", "left_semi")
-    m = store.table("run_metrics").select("metric_id", "metric_name", "value")
+    m = store.table("run_metrics", "metric_id", "metric_name", "value")
     inc = store.incidents().select("event_id", "priority", "score", "reasons")
     j = ev.join(m, "metric_id", "left").join(inc, "event_id", "left")
     return j.select(
@@ -340,7 +339,7 @@ def run_gate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if((F.col("status") == "fail") & F.col("blocking")).cast("int").alias("blocking_failures"),
         F.count_if(F.col("status") == "warn").alias("_warns"),
     )
-    runs = store.runs().select("run_id", "dataset_id")
+    runs = store.table("validation_runs", "run_id", "dataset_id")
     j = runs.join(per_run, "run_id", "left")
     gate = (
         F.when(F.coalesce(F.col("blocking_failures"), F.lit(0)) > 0, F.lit(2))

@@ -210,7 +210,7 @@ COLUMN_TYPE_TABLES = ("order_feed", "shipment_feed", "review_docs", "validation_
 
 def column_canonical_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every column of the feeds and store tables with its canonical type (schema only)."""
-    schemas = {t: read_table(spark, tables_dir, t).schema for t in COLUMN_TYPE_TABLES}
+    schemas = {t: spark.read.parquet(table_path(tables_dir, t)).schema for t in COLUMN_TYPE_TABLES}
     return column_types_frame(spark, schemas)
 
 

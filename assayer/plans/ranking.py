@@ -21,7 +21,7 @@ from assayer.operators.incidents import (
     score_incidents,
 )
 from assayer.operators.registry import current_registry
-from assayer.operators.store import Store, broadcast_if_small
+from assayer.operators.store import Store
 from assayer.sources.tables import read_table
 
 
@@ -86,7 +86,7 @@ def incident_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_criticality(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
     """Attach the dataset's current criticality; datasets without one drop out."""
     reg = current_registry(read_table(spark, tables_dir, "dataset_registry")).select("dataset_id", "criticality")
-    return df.join(broadcast_if_small(reg), "dataset_id", "inner")
+    return df.join(reg, "dataset_id", "inner")
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:

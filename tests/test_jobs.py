@@ -209,3 +209,29 @@ def test_command_line_exit_status_is_the_gate(spark, sf0001, tmp_path):
     assert len(runs) == 1
     assert main(["validate", "--tables", sf0001, "--dataset", "no.such", "--as-of", "2026-07-08 00:00:00",
                  "--store", str(tmp_path / "other")]) == 3
+
+
+def _feed(spark, folder, rows, **changed):
+    feed = spark.range(rows).select(
+        F.col("id").alias("order_id"), F.lit("c").alias("customer_id"), F.lit(1.0).alias("amount"), F.lit("EUR").alias("currency")
+    )
+    feed.withColumns(changed).write.mode("overwrite").parquet(f"{folder}/order_feed.parquet")
+
+
+def test_each_validation_reports_its_own_data(spark, tmp_path):
+    from assayer.operators.store import Store
+    from assayer.plans.validate import measurable_for, validate
+    from assayer.sources.tables import POLICY_RULES
+
+    given = {"dataset_id": "shop.order_feed", "policy_version": "1", "rule_type": "row_count", "severity": "high", "blocking": True, "strategy": "static"}
+    row = lambda **more: tuple((given | more).get(f.name) for f in POLICY_RULES)
+    given_rules = [row(rule_ord=i, rule_name=f"r{i}", min_value=500.0) for i in range(3)]
+    given_rules.append(row(rule_ord=9, rule_name="columns", rule_type="schema", expected_schema={"order_id": "bigint", "channel": "string"}, max_value=99.0))
+    rules, store = spark.createDataFrame(given_rules, POLICY_RULES), Store(spark, None, str(tmp_path / "store"))
+    found = []
+    for rows in (100, 900):
+        _feed(spark, str(tmp_path), rows)
+        out = validate(spark, measurable_for(spark, str(tmp_path), "shop.order_feed"), "shop.order_feed", rules, store, "2026-07-08 00:00:00").collect()
+        found.append({(r.rule_name, r.value, r.gate) for r in out if r.rule_name == "r0"})
+        assert next(r.value for r in out if r.rule_name == "columns") >= 4  # channel is gone, three columns are new
+    assert found == [{("r0", 100.0, 2)}, {("r0", 900.0, 0)}]

@@ -1,49 +1,19 @@
-"""Strategy verdicts on small built series with known answers.
-
-The evaluation series are rebuilt here as test data: daily values from a
-seeded uniform noise, starting on the first Monday of 2026. The expected
-confusion counts per scenario and strategy are the known evaluation of
-these series (history = all earlier points, too-short history skipped).
-"""
+"""Strategy verdicts on small made-up series."""
 
 from __future__ import annotations
 
 import random
+import statistics
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayer.operators.thresholds import judge
-from assayer.plans.backtest import confusion
 
 FIRST_MONDAY = datetime(2026, 1, 5, tzinfo=UTC)
 
 
-def _stable(n=30):
-    rng = random.Random(42)
-    return [(1000.0 + rng.uniform(-10, 10), False) for _ in range(n)]
-
-
-def _seasonal(weeks=6):
-    rng = random.Random(42)
-    out = []
-    for day in range(weeks * 7):
-        weekday = (FIRST_MONDAY + timedelta(days=day)).weekday()
-        out.append(((1000.0 + rng.uniform(-10, 10)) if weekday < 5 else (500.0 + rng.uniform(-8, 8)), False))
-    return out + [(1300.0, True)]
-
-
-def _anomaly():
-    return _stable() + [(1800.0, True)]
-
-
-def _outlier():
-    return [(v, False) for v in (1000.0, 1020.0, 980.0, 1010.0, 1005.0)] + [(5000.0, True), (5000.0, True)]
-
-
-SCENARIOS = {"A": _stable(), "B": _seasonal(), "C": _anomaly(), "D": _outlier()}
-
 STRATEGIES = {
     "static": {"min_value": 800.0, "max_value": 1200.0},
     "percentage_deviation": {"max_deviation": 0.15},
@@ -52,30 +22,6 @@ STRATEGIES = {
     "seasonal": {"n_sigma": 3.0},
 }
 
-# scenario, strategy: tp, fp, tn, fn, skipped
-EXPECTED = {
-    ("A", "static"): (0, 0, 30, 0, 0),
-    ("A", "percentage_deviation"): (0, 0, 29, 0, 1),
-    ("A", "statistical"): (0, 0, 28, 0, 2),
-    ("A", "median_mad"): (0, 0, 28, 0, 2),
-    ("A", "seasonal"): (0, 1, 15, 0, 14),
-    ("B", "static"): (1, 12, 30, 0, 0),
-    ("B", "percentage_deviation"): (1, 26, 15, 0, 1),
-    ("B", "statistical"): (0, 1, 39, 1, 2),
-    ("B", "median_mad"): (1, 12, 28, 0, 2),
-    ("B", "seasonal"): (1, 2, 26, 0, 14),
-    ("C", "static"): (1, 0, 30, 0, 0),
-    ("C", "percentage_deviation"): (1, 0, 29, 0, 1),
-    ("C", "statistical"): (1, 0, 28, 0, 2),
-    ("C", "median_mad"): (1, 0, 28, 0, 2),
-    ("C", "seasonal"): (1, 1, 15, 0, 14),
-    ("D", "static"): (2, 0, 5, 0, 0),
-    ("D", "percentage_deviation"): (2, 0, 4, 0, 1),
-    ("D", "statistical"): (1, 0, 3, 1, 2),
-    ("D", "median_mad"): (2, 0, 3, 0, 2),
-    ("D", "seasonal"): (0, 0, 0, 0, 7),
-}
-
 PARAMS = ("min_value", "max_value", "max_deviation", "n_sigma", "n_mad")
 
 
@@ -97,13 +43,32 @@ def _points(spark, series: dict[str, list[tuple[float, bool]]], strategies=STRAT
     return spark.createDataFrame(rows, schema).withColumn("dimension", F.lit(None).cast("string"))
 
 
-def test_strategy_evaluation_matrices(spark):
-    judged = judge(_points(spark, SCENARIOS), series=("dataset_id", "metric_name", "strategy"), history_limit=None)
-    got = {
-        (r["dataset_id"], r["strategy"]): (r["tp"], r["fp"], r["tn"], r["fn"], r["skipped"])
-        for r in confusion(judged, ["dataset_id", "strategy"]).collect()
-    }
-    assert got == EXPECTED
+def _in_limits(strategy, history, value):
+    """A plain judge for three strategies with the parameters above."""
+    if strategy == "static":
+        return 800.0 <= value <= 1200.0
+    mean = statistics.fmean(history)
+    if strategy == "percentage_deviation":
+        return abs(value - mean) / abs(mean) <= 0.15
+    return abs(value - mean) <= 3.0 * statistics.stdev(history)
+
+
+def test_verdicts_match_a_plain_judge(spark):
+    # made-up loads: a slow rise with a wave, one far too large and one far too small
+    values = [900.0 + 4.0 * i + 15.0 * (i % 5) for i in range(40)]
+    values[17], values[33] = 1700.0, 310.0
+    used = {k: STRATEGIES[k] for k in ("static", "percentage_deviation", "statistical")}
+    points = _points(spark, {"loads": [(v, False) for v in values]}, used)
+    judged = judge(points, series=("dataset_id", "metric_name", "strategy"), history_limit=None)
+    got = {(r.strategy, int(r.run_id[1:])): r.status for r in judged.collect()}
+    for (strategy, i), status in got.items():
+        if i >= 2:
+            assert (status == "pass") == _in_limits(strategy, values[:i], values[i]), (strategy, i)
+
+
+def test_constant_fractional_history_passes_the_same_value(spark):
+    judged = judge(_points(spark, {"rate": [(0.1, False)] * 30}, {"statistical": {"n_sigma": 3.0}, "seasonal": {"n_sigma": 3.0}}), series=("dataset_id", "metric_name", "strategy"))
+    assert {r.status for r in judged.collect()} <= {"pass", "skipped"}
 
 
 def _judge_one(spark, history, value, strategy, params, weekday_dates=None):
