@@ -62,13 +62,14 @@ def format_of(path: str) -> tuple[str, str | None, str | None]:
 
 
 def read_dataset(
-    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True
+    spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True, line_breaks_in_fields: bool = True
 ) -> DataFrame:
     """Read one file, a folder of part files or a glob as one DataFrame.
 
     With ``schema`` the columns are read with their declared types; otherwise
     CSV types are inferred (a header-only file yields its column names as
-    strings and no rows).
+    strings and no rows). Set ``line_breaks_in_fields`` to false for CSV files
+    whose quoted fields hold none: Spark then splits large files between tasks.
     """
     path = object_store_url(path)
     fmt, sep, compression = format_of(path)
@@ -82,7 +83,7 @@ def read_dataset(
             reader = reader.schema(schema)
         return reader.parquet(path)
     if fmt == "csv":
-        reader = spark.read.option("header", "true").option("sep", sep).option("multiLine", "true")
+        reader = spark.read.option("header", "true").option("sep", sep).option("multiLine", line_breaks_in_fields)
         reader = (
             reader.option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")

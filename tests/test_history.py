@@ -72,7 +72,6 @@ def test_overview_counts(spark, sf001):
 
 def test_band_from_details(spark):
     from pyspark.sql import functions as F
-
     from assayer.operators.views import band_from_details
 
     cases = [
@@ -91,3 +90,28 @@ def test_band_from_details(spark):
     got = [(r["lo"], r["hi"]) for r in df.select(lo.alias("lo"), hi.alias("hi")).collect()]
     for (c, want), g in zip(cases, got):
         assert g == pytest.approx(want) if None not in want else g == want, (c, g)
+
+
+def test_recorded_details_keep_infinite_bounds_and_explain_a_zero_baseline(spark):
+    import json
+
+    from pyspark.sql import functions as F
+    from assayer.operators.verdicts import details_json
+    from assayer.operators.views import band_from_details
+
+    numbers = ("value", "min_value", "max_value", "baseline", "deviation", "max_deviation", "mean", "stddev", "lower", "upper", "n_sigma")
+    numbers += ("median", "mad_scaled", "n_mad")
+    schema = "strategy string, " + ", ".join(f"{n} double" for n in numbers) + ", weekday int, n_history int, n_history_in_bucket int"
+    blank = dict.fromkeys([*numbers, "weekday", "n_history", "n_history_in_bucket"])
+    rows = [
+        blank | {"strategy": "statistical", "value": 1.0, "lower": float("-inf"), "upper": float("inf")},
+        blank | {"strategy": "percentage_deviation", "value": 2.0, "baseline": 0.0, "max_deviation": 0.1},
+        blank | {"strategy": "percentage_deviation", "value": 0.0, "baseline": 0.0, "deviation": 0.0, "max_deviation": 0.1},
+    ]
+    details = spark.createDataFrame(rows, schema).select(details_json().alias("details"))
+    lower, upper = band_from_details(F.col("details"))
+    wide, undefined, equal = details.select("details", lower.alias("lower"), upper.alias("upper")).collect()
+    assert json.loads(wide.details)["upper"] == float("inf")
+    assert (wide.lower, wide.upper) == (float("-inf"), float("inf"))
+    assert "baseline is 0" in json.loads(undefined.details)["note"]
+    assert "note" not in json.loads(equal.details)

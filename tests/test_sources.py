@@ -91,3 +91,55 @@ def test_connector_plan(spark):
     assert plan["b"]["reader_format"] == "bigquery" and plan["b"]["options"]["location"] == "EU"
     assert plan["c"]["reader_format"] == "jdbc" and plan["c"]["options"]["dbtable"] == "public.t"
     assert plan["d"]["scheme"] is None and plan["d"]["connector_available"] is False
+
+
+def test_connector_options_open_the_right_table_without_passwords(spark):
+    from assayer.sources.connectors import connector_plan
+
+    # made-up addresses and credentials for the test
+    references = {
+        "pg": "postgres://reader:hidden@host:5433/db?table=public.t",
+        "my": "mysql://host/db?table=t",
+        "bq": "bigquery://proj/ds?table=t",
+        "sf": "snowflake://reader:hidden@acct/db/main?table=t&warehouse=w",
+    }
+    registry = spark.createDataFrame(list(references.items()), "dataset_id string, config_reference string")
+    rows = connector_plan(spark, registry).collect()
+    assert "hidden" not in str(rows)
+    assert {r.dataset_id: r.options for r in rows} == {
+        "pg": {"url": "jdbc:postgresql://host:5433/db", "user": "reader", "dbtable": "public.t"},
+        "my": {"url": "jdbc:mysql://host/db", "dbtable": "t"},
+        "bq": {"table": "proj.ds.t"},
+        "sf": {
+            "sfURL": "acct.snowflakecomputing.com",
+            "sfUser": "reader",
+            "sfDatabase": "db",
+            "sfSchema": "main",
+            "sfWarehouse": "w",
+            "dbtable": "t",
+        },
+    }
+
+
+def test_key_ranges_hold_every_row_once(spark):
+    from assayer.sources.jdbc import quoted, range_conditions, range_edges
+
+    rows = spark.createDataFrame([(None,), (None,), (-3,), (0,), (4,), (9,)], "k int")
+    conditions = range_conditions(range_edges(-3, 9, 4), quoted("k", "jdbc:mysql://host/db"))
+    assert len(conditions) == 4
+    assert sum(rows.where(c).count() for c in conditions) == 6
+    assert rows.where(conditions[0]).where("k is null").count() == 2
+
+
+def test_column_names_are_quoted_as_the_database_expects():
+    from assayer.sources.jdbc import quoted
+
+    assert quoted("a`b", "jdbc:mysql://host/db") == "`a``b`"
+    assert quoted('a"b', "jdbc:postgresql://host/db") == '"a""b"'
+
+
+def test_csv_without_line_breaks_in_fields(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text('id,name\n1,"a, b"\n2,c\n')
+    rows = read_dataset(spark, str(path), line_breaks_in_fields=False).collect()
+    assert [tuple(r) for r in rows] == [(1, "a, b"), (2, "c")]
