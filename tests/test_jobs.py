@@ -235,3 +235,36 @@ def test_each_validation_reports_its_own_data(spark, tmp_path):
         found.append({(r.rule_name, r.value, r.gate) for r in out if r.rule_name == "r0"})
         assert next(r.value for r in out if r.rule_name == "columns") >= 4  # channel is gone, three columns are new
     assert found == [{("r0", 100.0, 2)}, {("r0", 900.0, 0)}]
+
+
+@pytest.mark.parametrize("job", ["backfill", "daily"])
+def test_a_stopped_attempt_leaves_nothing_to_the_next(spark, sf001, tmp_path, monkeypatch, job):
+    from assayer.operators.policy import read_rules, rules_of
+    from assayer.operators.store import Store
+    from assayer.sources.tables import read_table
+
+    rules = rules_of(read_rules(spark, sf001), "shop.order_feed").where("rule_type = 'row_count'")
+    feed = read_table(spark, sf001, "order_feed").where("load_day is not null")
+    days = [r.load_day for r in feed.select("load_day").distinct().orderBy("load_day").limit(2).collect()]
+    feed = feed.where(F.col("load_day").isin(days))
+    store = Store(spark, None, str(tmp_path / "store"))
+
+    def run(rows):
+        if job == "daily":
+            return R.validate_new_loads(store, rows, rules)
+        return S.backfill(store, rows, rules, "shop.order_feed")
+
+    append = Store.append
+
+    def stop_before_runs(self, table, rows):
+        if table == "validation_runs":
+            raise InterruptedError("stopped")
+        append(self, table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "append", stop_before_runs)
+        with pytest.raises(InterruptedError):
+            run(feed)
+    repaired = feed.unionByName(feed)
+    found = {(r.load_day, r.value) for r in run(repaired).collect()}
+    assert found == {(r.load_day, r["count"]) for r in repaired.groupBy("load_day").count().collect()}
