@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.bpe import Remembered
 from assayer.llm.frames import document_key, map_batches, read, utf8, written
 
 DEPTH = 6
@@ -38,22 +38,43 @@ class SuffixTree(NamedTuple):
     end: float
     go_on: float
 
-    def following(self, window: bytes) -> float:
-        """The log10 probability of the last byte after those before it, in the state of their longest suffix."""
-        context = window[:-1]
-        state = next(s for i in range(len(context) + 1) if (s := self.states.get(context[i:])) is not None)
-        return float(state[window[-1]])
+    def state(self, context: bytes) -> np.ndarray:
+        """The state of the context's longest suffix that the tree holds."""
+        return next(s for i in range(len(context) + 1) if (s := self.states.get(context[i:])) is not None)
 
 
 class Speller:
-    """The log10 probability of a word and its end, given that a word comes."""
+    """The log10 probabilities of words and their ends, given that a word comes.
 
-    def __init__(self, tree: SuffixTree):
-        self.following = Remembered(tree.following)
+    The tree becomes an automaton that reads one byte at a time. It needs every
+    beginning of a context as a state too; those score as their longest suffix does.
+    """
 
-    def __call__(self, word: bytes) -> float:
-        text = b" " + word + b" "
-        return sum(map(self.following.__getitem__, [text[max(0, i - DEPTH) : i + 1] for i in range(1, len(text))]))
+    def __init__(self, tree: SuffixTree):
+        contexts = sorted({c[:i] for c in tree.states for i in range(len(c) + 1)}, key=len)
+        place = {c: i for i, c in enumerate(contexts)}
+        self.logs = np.array([tree.state(c) for c in contexts])
+        self.next = np.zeros((len(contexts), 256), np.int32)
+        longer: dict[bytes, list[bytes]] = {}
+        for c in contexts[1:]:
+            longer.setdefault(c[:-1], []).append(c)
+        for i, c in enumerate(contexts):
+            if c:
+                self.next[i] = self.next[next(place[c[k:]] for k in range(1, len(c) + 1) if c[k:] in place)]
+            for x in longer.get(c, ()):
+                self.next[i, x[-1]] = place[x]
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        if not words:
+            return np.zeros(0)
+        # No context goes back beyond a space, so the words can stand side by side.
+        text = np.frombuffer(b" " * DEPTH + b" ".join(words) + b" ", np.uint8)
+        size = len(text) - DEPTH
+        state = np.zeros(size, np.int32)
+        for back in range(DEPTH):
+            state = self.next[state, text[back : back + size]]
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        return np.add.reduceat(self.logs[state, text[DEPTH:]], np.cumsum(sizes) - sizes)
 
 
 def context_counts(vocabulary: DataFrame) -> DataFrame:
@@ -136,27 +157,33 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     common, covered = spark.sparkContext.broadcast(counts), sum(counts.values())
     spelt = 1 - covered / max(all_tokens - ends, covered + 1)  # the share of words that only their bytes describe
     below = math.log10(all_tokens + 0.5 * (distinct + 1))
-    scorers: dict[str, Remembered] = {}
     spellers: dict[str, Speller] = {}
 
     def score(batch: pa.RecordBatch) -> dict:
         model, known = tree.value, common.value
         speller = spellers.get("") or spellers.setdefault("", Speller(model))
-
-        def log_probability(word: bytes) -> float:
-            return math.log10((1 - spelt) * known.get(word, 0) / max(covered, 1) + spelt * 10 ** max(speller(word), -290.0))
-
-        of_word = scorers.setdefault("", Remembered(log_probability))
-        out = {k: [] for k in ("n_tokens", "n_known", "logs", "rare", "score")}
-        for text in utf8(batch):
-            words = text.lower().split()
-            counts = [*filter(None, map(known.get, words)), ends]
-            out["n_tokens"].append(len(words) + 1)
-            out["n_known"].append(len(counts) - (not ends))
-            out["logs"].append(float(np.log10(np.array(counts) + 0.5).sum()))
-            out["rare"].append([w for w in words if w not in known])
-            out["score"].append(sum(map(of_word.__getitem__, words)) + len(words) * model.go_on + model.end)
-        return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key")} | out
+        texts = [text.lower().split() for text in utf8(batch)]
+        sizes = np.array([len(words) for words in texts])
+        distinct_words = list(dict.fromkeys(chain.from_iterable(texts)))
+        place = dict(zip(distinct_words, range(len(distinct_words))))
+        at = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
+        n = np.fromiter((known.get(w, 0) for w in distinct_words), np.int64, len(distinct_words))
+        spelling = 10 ** np.maximum(speller(distinct_words), -290.0)
+        of_word = np.log10((1 - spelt) * n / max(covered, 1) + spelt * spelling)
+        row = np.repeat(np.arange(len(texts)), sizes)
+
+        def sums(of_words: np.ndarray) -> np.ndarray:
+            return np.bincount(row, of_words[at], len(texts))
+
+        return {
+            "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
+            "n_tokens": sizes + 1,
+            "n_known": sums(n > 0).astype(np.int64) + (ends > 0),
+            "logs": sums(np.where(n > 0, np.log10(n + 0.5), 0.0)) + math.log10(ends + 0.5),
+            "rare": [[w for w in words if w not in known] for words in texts],
+            "score": sums(of_word) + sizes * model.go_on + model.end,
+        }
 
     schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>, score double"
     scored = written(map_batches(docs.select(*document_key(), F.col("text").cast("string")), score, schema), "language-model")

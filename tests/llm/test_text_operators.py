@@ -134,6 +134,17 @@ def test_language_model(spark, docs):
     assert {(r.n_known, r.train_tokens) for r in empty} == {(0, 0)}
 
 
+def test_words_are_spelt_in_the_longest_suffix_state():
+    rng = np.random.default_rng(5)
+    contexts = {b""} | {bytes(RNG.choices(b"abc", k=RNG.randint(1, 6))) for _ in range(60)} | {b" ", b" a", b" bca"}
+    tree = language_model.SuffixTree({c: rng.random(256) for c in contexts}, -1.0, -1.0)
+    words = [bytes(RNG.choices(b"abcd", k=RNG.randint(1, 12))) for _ in range(200)]
+    want = []
+    for text in (b" " + w + b" " for w in words):
+        want.append(sum(tree.state(text[max(0, i - 6) : i])[text[i]] for i in range(1, len(text))))
+    assert np.allclose(language_model.Speller(tree)(words), want)
+
+
 def test_toxicity(spark):
     # made-up insults in made-up text; half of the rows have them
     rows = [(i, _text(30) + (" You 1d1оt grumpface!" if i % 2 else "")) for i in range(60)] + [(99, None)]
