@@ -1,23 +1,25 @@
-"""Log probabilities of texts by a probabilistic suffix tree.
-
-The tree's symbols are bytes of words, the space after a word included. Its
-contexts are what precedes a byte within its word, as far back as it pays: a
-longer context stays only if the bytes after it diverge enough from those after
-the next shorter one, and its distribution is smoothed with that one's. A byte is
-scored in the state of the longest suffix that the tree holds.
-
-The tree is learnt from the counts of distinct words, so a corpus is read once
-for it, whatever its length. Words that are at least a set share of the corpus
-go to every task; there are at most as many as the share allows. They have a
-probability of their own besides that of their bytes. All other words of a
-document find their counts by a join.
+"""Log probabilities of texts by a probabilistic suffix tree over running text.
+
+The tree's symbols are words and the end of a text. Its states are the words
+before, up to ``REACH`` of them and the beginning of the text included. A word
+that follows a state at least ``LEAST`` times in the training texts is counted
+there, whatever the length of the corpus, so the tree grows with it. A state's
+distribution is smoothed with that of the next shorter one, down to the plain
+frequencies of words.
+
+The log probability of a text is a sum with one term for each run of up to
+``REACH + 1`` words in it: what the run adds as a word after a state, and what it
+takes off as a state itself. The terms of frequent runs go to every task; all
+others are found by a join, as are the counts of rare words.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import chain
+from collections.abc import Iterable
+from functools import reduce
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -27,104 +29,109 @@ from pyspark.sql import functions as F
 
 from assayer.llm.frames import document_key, map_batches, read, utf8, written
 
-DEPTH = 6
-SPACE = 32
+REACH = 2
+LEAST = 2
+SMOOTHING = 8.0
+BEGINNING, END = b" ", b""  # no word is one of these
 
 
-class SuffixTree(NamedTuple):
-    """The log10 probabilities of the next byte by context, and of a text's end before a word."""
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each pair of hashes."""
+    x = a.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + b.view(np.uint64)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
 
-    states: dict[bytes, np.ndarray]
-    end: float
-    go_on: float
 
-    def state(self, context: bytes) -> np.ndarray:
-        """The state of the context's longest suffix that the tree holds."""
-        return next(s for i in range(len(context) + 1) if (s := self.states.get(context[i:])) is not None)
+def word_keys(words: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.int64)
 
 
-class Speller:
-    """The log10 probabilities of words and their ends, given that a word comes.
+class Runs(NamedTuple):
+    """Runs of one length: the text each is in, its key, and those of the run without its last and its first word."""
+
+    text: np.ndarray
+    key: np.ndarray
+    state: np.ndarray
+    shorter: np.ndarray
+
+
+def runs(texts: list[list[bytes]]) -> list[Runs]:
+    """All runs of 1 to ``REACH + 1`` words, by length; a single word has no state."""
+    words = [w for text in texts for w in (BEGINNING, *text, END)]
+    place = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    key = word_keys(place)[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
+    text = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
+    found = [Runs(text, key, key[:0], key[:0])]
+    for _ in range(REACH):
+        # Runs are in the order of their first words, so the next one in the same text overlaps in all but one word.
+        at = np.flatnonzero(text[:-1] == text[1:])
+        state, shorter = key[at], key[at + 1]
+        text, key = text[at], mixed(state, shorter)
+        found.append(Runs(text, key, state, shorter))
+    return found
 
-    The tree becomes an automaton that reads one byte at a time. It needs every
-    beginning of a context as a state too; those score as their longest suffix does.
-    """
 
-    def __init__(self, tree: SuffixTree):
-        contexts = sorted({c[:i] for c in tree.states for i in range(len(c) + 1)}, key=len)
-        place = {c: i for i, c in enumerate(contexts)}
-        self.logs = np.array([tree.state(c) for c in contexts])
-        self.next = np.zeros((len(contexts), 256), np.int32)
-        longer: dict[bytes, list[bytes]] = {}
-        for c in contexts[1:]:
-            longer.setdefault(c[:-1], []).append(c)
-        for i, c in enumerate(contexts):
-            if c:
-                self.next[i] = self.next[next(place[c[k:]] for k in range(1, len(c) + 1) if c[k:] in place)]
-            for x in longer.get(c, ()):
-                self.next[i, x[-1]] = place[x]
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        if not words:
-            return np.zeros(0)
-        # No context goes back beyond a space, so the words can stand side by side.
-        text = np.frombuffer(b" " * DEPTH + b" ".join(words) + b" ", np.uint8)
-        size = len(text) - DEPTH
-        state = np.zeros(size, np.int32)
-        for back in range(DEPTH):
-            state = self.next[state, text[back : back + size]]
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        return np.add.reduceat(self.logs[state, text[DEPTH:]], np.cumsum(sizes) - sizes)
-
-
-def context_counts(vocabulary: DataFrame) -> DataFrame:
-    """Rows (context, next, n): how often a byte follows up to ``DEPTH`` bytes of its word, from rows (word, n)."""
-
-    def rows(batch: pa.RecordBatch) -> dict:
-        words = utf8(batch, "word")
-        text = np.frombuffer(b" " + b"".join(w + b" " for w in words), np.uint8).astype(np.uint64)
-        sizes = np.array([len(w) + 1 for w in words])
-        n = np.repeat(batch.column("n").to_numpy(), sizes)
-        place = np.arange(len(n)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1  # bytes since the space before the word
-        context, out = np.zeros(len(n), np.uint64), []
-        for depth in range(DEPTH + 1):
-            if depth:
-                here = place >= depth
-                at = np.flatnonzero(here)
-                context[at] |= text[at + 1 - depth] << np.uint64(8 * (depth - 1))
-            else:
-                at = np.arange(len(n))
-            keys, which = np.unique(context[at] << np.uint64(8) | text[at + 1], return_inverse=True)
-            out.append((np.full(len(keys), depth), keys >> np.uint64(8), keys & np.uint64(255), np.bincount(which, n[at])))
-        depth, context, following, n = (np.concatenate(x).astype(np.int64) for x in zip(*out))
-        return {"depth": depth, "context": context, "next": following, "n": n}
-
-    counted = map_batches(vocabulary, rows, "depth int, context long, next int, n long")
-    return counted.groupBy("depth", "context", "next").agg(F.sum("n").alias("n"))
-
-
-def learn_tree(vocabulary: DataFrame, texts: int, least_share: float = 1e-4, divergence: float = 0.02, smoothing: float = 8.0) -> SuffixTree:
-    """A tree from rows (word, n) of ``texts`` texts.
-
-    Contexts rarer than ``least_share`` of all bytes are left out, which bounds
-    the tree at ``1 / least_share`` contexts of each length for any corpus.
-    ``divergence`` is the least Kullback-Leibler divergence, in bits, that keeps
-    a longer context.
+def learn_tree(texts: DataFrame, tokens: DataFrame, weight: float) -> DataFrame:
+    """Rows (key, n, term): the terms of runs, from the training texts and rows (word, n) of their words and ends.
+
+    ``weight`` is the sum of all words' smoothed counts.
     """
-    words, letters = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.col("n") * (F.length(F.col("word").cast("binary")) + 1)), F.lit(0))).first()
-    counts = context_counts(vocabulary).groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("following"))
-    states = {b"": np.full(256, 1 / 256)}
-    for row in counts.where(F.col("total") >= least_share * letters).orderBy("depth", "context").collect():
-        context = row.context.to_bytes(8, "big")[8 - row.depth :]
-        shorter = next(states[context[i:]] for i in range(min(1, row.depth), row.depth + 1) if context[i:] in states)
-        seen = np.zeros(256)
-        for x in row.following:
-            seen[x.next] = x.n
-        smooth = (seen + smoothing * shorter) / (row.total + smoothing)
-        if not row.depth or (smooth * np.log2(smooth / shorter)).sum() >= divergence:
-            states[context] = smooth
-    end = (texts + 0.5) / (words + texts + 1)
-    return SuffixTree({k: np.log10(v) for k, v in states.items()}, math.log10(end), math.log10(1 - end))
+
+    def count(batch: pa.RecordBatch) -> dict:
+        out = []
+        for length, found in enumerate(runs([text.lower().split() for text in utf8(batch)])[1:], 1):
+            _, first, n = np.unique(found.key, return_index=True, return_counts=True)
+            out.append((np.full(len(n), length), found.state[first], found.shorter[first], n))
+        return dict(zip(("length", "state", "shorter", "n"), map(np.concatenate, zip(*out))))
+
+    def keyed(batch: pa.RecordBatch) -> dict:
+        state, shorter = (batch.column(k).to_numpy() for k in ("state", "shorter"))
+        return {k: batch.column(k) for k in batch.schema.names} | {"key": mixed(state, shorter)}
+
+    schema = "length int, state long, shorter long, n long"
+    counted = map_batches(texts, count, schema).groupBy("length", "state", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    counted = written(map_batches(counted, keyed, schema + ", key long"), "language-model")
+    share = map_batches(tokens, lambda batch: {"shorter": word_keys(utf8(batch, "word")), "n": batch.column("n")}, "shorter long, n long")
+    share = share.select("shorter", ((F.col("n") + 0.5) / weight).alias("share"))
+    terms = []
+    for length in range(1, REACH + 1):
+        here = counted.where(F.col("length") == length)
+        states = here.groupBy("state").agg(F.sum("n").alias("total"))
+        terms.append(states.select(F.col("state").alias("key"), F.col("total").alias("n"), F.log10(SMOOTHING / (F.col("total") + SMOOTHING)).alias("term")))
+        # Whatever follows a state often enough follows the next shorter one as often.
+        here = here.join(share, "shorter")
+        terms.append(here.select("key", "n", F.log10(1 + F.col("n") / (SMOOTHING * F.col("share"))).alias("term")))
+        if length < REACH:
+            share = here.join(states, "state").select(
+                F.col("key").alias("shorter"), ((F.col("n") + SMOOTHING * F.col("share")) / (F.col("total") + SMOOTHING)).alias("share")
+            )
+    return written(reduce(DataFrame.union, terms).groupBy("key").agg(F.max("n").alias("n"), F.sum("term").alias("term")), "language-model")
+
+
+def context_terms(docs: DataFrame, tree: DataFrame, frequent: Column) -> DataFrame:
+    """Rows (row, context): the sum of the terms of each text's runs, from rows (row, text)."""
+    known = tree.where(frequent).select("key", "term").orderBy("key").toArrow()
+    known = docs.sparkSession.sparkContext.broadcast([known.column(k).to_numpy() for k in ("key", "term")])
+
+    def look_up(batch: pa.RecordBatch) -> dict:
+        keys, terms = known.value
+        found = runs([text.lower().split() for text in utf8(batch)])
+        text, key = (np.concatenate([getattr(x, k) for x in found]) for k in ("text", "key"))
+        at = np.searchsorted(keys, key)
+        here = np.zeros(len(key), bool)
+        here[at < len(keys)] = keys[at[at < len(keys)]] == key[at < len(keys)]
+        row = batch.column("row").to_numpy()
+        # One line for each text holds the sum of its frequent runs; its key spreads these lines and matches nothing.
+        return {
+            "row": np.concatenate([row, row[text[~here]]]),
+            "key": np.concatenate([row, key[~here]]),
+            "sum": np.concatenate([np.bincount(text[here], terms[at[here]], len(row)), np.zeros((~here).sum())]),
+            "texts": np.concatenate([np.ones(len(row), np.int64), np.zeros((~here).sum(), np.int64)]),
+        }
+
+    parts = map_batches(docs, look_up, "row long, key long, sum double, texts long").join(tree.where(~frequent).select("key", "term"), "key", "left")
+    # Rows that repeat were summed together.
+    return parts.groupBy("row").agg((F.sum(F.col("sum") + F.coalesce("term", F.lit(0.0))) / F.sum("texts")).alias("context"))
 
 
 def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -> DataFrame:
@@ -135,8 +142,9 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     base_score is the sum of log10((c + 0.5) / (N + 0.5 (V + 1))) with the
     token's count c, all tokens N and distinct tokens V of the training texts;
     n_known counts the tokens with c > 0. score is the suffix tree's log10
-    probability. Null texts count as empty: they have the end alone. Without
-    training texts every byte is equally likely. Repeated rows are scored each.
+    probability, which is base_score where no words before are known. Null texts
+    count as empty: they have the end alone. Repeated rows are scored each.
+    ``common_share`` only decides which counts go to every task.
     """
     spark = docs.sparkSession
 
@@ -151,42 +159,28 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     tokens = written(learnt.groupBy("word").agg(F.sum("n").alias("n")), "language-model")
     vocabulary = tokens.where(F.length("word") > 0)
     all_tokens, distinct, ends = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
-    tree = spark.sparkContext.broadcast(learn_tree(vocabulary, ends))
-    frequent = F.col("n") >= max(common_share * all_tokens, 2)
-    counts = {bytes(r.word): r.n for r in vocabulary.where(frequent).toLocalIterator()}
-    common, covered = spark.sparkContext.broadcast(counts), sum(counts.values())
-    spelt = 1 - covered / max(all_tokens - ends, covered + 1)  # the share of words that only their bytes describe
     below = math.log10(all_tokens + 0.5 * (distinct + 1))
-    spellers: dict[str, Speller] = {}
+    tree = learn_tree(docs.where(training).select(F.col("text").cast("string")), tokens, 10**below)
+    frequent = F.col("n") >= max(common_share * all_tokens, 2)
+    common = spark.sparkContext.broadcast({bytes(r.word): r.n for r in vocabulary.where(frequent).toLocalIterator()})
 
     def score(batch: pa.RecordBatch) -> dict:
-        model, known = tree.value, common.value
-        speller = spellers.get("") or spellers.setdefault("", Speller(model))
+        known = common.value
         texts = [text.lower().split() for text in utf8(batch)]
-        sizes = np.array([len(words) for words in texts])
-        distinct_words = list(dict.fromkeys(chain.from_iterable(texts)))
-        place = dict(zip(distinct_words, range(len(distinct_words))))
-        at = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
-        n = np.fromiter((known.get(w, 0) for w in distinct_words), np.int64, len(distinct_words))
-        spelling = 10 ** np.maximum(speller(distinct_words), -290.0)
-        of_word = np.log10((1 - spelt) * n / max(covered, 1) + spelt * spelling)
-        row = np.repeat(np.arange(len(texts)), sizes)
-
-        def sums(of_words: np.ndarray) -> np.ndarray:
-            return np.bincount(row, of_words[at], len(texts))
-
+        counts = [[known[w] for w in words if w in known] for words in texts]
         return {
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
-            "n_tokens": sizes + 1,
-            "n_known": sums(n > 0).astype(np.int64) + (ends > 0),
-            "logs": sums(np.where(n > 0, np.log10(n + 0.5), 0.0)) + math.log10(ends + 0.5),
+            "n_tokens": [len(words) + 1 for words in texts],
+            "n_known": [len(n) + (ends > 0) for n in counts],
+            "logs": [np.log10(np.array(n) + 0.5).sum() + math.log10(ends + 0.5) for n in counts],
             "rare": [[w for w in words if w not in known] for words in texts],
-            "score": sums(of_word) + sizes * model.go_on + model.end,
         }
 
-    schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>, score double"
-    scored = written(map_batches(docs.select(*document_key(), F.col("text").cast("string")), score, schema), "language-model")
+    schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>"
+    keyed = docs.select(*document_key(), F.col("text").cast("string"))
+    scored = written(map_batches(keyed, score, schema), "language-model")
+    contexts = context_terms(keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "text"), tree, frequent)
     scored = scored.withColumn("row", F.xxhash64("doc_id", "text_key"))
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare = rare.join(vocabulary.where(~frequent), "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
@@ -197,13 +191,14 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     )
     # Rows that repeat were counted together.
     copies = F.col("all_rare") / F.size("rare")
-    return scored.join(sums, "row", "left").select(
+    base = F.col("logs") + F.coalesce(F.col("rare_logs") / copies, F.lit(0.0)) - F.col("n_tokens") * below
+    return scored.join(sums, "row", "left").join(contexts, "row").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce((F.col("known_rare") / copies).cast("long"), F.lit(0))).alias("n_known"),
         F.lit(all_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce(F.col("rare_logs") / copies, F.lit(0.0)) - F.col("n_tokens") * below).alias("base_score"),
-        "score",
+        base.alias("base_score"),
+        (base + F.col("context")).alias("score"),
     )
 
 

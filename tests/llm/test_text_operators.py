@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -134,15 +135,41 @@ def test_language_model(spark, docs):
     assert {(r.n_known, r.train_tokens) for r in empty} == {(0, 0)}
 
 
-def test_words_are_spelt_in_the_longest_suffix_state():
-    rng = np.random.default_rng(5)
-    contexts = {b""} | {bytes(RNG.choices(b"abc", k=RNG.randint(1, 6))) for _ in range(60)} | {b" ", b" a", b" bca"}
-    tree = language_model.SuffixTree({c: rng.random(256) for c in contexts}, -1.0, -1.0)
-    words = [bytes(RNG.choices(b"abcd", k=RNG.randint(1, 12))) for _ in range(200)]
-    want = []
-    for text in (b" " + w + b" " for w in words):
-        want.append(sum(tree.state(text[max(0, i - 6) : i])[text[i]] for i in range(1, len(text))))
-    assert np.allclose(language_model.Speller(tree)(words), want)
+def test_word_order_and_rare_runs_count(spark):
+    # made-up sentences, each in two of 3,000 texts, so no run is a large share of them
+    rng = random.Random(8)
+    sentences = [" ".join(rng.choices(WORDS, k=12)) for _ in range(1500)]
+    shuffled = [" ".join(rng.sample(s.split(), 12)) for s in sentences[:50]]
+    rows = [*enumerate(sentences * 2), *enumerate(sentences[:50], 10_000), *enumerate(shuffled, 20_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = None
+    for common_share in (1e-6, 1e-3, 1.0):  # by broadcast, by both, by join
+        found = {r.doc_id: r for r in language_model.score_texts(frame, F.col("doc_id") < 10_000, common_share).collect()}
+        for i in range(50):
+            a, b = found[10_000 + i], found[20_000 + i]
+            assert abs(a.base_score - b.base_score) < 1e-9 and a.score > b.score + 3
+        scores = np.array([found[i].score for i in sorted(found)])
+        assert expected is None or np.allclose(scores, expected)
+        expected = scores
+
+
+def test_scores_follow_the_longest_known_state(spark):
+    texts = [t.split() for t in ("a b c", "a b c", "a b d", "b c", "x b c a")]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    symbols = [(" ", *t, "") for t in texts]
+    n = Counter(s[i:j] for s in symbols for i in range(len(s)) for j in range(i + 1, min(i + 3, len(s)) + 1))
+    plain = {w: n[(w,)] for s in symbols for w in s[1:]}
+
+    def chance(state: tuple, word: str) -> float:
+        if not state:
+            return (plain[word] + 0.5) / (sum(plain.values()) + 0.5 * (len(plain) + 1))
+        after = {w: n[(*state, w)] for w in plain if n[(*state, w)] >= 2}
+        shorter = chance(state[1:], word)
+        return (after.get(word, 0) + 8 * shorter) / (sum(after.values()) + 8)
+
+    want = [sum(np.log10(chance(s[max(0, i - 2) : i], s[i])) for i in range(1, len(s))) for s in symbols]
+    found = {r.doc_id: r.score for r in language_model.score_texts(frame, F.lit(True)).collect()}
+    assert np.allclose([found[i] for i in range(len(texts))], want)
 
 
 def test_toxicity(spark):
