@@ -25,6 +25,7 @@ from assayer.llm.frames import map_batches, read, written
 
 SAMPLE = 16_384
 LEAST_IN_NODE = 16
+TRIALS = 8192
 TILE = 1024
 
 
@@ -70,6 +71,26 @@ def grown(sample: np.ndarray, n: int, leaf: int, rng: np.random.Generator) -> Tr
     return Tree(directions, cuts)
 
 
+def forest_for(sample: np.ndarray, n: int, leaf: int, similarity: float, recall: float, least: int, rng: np.random.Generator) -> list[Tree]:
+    """At least ``least`` trees, and as many as it takes for pairs just at ``similarity`` to meet with a share of ``recall``.
+
+    The deeper the trees, the more often each parts a pair. How often is tried out:
+    vectors of the sample get made-up partners at exactly that cosine. The splits'
+    directions favour no side, so it doesn't matter on which side the partners lie.
+    """
+    one = sample[rng.integers(len(sample), size=TRIALS)] if len(sample) else sample
+    aside = rng.standard_normal(one.shape)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    aside /= np.maximum(np.sqrt((aside * aside).sum(1, keepdims=True)), 1e-300)
+    other = similarity * one + math.sqrt(max(0.0, 1 - similarity**2)) * aside
+    apart, trees = np.ones(len(one), bool), []
+    while len(trees) < least or apart.sum() > (1 - recall) * len(apart):
+        trees.append(grown(sample, n, leaf, rng))
+        a, b = trees[-1].leaves(one), trees[-1].leaves(other)
+        apart &= (a[:, :, None] != b[:, None, :]).all(axis=(1, 2))
+    return trees
+
+
 def units(column: pa.Array) -> np.ndarray:
     """The vectors of a list column in double precision, each of length 1."""
     vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
@@ -78,7 +99,7 @@ def units(column: pa.Array) -> np.ndarray:
 
 
 def similar_vectors(
-    vectors: DataFrame, similarity: float = 0.9, trees: int = 6, leaf: int = 256, tile: int = TILE, seed: int = 1
+    vectors: DataFrame, similarity: float = 0.9, trees: int = 6, leaf: int = 256, tile: int = TILE, seed: int = 1, recall: float = 0.99
 ) -> DataFrame:
     """One row per vector: vec_id, n_links, component_id, kept.
 
@@ -87,8 +108,9 @@ def similar_vectors(
     reachable by links, and kept tells whether it is the row's own. Vectors that
     are null or zero, hold null or non-finite components, or have another length
     than the first one, link with nothing. Equal vectors are always linked, other
-    pairs with a probability that grows with ``trees``. The splits are fitted on
-    at most about 16,384 vectors; all vectors are indexed.
+    pairs with a probability of about ``recall`` just at ``similarity`` and more
+    above it, for which there are ``trees`` trees or more. The splits are fitted
+    on at most about 16,384 vectors; all vectors are indexed.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
     kind = vectors.schema["embedding"].dataType.simpleString()
@@ -104,7 +126,8 @@ def similar_vectors(
     sample = groups.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("embedding").toArrow()
     rng = np.random.default_rng(seed)
     points = units(sample.column("embedding").combine_chunks()) if sample.num_rows else np.zeros((0, first.n if first else 1))
-    forest = vectors.sparkSession.sparkContext.broadcast([grown(points, n if len(points) else 1, leaf, rng) for _ in range(trees)])
+    grove = forest_for(points, n if len(points) else 1, leaf, similarity, recall, trees, rng)
+    trees, forest = len(grove), vectors.sparkSession.sparkContext.broadcast(grove)
 
     def place(batch: pa.RecordBatch) -> dict:
         leaves = np.concatenate([t.leaves(units(batch.column("embedding"))) for t in forest.value], 1)

@@ -196,3 +196,18 @@ def test_similar_vectors(spark):
     got = np.array([found[i].n_links for i in range(len(points))])
     assert (got <= links).all() and got.sum() >= 0.9 * links.sum()
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903))
+
+
+def test_links_just_at_the_threshold_survive_deep_trees(spark):
+    rng = np.random.default_rng(4)
+    one, aside = rng.standard_normal((2, 6000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.92, (6000, 1))
+    points = np.concatenate([one, cosine * one + np.sqrt(1 - cosine**2) * aside])
+    links = sum(int((points[i : i + 2000] @ points.T >= 0.9).sum()) for i in range(0, 12_000, 2000)) - len(points)
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    # Leaves of two vectors make trees as deep as those of 1.5 million vectors.
+    found = vectors.similar_vectors(frame, leaf=2, tile=20).agg(F.sum("n_links")).first()[0]
+    assert 0.98 * links <= found <= links
