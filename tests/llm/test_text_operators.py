@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayer.llm import contamination, language_model, licenses, pieces, repeats, simhash, token_counts, token_files, toxicity, vectors
+from assayer.llm.license_texts import NOTICES
 
 SCHEMA = "doc_id long, text string, component_id string, bits string"
 RNG = random.Random(3)
@@ -91,6 +92,21 @@ def test_licenses(spark, docs):
     assert found[4].n_words == 0 and found[4].first_word is None and found[4].score == 0
 
 
+def test_whole_licences_are_told_apart(spark):
+    before, after = " ".join(WORDS[:90]) + " ", " " + " ".join(WORDS[90:200])
+    texts = {label: before + " ".join(n.text.split()) + after for label, n in NOTICES.items()}
+    rows = [(label, label, text) for label, text in texts.items()]
+    # made-up changes: another holder, a changed word, a missing mandatory phrase, two licences in one text
+    rows.append(("named", "bsd-3-clause", texts["bsd-3-clause"].replace("the copyright holder nor", "Example Works, Inc. nor")))
+    rows.append(("changed", "mit", texts["mit"].replace("without restriction", "without limits").replace("any person", "anyone")))
+    rows.append(("cut", "", texts["mit"].replace("shall be included in", "may be left out of")))
+    rows.append(("both", "bsl-1.0,mit", texts["mit"] + texts["bsl-1.0"]))
+    frame = spark.createDataFrame([(i, text) for i, (_, _, text) in enumerate(rows)], "doc_id long, text string")
+    found = {rows[r.doc_id][0]: set(r.labels.split(",")) for r in licenses.license_notices(frame).collect()}
+    mentions = {"gpl", "lgpl", "agpl", "mpl", ""}
+    assert {k: v - mentions for k, v in found.items()} == {k: set(want.split(",")) - {""} for k, want, _ in rows}
+
+
 def test_tokens_match_the_library(spark, docs):
     from tokenizers import Tokenizer
 
