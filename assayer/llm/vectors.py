@@ -13,6 +13,7 @@ leaves is counted in the first of them, so no list of pairs is needed.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -113,19 +114,26 @@ def similar_vectors(
     on at most about 16,384 vectors; all vectors are indexed.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    kind = vectors.schema["embedding"].dataType.simpleString()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    first = vectors.where(sound).select(F.size("embedding").alias("n")).first()
-    sound &= F.coalesce(F.size("embedding") == (first.n if first else 0), F.lit(False))
+    length = F.when(sound, F.size("embedding"))
+    lengths = [r.n for r in vectors.groupBy(length.alias("n")).count().where("n is not null and count > 1").orderBy("n").collect()]
+    alone = vectors.where(~F.coalesce(length.isin(lengths), F.lit(False)))
+    alone = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    return reduce(DataFrame.union, [linked(vectors.where(length == n), n, similarity, trees, leaf, tile, seed, recall) for n in lengths], alone)
+
+
+def linked(vectors: DataFrame, length: int, similarity: float, trees: int, leaf: int, tile: int, seed: int, recall: float) -> DataFrame:
+    """The rows of ``similar_vectors`` for sound vectors of one length."""
+    kind = vectors.schema["embedding"].dataType.simpleString()
     # Rows are numbered in the written table, so the numbers stay the same however often it is read.
-    groups = vectors.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    groups = vectors.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     groups = written(groups.withColumn("node", F.monotonically_increasing_id()), "vectors")
     n = groups.count()
     share = min(1.0, SAMPLE / max(n, 1))
     sample = groups.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("embedding").toArrow()
     rng = np.random.default_rng(seed)
-    points = units(sample.column("embedding").combine_chunks()) if sample.num_rows else np.zeros((0, first.n if first else 1))
+    points = units(sample.column("embedding").combine_chunks()) if sample.num_rows else np.zeros((0, length))
     grove = forest_for(points, n if len(points) else 1, leaf, similarity, recall, trees, rng)
     trees, forest = len(grove), vectors.sparkSession.sparkContext.broadcast(grove)
 
@@ -182,7 +190,7 @@ def similar_vectors(
         F.coalesce("component_id", "first_id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    rows = vectors.withColumn("key", F.when(sound, F.col("embedding"))).join(classes, F.col("key") == F.col("equal"), "left")
+    rows = vectors.join(classes, F.col("embedding") == F.col("equal"), "left")
     return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 
 

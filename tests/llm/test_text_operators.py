@@ -227,3 +227,10 @@ def test_links_just_at_the_threshold_survive_deep_trees(spark):
     # Leaves of two vectors make trees as deep as those of 1.5 million vectors.
     found = vectors.similar_vectors(frame, leaf=2, tile=20).agg(F.sum("n_links")).first()[0]
     assert 0.98 * links <= found <= links
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    # made-up malformed vectors come first
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 2.1]), (2, [5.0]), *((i, [1.0, 2.0, 0.01 * i]) for i in range(3, 9))]
+    found = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {0: (1, 0), 1: (1, 0), 2: (0, 2)} | {i: (5, 3) for i in range(3, 9)}
