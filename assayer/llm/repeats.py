@@ -1,16 +1,15 @@
-"""Passages that occur earlier in the corpus, found by sorting a sample of suffixes.
+"""Passages that occur earlier in the corpus, found by the smallest hash inside them.
 
-Ordering every suffix of a corpus would take many times its size. As in induced
-sorting, only a sample is sorted, and what holds for the others follows from it:
-of all short strings inside a passage of ``length`` bytes, the one with the
-smallest hash is its core. Equal passages have equal cores at equal places, so a
-core stands for the run of neighbouring passages that share it.
+Ordering every suffix of a corpus would take many times its size, so no suffixes
+are sorted. Of all short strings inside a passage of ``length`` bytes, the one
+with the smallest hash is its core. Equal passages have equal cores at equal
+places, so a core stands for the run of neighbouring passages that share it.
 
 1. Cores are counted over the corpus; those that occur once are done with.
 2. The runs of repeated cores, each with the bytes it covers, are sorted by core
    and position by Spark's external sort, which spills to disk.
-3. One sweep over each core's runs compares passages by content and induces the
-   mark of every passage that isn't the first of its kind.
+3. One sweep over each core's runs compares passages by content and marks every
+   passage that isn't the first of its kind.
 
 A bit table of fixed size carries the repeated cores to the second reading of
 the corpus. It may let others through, which the sweep then finds to be single.
