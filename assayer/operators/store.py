@@ -1,24 +1,35 @@
 """The run store: append-only tables of runs, metrics, verdicts and incidents.
 
 A store is a read-only base folder of Parquet tables (``<table>.parquet``) plus
-an optional writable root where jobs append new rows (``<root>/<table>/``).
-Readers see the union of both.
+an optional writable root where jobs append new rows, each append in a folder of
+its own (``<root>/<table>/<id>/``). Readers see the union of both.
 
 Consistency without transactions: a job appends metrics, verdicts and
 incidents first and the ``validation_runs`` row last; every reader joins facts
 to runs, so the facts of a run that crashed before its run row was written
-stay invisible. Exact repeats (a retried append) are removed on read, and all
-ids are derived deterministically from their content, so a retried task or a
-rerun job writes the same ids again instead of new ones.
+stay invisible. Each validation attempt has ids of its own, so attempts never
+mix; exact repeats (a retried append) are removed on read.
+
+Upkeep replaces what has been appended so far by few large files. It writes them
+apart and then names them in a new snapshot (``<root>/snapshots/<number>.json``),
+together with the folders that they stand for. Readers take the latest complete
+snapshot when they first read and keep it, so all their tables belong together;
+folders appended since are read beside it. Nothing is deleted: the snapshot says
+which folders no reader needs once all that began before it have ended.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.sources.files import create_file, list_dir, path_exists, read_file
 from assayer.sources.tables import SCHEMAS, STORE_TABLES, read_table, table_path
 
 ID_KEYS = {
@@ -41,10 +52,16 @@ def stable_id(*parts: Column) -> Column:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from assayer.sources.files import path_exists
+class SnapshotConflictError(RuntimeError):
+    """Another upkeep of the same store finished first."""
 
-    return path_exists(spark, path)
+
+class Contents(NamedTuple):
+    """What a store consists of: its base tables or not, a folder of merged tables, and folders appended to each table."""
+
+    base: bool
+    merged: str | None
+    appended: dict[str, list[str]]
 
 
 class Store:
@@ -59,26 +76,44 @@ class Store:
         self.base = base
         self.root = root.rstrip("/") if root else None
         self.registry: DataFrame | None = None
-        self._runs_of: dict[str, DataFrame] = {}
+        self._runs_of: dict[tuple[str, ...], DataFrame] = {}
+        self._snapshot: dict | None = None
 
     # -- reading -----------------------------------------------------------------
-    def raw(self, table: str) -> DataFrame:
+    def snapshot(self) -> dict:
+        """The latest complete snapshot at the time of the first call; it stays the same afterwards."""
+        if self._snapshot is None:
+            self._snapshot = {"number": 0, "base": True, "merged": None, "replaced": {}}
+            folder = f"{self.root}/snapshots"
+            numbers = (int(name[:-5]) for name in list_dir(self.spark, folder) if name.endswith(".json")) if self.root else ()
+            for number in sorted(numbers, reverse=True):
+                try:
+                    self._snapshot = json.loads(read_file(self.spark, f"{folder}/{number}.json"))
+                    break
+                except json.JSONDecodeError:  # still being written, or its writer stopped
+                    continue
+        return self._snapshot
+
+    def contents(self, finished: bool = False) -> Contents:
+        """What the store consists of right now; ``finished`` leaves out folders that are still being written."""
+        snapshot = self.snapshot()
+        appended = {}
+        for table in STORE_TABLES if self.root else ():
+            folders = sorted(set(list_dir(self.spark, f"{self.root}/{table}")) - set(snapshot["replaced"].get(table, ())))
+            appended[table] = [x for x in folders if not finished or path_exists(self.spark, f"{self.root}/{table}/{x}/_SUCCESS")]
+        return Contents(snapshot["base"], snapshot["merged"], appended)
+
+    def raw(self, table: str, contents: Contents | None = None) -> DataFrame:
         """All stored rows of a table, repeats included."""
+        base, merged, appended = contents or self.contents()
         parts: list[DataFrame] = []
-        if self.base and _exists(self.spark, table_path(self.base, table)):
+        if base and self.base and path_exists(self.spark, table_path(self.base, table)):
             parts.append(read_table(self.spark, self.base, table))
-        if self.root and _exists(self.spark, f"{self.root}/{table}"):
-            parts.append(
-                self.spark.read.schema(SCHEMAS[table])
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/{table}")
-            )
-        if not parts:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        paths = [f"{self.root}/{merged}/{table}"] if merged else []
+        paths += [f"{self.root}/{table}/{name}" for name in appended.get(table, ())]
+        if paths:
+            parts.append(self.spark.read.schema(SCHEMAS[table]).parquet(*paths))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], SCHEMAS[table])
 
     def table(self, table: str, *columns: str) -> DataFrame:
         """Stored rows with exact repeats removed.
@@ -93,22 +128,26 @@ class Store:
     def runs(self) -> DataFrame:
         return self.table("validation_runs")
 
-    def _committed(self, table: str, dataset_id: str | None) -> DataFrame:
+    def _committed(self, table: str, dataset_ids: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
         runs = self.table("validation_runs", "run_id", "dataset_id")
-        if dataset_id is None:
-            return self.table(table).join(runs, "run_id", "inner")
-        # one dataset: keep its runs' rows first, then remove repeats among those rows only
-        if dataset_id not in self._runs_of:
-            self._runs_of[dataset_id] = runs.where(F.col("dataset_id") == dataset_id)
-        return self.raw(table).join(self._runs_of[dataset_id], "run_id", "inner").distinct()
-
-    def metrics(self, dataset_id: str | None = None) -> DataFrame:
-        """Committed metrics with their run's dataset_id (optionally of one dataset)."""
-        return self._committed("run_metrics", dataset_id)
+        rows = self.raw(table).select("run_id", *columns) if columns else self.raw(table)
+        if not dataset_ids:
+            return rows.distinct().join(runs, "run_id", "inner")
+        # some datasets: keep their runs' rows first, then remove repeats among those rows only
+        if dataset_ids not in self._runs_of:
+            self._runs_of[dataset_ids] = runs.where(F.col("dataset_id").isin(*dataset_ids))
+        return rows.join(self._runs_of[dataset_ids], "run_id", "inner").distinct()
+
+    def metrics(self, *dataset_ids: str, columns: tuple[str, ...] = ()) -> DataFrame:
+        """Committed metrics with their run's dataset_id, of all datasets or of those named.
+
+        Only ``columns`` are read where given; metric_id must be among them.
+        """
+        return self._committed("run_metrics", dataset_ids, columns)
 
-    def events(self, dataset_id: str | None = None) -> DataFrame:
-        """Committed verdicts with their run's dataset_id (optionally of one dataset)."""
-        return self._committed("quality_events", dataset_id)
+    def events(self, *dataset_ids: str, columns: tuple[str, ...] = ()) -> DataFrame:
+        """Committed verdicts, as :meth:`metrics`; event_id must be among ``columns``."""
+        return self._committed("quality_events", dataset_ids, columns)
 
     def incidents(self) -> DataFrame:
         return self.table("incidents")
@@ -151,6 +190,29 @@ class Store:
         self.append("validation_runs", runs)
 
 
+    def replace(self, contents: Contents, tables: dict[str, DataFrame], check: Callable[[Contents], None] | None = None) -> None:
+        """Put ``tables`` in the place of finished ``contents``; what was appended since then stays.
+
+        The new files are written apart first. ``check`` may refuse them; only then
+        does a new snapshot make readers see them, all tables at once. A stop before
+        that leaves the store as it was.
+        """
+        root, snapshot = self._require_root(), self.snapshot()
+        merged = f"merged/{uuid.uuid4().hex}"
+        for table in STORE_TABLES:
+            tables[table].write.parquet(f"{root}/{merged}/{table}")
+        if check is not None:
+            check(Contents(False, merged, {}))
+        replaced = {t: sorted({*snapshot["replaced"].get(t, ()), *contents.appended.get(t, ())}) for t in STORE_TABLES}
+        numbers = [int(name[:-5]) for name in list_dir(self.spark, f"{root}/snapshots") if name.endswith(".json")]
+        new = {"number": max(numbers, default=0) + 1, "base": False, "merged": merged, "replaced": replaced}
+        if Store(self.spark, self.base, root).snapshot()["number"] != snapshot["number"]:
+            raise SnapshotConflictError(f"{root} was rewritten by another job meanwhile; its state was kept")
+        create_file(self.spark, f"{root}/snapshots/{new['number']}.json", json.dumps(new))
+        self._snapshot = new
+        self._runs_of.clear()
+
+
 def read_store(spark: SparkSession, base: str | None, root: str | None = None) -> Store:
     return Store(spark, base, root)
 

@@ -154,6 +154,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it is an error if the file exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) on any Hadoop file system."""
     fs, p = _fs(spark, path)
