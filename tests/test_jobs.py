@@ -139,13 +139,14 @@ def test_custom_strategy_runs_beside_builtin(spark, sf001):
 def test_fleet_failure_does_not_stop_others(spark, sf001):
     from assayer.config import new_work_dir
     from assayer.operators.store import Store
-    from assayer.plans.validate import validate_fleet
+    from assayer.operators.policy import read_rules
+    from assayer.plans.validate import measurable_for, validate_all
 
     store = Store(spark, sf001, new_work_dir(spark, "fleet-test"))
     store.registry = spark.read.parquet(f"{sf001}/dataset_registry.parquet")
-    combined, errors = validate_fleet(
-        spark, sf001, store, ["shop.order_feed", "no.such_dataset", "logistics.shipment_feed"], "2026-07-08 00:00:00"
-    )
+    datasets = ["shop.order_feed", "no.such_dataset", "logistics.shipment_feed"]
+    sources = {ds: lambda ds=ds: measurable_for(spark, sf001, ds) for ds in datasets}
+    combined, errors = validate_all(store, sources, read_rules(spark, sf001), "2026-07-08 00:00:00")
     assert "no.such_dataset" in errors
     got = {r["dataset_id"] for r in combined.select("dataset_id").distinct().collect()}
     assert got == {"shop.order_feed", "logistics.shipment_feed"}
@@ -200,7 +201,7 @@ def test_command_line_exit_status_is_the_gate(spark, sf0001, tmp_path):
 
     code = main([
         "validate", "--tables", sf0001, "--dataset", "logistics.shipment_feed",
-        "--as-of", "2026-07-08 00:00:00", "--store", str(tmp_path / "store"),
+        "--as-of", "2026-07-08 00:00:00", "--store", str(tmp_path / "store"), "--reference", f"{sf0001}/shipment_feed.parquet",
     ])
     assert code in (0, 1, 2)
     from assayer.operators.store import Store
