@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from assayer.config import HISTORY_LIMIT
 from assayer.functions.details import details_keys, has_key, parse_details
 from assayer.functions.text import fixed, round_half_even, whole_percent
+from assayer.operators.series import PIECE, in_pieces, numbered
 
 # Component points per severity and per dataset criticality level.
 SEVERITY_SCORES = {"info": 10.0, "warning": 40.0, "high": 70.0, "critical": 100.0}
@@ -62,16 +63,22 @@ def failure_history(
     order: tuple[str, ...] = ("computed_at", "run_id"),
     status_col: str = "status",
     history_limit: int = HISTORY_LIMIT,
+    piece: int | None = None,
 ) -> DataFrame:
     """Adds total, occurrences, consecutive, is_first, rate from earlier verdicts.
 
     Non-pass means warn or fail; ``consecutive`` is the leading run of
-    non-pass verdicts before the newest earlier pass.
+    non-pass verdicts before the newest earlier pass. ``piece`` cuts each series
+    into pieces of so many verdicts for separate tasks, with the same result.
     """
-    w = Window.partitionBy(*series).orderBy(*order)
+    if piece is not None:
+        df = in_pieces(numbered(verdicts, series, order, "_frn"), piece, history_limit, "_frn")
+        w = Window.partitionBy(*series, "_piece").orderBy("_frn")
+    else:
+        w = Window.partitionBy(*series).orderBy(*order)
+        df = verdicts.withColumns({"_frn": F.row_number().over(w), "_earlier": F.lit(False), "_piece": F.lit(0)})
     frame = w.rowsBetween(-history_limit, -1)
     status = F.col(status_col)
-    df = verdicts.withColumn("_frn", F.row_number().over(w))
     df = (
         df.withColumn("total", F.count(F.lit(1)).over(frame).cast("int"))
         .withColumn("occurrences", F.count(F.when(status != "pass", F.lit(1))).over(frame).cast("int"))
@@ -89,10 +96,44 @@ def failure_history(
                 F.col("occurrences").cast("double") / F.col("total").cast("double")
             ),
         )
-        .drop("_frn", "_last_pass")
+        .where(~F.col("_earlier"))
+        .drop("_frn", "_last_pass", "_earlier", "_piece")
     )
 
 
+def failure_episodes(verdicts: DataFrame, series: tuple[str, ...], order: tuple[str, ...], piece: int = PIECE) -> DataFrame:
+    """One row per unbroken stretch of non-pass verdicts in a series.
+
+    ``verdicts`` holds event_id, status, computed_at and score beside the series and
+    order columns. Columns: the series, first_event_id, started_at,
+    last_failed_at, failures, peak_score (null if none has a score), recovered_at
+    (the pass that ends the episode; null while it is open), minutes_to_recovery.
+
+    An episode is known by the place of the pass before it. Each piece of a series
+    passes on the place of its last pass, so an episode may go on over many pieces.
+    """
+    rows = in_pieces(numbered(verdicts, series, order), piece, 0)
+    passed = F.col("status") == "pass"
+    last = rows.groupBy(*series, "_piece").agg(F.max(F.when(passed, F.col("position"))).alias("last_pass"))
+    # A row for each piece, so this window has few of them even in the longest series.
+    pieces = Window.partitionBy(*series).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.withColumn("handed_on", F.coalesce(F.max("last_pass").over(pieces), F.lit(0))).drop("last_pass")
+    within = Window.partitionBy(*series, "_piece").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("pass_before", F.max(F.when(passed, F.col("position"))).over(within))
+    rows = rows.join(last, [*series, "_piece"]).withColumn("pass_before", F.coalesce("pass_before", "handed_on"))
+    failed_at = F.when(~passed, F.col("computed_at"))
+    episodes = rows.groupBy(*series, "pass_before").agg(
+        F.min_by("event_id", F.when(~passed, F.col("position"))).alias("first_event_id"),
+        F.min(failed_at).alias("started_at"),
+        F.max(failed_at).alias("last_failed_at"),
+        F.count_if(~passed).alias("failures"),
+        F.max(F.when(~passed, F.col("score"))).alias("peak_score"),
+        F.max(F.when(passed, F.col("computed_at"))).alias("recovered_at"),
+    )
+    minutes = (F.unix_micros("recovered_at") - F.unix_micros("started_at")) / 6e7
+    return episodes.where("failures > 0").drop("pass_before").withColumn("minutes_to_recovery", minutes)
+
+
 def deviation_ratio_from_details(strategy: Column, details: Column) -> Column:
     """How far the value lay beyond its tolerance, read from stored details text."""
     d = parse_details(details)

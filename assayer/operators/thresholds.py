@@ -33,6 +33,7 @@ from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.config import HISTORY_LIMIT
+from assayer.operators.series import in_pieces, numbered
 
 MAD_SCALE = 1.4826  # scales the MAD to a standard deviation for normal data
 DEFAULT_N_SIGMA = 3.0
@@ -272,43 +273,6 @@ def check_rules(rules: DataFrame) -> None:
         )
 
 
-def with_halo(
-    points: DataFrame,
-    series: tuple[str, ...],
-    order: tuple[str, ...],
-    chunk: Column,
-    history_limit: int,
-) -> tuple[DataFrame, tuple[str, ...]]:
-    """Split every series into chunks that carry their own history.
-
-    A series (one rule of one dataset) may hold a large share of all points.
-    Each chunk (e.g. a month of points) gets a halo: the ``history_limit``
-    most recent points before the chunk, flagged ``_halo``. Judging each
-    (series, chunk) with bounded frames then gives exactly the verdicts of the
-    whole series, while the chunks of one series run in parallel tasks.
-
-    The halo of a chunk is taken from the tails (last ``history_limit``
-    points) of the earlier chunks of its series, so the join that builds it
-    only touches tails, never whole chunks.
-    """
-    keys = list(series)
-    pts = points.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
-    newest_first = Window.partitionBy(*keys, "_chunk").orderBy(*[F.col(o).desc() for o in order])
-    tails = pts.withColumn("_tr", F.row_number().over(newest_first)).where(F.col("_tr") <= history_limit).drop("_tr")
-    chunks = pts.select(*keys, F.col("_chunk").alias("_target")).distinct()
-    cond = [tails[k].eqNullSafe(chunks[k]) for k in keys] + [tails["_chunk"] < chunks["_target"]]
-    earlier = tails.join(chunks, cond, "inner").drop(*[chunks[k] for k in keys])
-    recent_first = Window.partitionBy(*keys, "_target").orderBy(*[F.col(o).desc() for o in order])
-    halo = (
-        earlier.withColumn("_hr", F.row_number().over(recent_first))
-        .where(F.col("_hr") <= history_limit)
-        .drop("_hr", "_chunk")
-        .withColumnRenamed("_target", "_chunk")
-        .withColumn("_halo", F.lit(True))
-    )
-    return pts.unionByName(halo.select(*pts.columns)), (*series, "_chunk")
-
-
 def judge(
     points: DataFrame,
     series: tuple[str, ...] = ("dataset_id", "metric_name"),
@@ -316,7 +280,7 @@ def judge(
     history_limit: int | None = HISTORY_LIMIT,
     weekday_of: str = "computed_at",
     judged: Column | None = None,
-    chunk: Column | None = None,
+    piece: int | None = None,
 ) -> DataFrame:
     """Judge every point of every series against its own earlier points.
 
@@ -326,20 +290,27 @@ def judge(
     (history still comes from all points). Adds n_history, weekday,
     n_history_in_bucket, the STAT_COLUMNS and ``status`` (pass/fail/skipped).
 
-    ``chunk`` (with a bounded history) splits each series into chunks with
-    their own history halo (see :func:`with_halo`), so one very long series
-    is judged by many tasks instead of one; verdicts are the same.
+    ``piece`` (with a bounded history) cuts each series into pieces of so many
+    points (see :mod:`assayer.operators.series`), so one very long series is judged
+    by many tasks instead of one; verdicts are the same. A ``history_limit`` of 0
+    suits policies of static rules: no history is looked at.
     """
-    split = chunk is not None and history_limit is not None
+    if history_limit == 0:
+        none = {"_mean": "double", "_std": "double", "_bmean": "double", "_bstd": "double", "_hist": "array<double>"}
+        df = points.withColumns({k: F.lit(None).cast(t) for k, t in none.items()} | {k: F.lit(0) for k in ("n_history", "n_history_in_bucket")})
+        return _verdicts(df.withColumn("weekday", F.weekday(F.col(weekday_of))), judged)
+    split = piece is not None and history_limit is not None
     if split:
-        points, series = with_halo(points, series, order, chunk, history_limit)
+        points = in_pieces(numbered(points, series, order, "_rn"), piece, history_limit, "_rn")
+        series, order = (*series, "_piece"), ("_rn",)
     w = Window.partitionBy(*series).orderBy(*order)
+    if not split:
+        points = points.withColumn("_rn", F.row_number().over(w))
     start = -history_limit if history_limit is not None else Window.unboundedPreceding
     frame = w.rowsBetween(start, -1)
     value = F.col("value")
     df = (
         points.withColumn("weekday", F.weekday(F.col(weekday_of)))
-        .withColumn("_rn", F.row_number().over(w))
         .withColumn("n_history", F.count(value).over(frame).cast("int"))
         .withColumns(mean_and_deviation(value, frame, "_mean", "_std"))
         .withColumn(
@@ -359,9 +330,15 @@ def judge(
         .withColumns(mean_and_deviation(value, bframe, "_bmean", "_bstd"))
     )
     if split:
-        df = df.where(~F.col("_halo")).drop("_halo", "_chunk")
+        df = df.where(~F.col("_earlier")).drop("_earlier", "_piece")
+    return _verdicts(df, judged)
+
+
+def _verdicts(df: DataFrame, judged: Column | None) -> DataFrame:
+    """Verdicts of points that carry what is known of their history."""
     if judged is not None:
         df = df.where(judged)
+    value = F.col("value")
     # median and MAD of the frame values, computed once per row as columns
     df = df.withColumn("_hmed", F.when(F.size("_hist") > 0, median_of_sorted(F.col("_hist"))))
     df = df.withColumn(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from assayer.operators.policy import attach_rules, read_rules
 from assayer.operators.rules import RuleSpec, RuleType, measure, register_rule_type, rule_types, table_measurable
+from assayer.operators.series import PIECE
 from assayer.operators.store import Store
 from assayer.operators.thresholds import Frame, Strategy, check_rules, judge, register_strategy, strategies
 from assayer.sources.tables import read_table
@@ -91,7 +92,7 @@ def custom_strategy_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn(
         "min_history", F.when(F.col("strategy") == "history_range", F.lit(None)).otherwise(F.col("min_history"))
     )
-    judged = judge(both, series=("dataset_id", "metric_name", "strategy"))
+    judged = judge(both, series=("dataset_id", "metric_name", "strategy"), piece=PIECE)
     own = judged.where(F.col("strategy") == F.col("builtin_strategy")).select(
         "metric_id", "dataset_id", F.col("metric_name").alias("rule_name"), "value",
         F.col("strategy").alias("builtin_strategy"), F.col("status").alias("builtin_status"),

@@ -13,28 +13,25 @@ from pyspark.sql import functions as F
 from assayer.config import HISTORY_LIMIT
 from assayer.operators.expected import expected_text
 from assayer.operators.policy import attach_rules, read_rules
+from assayer.operators.series import PIECE
 from assayer.operators.store import Store
 from assayer.operators.thresholds import ADAPTIVE, check_rules, judge
 
-def series_chunk() -> Column:
-    """Time chunk used to split long series when the whole store is judged."""
-    return F.date_trunc("month", F.col("computed_at"))
-
 
 def rejudged(spark: SparkSession, tables_dir: str, strategies: tuple[str, ...] | None = None) -> DataFrame:
     """Judge stats of every committed stored metric whose series has a rule.
 
-    Series are split into monthly chunks with a history halo, so a series
-    holding a large share of the store is judged by many tasks; the verdicts
-    equal those of judging each series whole.
+    Series are cut into pieces of equal length, so a series holding a large share
+    of the store is judged by many tasks; the verdicts equal those of judging
+    each series whole. Static rules alone need no history.
     """
     rules = read_rules(spark, tables_dir)
     if strategies is not None:
         rules = rules.where(F.col("strategy").isin(list(strategies)))
     check_rules(rules)
-    store = Store(spark, tables_dir)
-    points = attach_rules(store.metrics(), rules)
-    return judge(points, chunk=series_chunk()).withColumnRenamed("metric_name", "rule_name_")
+    points = attach_rules(Store(spark, tables_dir).metrics(), rules)
+    history_limit = 0 if strategies == ("static",) else HISTORY_LIMIT
+    return judge(points, history_limit=history_limit, piece=PIECE).withColumnRenamed("metric_name", "rule_name_")
 
 
 def _base(df: DataFrame) -> DataFrame:

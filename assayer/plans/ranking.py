@@ -15,26 +15,27 @@ from assayer.config import cut, new_work_dir
 from assayer.operators.incidents import (
     confidence,
     deviation_ratio_from_details,
+    failure_episodes as episodes_of,
     failure_history,
     n_history_from_details,
     reasons,
     score_incidents,
 )
 from assayer.operators.registry import current_registry
+from assayer.operators.series import PIECE
 from assayer.operators.store import Store
 from assayer.sources.tables import read_table
 
 
-def stored_verdicts(store: Store) -> DataFrame:
-    """Committed verdicts with their metric's name and time (metric must exist)."""
-    metrics = store.table("run_metrics").select(
-        "metric_id", F.col("metric_name"), F.col("computed_at"), F.col("value")
-    )
-    return store.events().join(metrics, "metric_id", "inner")
+def stored_verdicts(store: Store, *columns: str) -> DataFrame:
+    """Committed verdicts with their metric's name and time (metric must exist), and ``columns`` of the verdicts."""
+    metrics = store.table("run_metrics", "metric_id", "metric_name", "computed_at")
+    return store.events(columns=("event_id", "metric_id", "status", *columns)).join(metrics, "metric_id", "inner")
 
 
 def verdicts_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return failure_history(stored_verdicts(Store(spark, tables_dir)))
+    """Every stored verdict with its failure history; long texts don't travel with it."""
+    return failure_history(stored_verdicts(Store(spark, tables_dir)), piece=PIECE)
 
 
 def failure_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def deviation_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _non_pass_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    v = verdicts_with_history(spark, tables_dir).where(F.col("status") != "pass")
+    texts = Store(spark, tables_dir).table("quality_events", "event_id", "status", "strategy_type", "severity", "details").where(F.col("status") != "pass")
+    v = verdicts_with_history(spark, tables_dir).where(F.col("status") != "pass").join(texts.drop("status"), "event_id")
     return v.withColumns(
         {
             "ratio": deviation_ratio_from_details(F.col("strategy_type"), F.col("details")),
@@ -112,6 +114,16 @@ def incident_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reasons(_scored(spark, tables_dir)).select("event_id", "reasons")
 
 
+def failure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rule's consecutive failures as one episode, with its length, peak score and time to recovery."""
+    store = Store(spark, tables_dir)
+    scores = store.table("incidents", "incident_id", "event_id", "score").groupBy("event_id").agg(F.max("score").alias("score"))
+    verdicts = stored_verdicts(store).join(scores, "event_id", "left").withColumnRenamed("metric_name", "rule_name")
+    return episodes_of(verdicts, ("dataset_id", "rule_name"), ("computed_at", "run_id", "event_id")).select(
+        "first_event_id", "dataset_id", "rule_name", "started_at", "last_failed_at", "failures", "peak_score", "recovered_at", "minutes_to_recovery"
+    )
+
+
 # --- reference SQL (DuckDB, tables as views) ------------------------------------
 
 STORED_VERDICTS_SQL = """
@@ -122,6 +134,20 @@ SELECT e.*, r.dataset_id, m.metric_name, m.computed_at, m.value
 FROM e JOIN runs r USING (run_id) JOIN m ON m.metric_id = e.metric_id
 """
 
+FAILURE_EPISODES_SQL = f"""
+WITH v AS ({STORED_VERDICTS_SQL}),
+s AS (SELECT event_id, max(score) AS score FROM incidents GROUP BY event_id),
+n AS (SELECT v.*, s.score, row_number() OVER w AS rn,
+        count(*) FILTER (WHERE status = 'pass') OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS passes
+      FROM v LEFT JOIN s USING (event_id) WINDOW w AS (PARTITION BY dataset_id, metric_name ORDER BY computed_at, run_id, event_id))
+SELECT arg_min(event_id, rn) FILTER (WHERE status <> 'pass') AS first_event_id, dataset_id, metric_name AS rule_name,
+  min(computed_at) FILTER (WHERE status <> 'pass') AS started_at, max(computed_at) FILTER (WHERE status <> 'pass') AS last_failed_at,
+  count(*) FILTER (WHERE status <> 'pass') AS failures, max(score) FILTER (WHERE status <> 'pass') AS peak_score,
+  max(computed_at) FILTER (WHERE status = 'pass') AS recovered_at,
+  (epoch_us(max(computed_at) FILTER (WHERE status = 'pass')) - epoch_us(min(computed_at) FILTER (WHERE status <> 'pass'))) / 6e7 AS minutes_to_recovery
+FROM n GROUP BY dataset_id, metric_name, passes HAVING count(*) FILTER (WHERE status <> 'pass') > 0
+"""
+
 FAILURE_HISTORY_SUMMARY_SQL = f"""
 WITH v AS ({STORED_VERDICTS_SQL}),
 n AS (SELECT *, row_number() OVER (PARTITION BY dataset_id, metric_name ORDER BY computed_at, run_id) AS rn FROM v),
@@ -154,11 +180,11 @@ def rejudge_and_rank(spark: SparkSession, tables_dir: str, out_root: str) -> Dat
     judged = expected_text(rejudged(spark, tables_dir).withColumn("rule_name", F.col("rule_name_")))
     judged = judged.withColumn("metric_name", F.col("rule_name_"))
     history_status = F.when(F.col("status") == "skipped", F.lit("pass")).otherwise(F.col("status"))
-    with_fh = failure_history(judged.withColumn("_fh_status", history_status), status_col="_fh_status")
+    with_fh = failure_history(judged.withColumn("_fh_status", history_status), status_col="_fh_status", piece=PIECE)
     fails = with_criticality(spark, tables_dir, with_fh.where(F.col("status") == "fail"))
     ranked = cut(rank_judged(fails))
     store = Store(spark, None, out_root)
-    store.append("quality_events", event_rows(judged))
+    store.append("quality_events", event_rows(with_fh))
     store.append("incidents", incident_rows(ranked))
     return ranked.select("metric_id", "dataset_id", "rule_name", "score", "priority")
 

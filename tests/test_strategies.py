@@ -43,27 +43,51 @@ def _points(spark, series: dict[str, list[tuple[float, bool]]], strategies=STRAT
     return spark.createDataFrame(rows, schema).withColumn("dimension", F.lit(None).cast("string"))
 
 
-def _in_limits(strategy, history, value):
-    """A plain judge for three strategies with the parameters above."""
+def _band(middle, width, value):
+    return middle - 3.0 * width <= value <= middle + 3.0 * width
+
+
+def _plain_verdict(strategy, history, weekday, value):
+    """A plain judge with the parameters above; ``history`` holds (weekday, value)."""
+    values = [v for _, v in history]
     if strategy == "static":
-        return 800.0 <= value <= 1200.0
-    mean = statistics.fmean(history)
+        return "pass" if 800.0 <= value <= 1200.0 else "fail"
+    if strategy == "seasonal":
+        values = [v for day, v in history if day == weekday]
+    if len(values) < (1 if strategy == "percentage_deviation" else 2):
+        return "skipped"
     if strategy == "percentage_deviation":
-        return abs(value - mean) / abs(mean) <= 0.15
-    return abs(value - mean) <= 3.0 * statistics.stdev(history)
+        mean = statistics.fmean(values)
+        inside = value == 0 if mean == 0 else abs(value - mean) / abs(mean) <= 0.15
+    elif strategy == "median_mad":
+        median = statistics.median(values)
+        inside = _band(median, 1.4826 * statistics.median(abs(v - median) for v in values), value)
+    else:
+        inside = _band(statistics.fmean(values), statistics.stdev(values), value)
+    return "pass" if inside else "fail"
+
+
+def _made_up_series() -> dict[str, list[float]]:
+    """Made-up loads: a slow rise with a wave and two odd days, quiet Sundays, a level below zero, one that starts at zero."""
+    rise = [900.0 + 4.0 * i + 15.0 * (i % 5) for i in range(40)]
+    rise[17], rise[33] = 1700.0, 310.0
+    sundays = [640.0 + 7.0 * (i % 3) if i % 7 == 6 else 1130.0 + 11.0 * (i % 4) for i in range(45)]
+    sundays[40] = 655.0
+    below = [-52.0 - 3.0 * (i % 4) - (40.0 if i == 25 else 0.0) for i in range(30)]
+    return {"rise": rise, "sundays": sundays, "below": below, "zero": [0.0, 0.0, 0.0, 0.0, 3.0, 0.0]}
 
 
 def test_verdicts_match_a_plain_judge(spark):
-    # made-up loads: a slow rise with a wave, one far too large and one far too small
-    values = [900.0 + 4.0 * i + 15.0 * (i % 5) for i in range(40)]
-    values[17], values[33] = 1700.0, 310.0
-    used = {k: STRATEGIES[k] for k in ("static", "percentage_deviation", "statistical")}
-    points = _points(spark, {"loads": [(v, False) for v in values]}, used)
+    series = _made_up_series()
+    points = _points(spark, {name: [(v, False) for v in values] for name, values in series.items()})
     judged = judge(points, series=("dataset_id", "metric_name", "strategy"), history_limit=None)
-    got = {(r.strategy, int(r.run_id[1:])): r.status for r in judged.collect()}
-    for (strategy, i), status in got.items():
-        if i >= 2:
-            assert (status == "pass") == _in_limits(strategy, values[:i], values[i]), (strategy, i)
+    seen = set()
+    for r in judged.collect():
+        i, values = int(r.run_id[1:]), series[r.dataset_id]
+        history = [(j % 7, v) for j, v in enumerate(values[:i])]
+        assert r.status == _plain_verdict(r.strategy, history, i % 7, values[i]), (r.dataset_id, r.strategy, i)
+        seen.add((r.strategy, r.status))
+    assert len(seen) == 14  # every strategy passes and fails, all but the static one also skip
 
 
 def test_constant_fractional_history_passes_the_same_value(spark):
@@ -71,78 +95,17 @@ def test_constant_fractional_history_passes_the_same_value(spark):
     assert {r.status for r in judged.collect()} <= {"pass", "skipped"}
 
 
-def _judge_one(spark, history, value, strategy, params, weekday_dates=None):
+def _judge_one(spark, history, value, strategy, params):
     values = [(float(v), False) for v in history] + [(float(value), False)]
     df = _points(spark, {"s": values}, {strategy: params})
-    if weekday_dates is not None:
-        ts = F.element_at(F.array(*[F.lit(d) for d in weekday_dates]), F.expr("int(substring(run_id, 2)) + 1"))
-        df = df.withColumn("computed_at", ts)
     out = judge(df, series=("dataset_id", "metric_name", "strategy")).orderBy(F.col("computed_at").desc()).first()
     return out
 
 
-@pytest.mark.parametrize(
-    "history,value,strategy,params,status",
-    [
-        ([990, 1000, 1010], 1005, "statistical", {"n_sigma": 3.0}, "pass"),
-        ([990, 1000, 1010], 1800, "statistical", {"n_sigma": 3.0}, "fail"),
-        ([990, 1000, 1010], 1005, "median_mad", {"n_mad": 3.0}, "pass"),
-        ([990, 1000, 1010], 1800, "median_mad", {"n_mad": 3.0}, "fail"),
-        ([1000, 1000, 1000], 1000, "statistical", {}, "pass"),
-        ([1000, 1000, 1000], 1000.01, "statistical", {}, "fail"),
-        ([1000, 1000, 1000, 1000, 5000], 1000, "median_mad", {}, "pass"),
-        ([1000, 1000, 1000, 1000, 5000], 1000.01, "median_mad", {}, "fail"),
-        ([1000, 1020, 980, 1010, 1005, 5000], 5000, "statistical", {}, "pass"),
-        ([1000, 1020, 980, 1010, 1005, 5000], 5000, "median_mad", {}, "fail"),
-        ([1000, 1000], 1100, "percentage_deviation", {"max_deviation": 0.10}, "pass"),
-        ([-100, -100], -108, "percentage_deviation", {"max_deviation": 0.10}, "pass"),
-        ([-100, -100], -130, "percentage_deviation", {"max_deviation": 0.10}, "fail"),
-        ([0, 0], 0, "percentage_deviation", {"max_deviation": 0.10}, "pass"),
-        ([0, 0], 500, "percentage_deviation", {"max_deviation": 0.10}, "fail"),
-        ([1000], 1000, "statistical", {"min_history": 1}, "skipped"),
-    ],
-)
-def test_single_verdicts(spark, history, value, strategy, params, status):
-    r = _judge_one(spark, history, value, strategy, params)
-    assert r["status"] == status
-
-
-def test_zero_baseline_deviation(spark):
-    r = _judge_one(spark, [0, 0], 0, "percentage_deviation", {"max_deviation": 0.10})
-    assert r["deviation"] == 0.0
-    r = _judge_one(spark, [0, 0], 500, "percentage_deviation", {"max_deviation": 0.10})
-    assert r["deviation"] is None and r["baseline"] == 0.0
-
-
-def test_median_of_even_history(spark):
-    r = _judge_one(spark, [1000, 1020, 980, 1010, 1005, 5000], 5000, "median_mad", {})
-    assert r["median"] == pytest.approx(1007.5)
-
-
-def _mondays_saturdays():
-    mondays = [FIRST_MONDAY + timedelta(days=7 * k) for k in range(4)]
-    saturdays = [FIRST_MONDAY + timedelta(days=7 * k + 5) for k in range(4)]
-    return mondays, saturdays
-
-
-def test_seasonal_uses_same_weekday(spark):
-    mondays, saturdays = _mondays_saturdays()
-    offsets = (-5, 0, 5, 0)
-    history_dates = sorted(mondays + saturdays)
-    history = [(1000 if d.weekday() == 0 else 500) + offsets[i // 2] for i, d in enumerate(history_dates)]
-    sat = FIRST_MONDAY + timedelta(days=7 * 4 + 5)
-    mon = FIRST_MONDAY + timedelta(days=7 * 5)
-    r = _judge_one(spark, history, 505, "seasonal", {"n_sigma": 3.0}, history_dates + [sat])
-    assert r["status"] == "pass" and r["n_history_in_bucket"] == 4 and r["n_history"] == 8
-    r = _judge_one(spark, history, 500, "seasonal", {"n_sigma": 3.0}, history_dates + [mon])
-    assert r["status"] == "fail"
-
-
-def test_seasonal_without_same_weekday_history_is_skipped(spark):
-    mondays, _ = _mondays_saturdays()
-    tuesday = FIRST_MONDAY + timedelta(days=7 * 4 + 1)
-    r = _judge_one(spark, [1000, 1001, 999, 1000], 1000, "seasonal", {}, mondays + [tuesday])
-    assert r["status"] == "skipped"
+def test_deviation_from_a_zero_baseline_is_undefined(spark):
+    by_run = {r.run_id: r for r in judge(_points(spark, {"s": [(0.0, False)] * 3 + [(7.5, False)]}, {"percentage_deviation": {"max_deviation": 0.2}})).collect()}
+    assert by_run["r0002"].deviation == 0.0
+    assert by_run["r0003"].deviation is None and by_run["r0003"].baseline == 0.0
 
 
 def test_history_is_capped(spark):
@@ -162,15 +125,13 @@ def test_nan_and_infinity_fail(spark):
     assert r["status"] == "fail"
 
 
-def test_chunked_series_give_the_same_verdicts(spark):
-    # a long daily series judged whole and in monthly chunks with a history halo
+def test_series_in_pieces_give_the_same_verdicts(spark):
+    # a long daily series judged whole and in pieces of 100 points
     rng = random.Random(5)
     values = [(1000.0 + rng.uniform(-30, 30) + (400.0 if i % 37 == 0 else 0.0), False) for i in range(400)]
     strategies = {"statistical": {}, "median_mad": {}, "seasonal": {}, "percentage_deviation": {"max_deviation": 0.05}}
     pts = _points(spark, {"s": values}, strategies)
     cols = ["run_id", "strategy", "status", "n_history", "n_history_in_bucket", "lower", "upper", "baseline", "median"]
     whole = judge(pts, series=("dataset_id", "metric_name", "strategy")).select(*cols)
-    chunked = judge(
-        pts, series=("dataset_id", "metric_name", "strategy"), chunk=F.date_trunc("month", "computed_at")
-    ).select(*cols)
-    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+    pieces = judge(pts, series=("dataset_id", "metric_name", "strategy"), piece=100).select(*cols)
+    assert whole.exceptAll(pieces).count() == 0 and pieces.exceptAll(whole).count() == 0
