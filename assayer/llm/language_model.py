@@ -1,23 +1,27 @@
 """Log probabilities of texts by a probabilistic suffix tree over running text.
 
 The tree's symbols are words and the end of a text. Its states are the words
-before, up to ``REACH`` of them and the beginning of the text included. A word
-that follows a state at least ``LEAST`` times in the training texts is counted
-there, whatever the length of the corpus, so the tree grows with it. A state's
-distribution is smoothed with that of the next shorter one, down to the plain
-frequencies of words.
-
-The log probability of a text is a sum with one term for each run of up to
-``REACH + 1`` words in it: what the run adds as a word after a state, and what it
-takes off as a state itself. The terms of frequent runs go to every task; all
-others are found by a join, as are the counts of rare words.
+before, up to ``reach`` of them and the beginning of the text included. The tree
+grows by one level at a time: a run of words that comes often enough becomes a
+state if what follows it differs enough from what follows the run without its
+first word, and only states that were kept are looked at for the next level.
+Counts needed for a state or for a word that follows it are fixed numbers, so the
+tree grows with the corpus.
+
+At each state the words that follow it often are counted. The share of all others
+goes to the next shorter state, down to the plain frequencies of words.
+
+The log probability of a text is a sum with one term for each run of words in it:
+what the run adds as a word after a state, and what it takes off as a state
+itself. The terms of the most frequent runs, up to a fixed number, go to every task;
+all others are found by a join, as are the counts of rare words.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
 from typing import NamedTuple
@@ -27,12 +31,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.llm.frames import document_key, map_batches, read, utf8, written
+from assayer.llm.frames import document_key, map_batches, read, small, utf8, written
 
-REACH = 2
-LEAST = 2
-SMOOTHING = 8.0
 BEGINNING, END = b" ", b""  # no word is one of these
+TABLE_BITS = 1 << 26
+#: Runs that a task counts before it hands on what it has.
+AT_ONCE = 1 << 21
+#: Terms that go to every task, of 16 bytes each.
+MOST_SHARED = 1 << 22
+
+
+class Growth(NamedTuple):
+    """How the tree grows.
+
+    A state comes at least ``state`` times and a word after it ``follower`` times.
+    What follows a state must diverge by ``divergence`` nats from what follows the
+    shorter one. ``smoothing`` is the weight of the shorter state, in occurrences.
+    """
+
+    reach: int = 3
+    state: int = 32
+    follower: int = 4
+    divergence: float = 0.05
+    smoothing: float = 4.0
 
 
 def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -55,14 +76,14 @@ class Runs(NamedTuple):
     shorter: np.ndarray
 
 
-def runs(texts: list[list[bytes]]) -> list[Runs]:
-    """All runs of 1 to ``REACH + 1`` words, by length; a single word has no state."""
+def runs(texts: list[list[bytes]], reach: int) -> list[Runs]:
+    """All runs of 1 to ``reach + 1`` words, by length; a single word has no state."""
     words = [w for text in texts for w in (BEGINNING, *text, END)]
     place = {w: i for i, w in enumerate(dict.fromkeys(words))}
     key = word_keys(place)[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
     text = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
     found = [Runs(text, key, key[:0], key[:0])]
-    for _ in range(REACH):
+    for _ in range(reach):
         # Runs are in the order of their first words, so the next one in the same text overlaps in all but one word.
         at = np.flatnonzero(text[:-1] == text[1:])
         state, shorter = key[at], key[at + 1]
@@ -71,70 +92,138 @@ def runs(texts: list[list[bytes]]) -> list[Runs]:
     return found
 
 
-def learn_tree(texts: DataFrame, tokens: DataFrame, weight: float) -> DataFrame:
+def key_table(keys: DataFrame, bits: int = TABLE_BITS) -> np.ndarray:
+    """A bit table of fixed size with the keys of column ``key``; it lets others through, the more the fuller it is."""
+    bit = F.pmod("key", F.lit(bits)) + 1  # these functions count from 1, in buckets of 32768 bits
+    found = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros((-(-bits // 32768), 4096), np.uint8)
+    for row in found.toLocalIterator():
+        table[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return table.reshape(-1)
+
+
+def in_table(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys & (8 * len(table) - 1)
+    return (table[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
+def count_runs(texts: DataFrame, length: int, states: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows (state, shorter, n): runs of ``length`` words before another one, where both parts may be known."""
+    tables = texts.sparkSession.sparkContext.broadcast((key_table(states), key_table(known)))
+    schema = "state long, shorter long, n long"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            state, shorter = map(np.concatenate, zip(*waiting))
+            _, first, n = np.unique(mixed(state, shorter), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_pydict({"state": state[first], "shorter": shorter[first], "n": n})
+
+        for batch in small(batches):
+            found = runs([text.lower().split() for text in utf8(batch)], length)[length]
+            some = in_table(tables.value[0], found.state)
+            some[some] = in_table(tables.value[1], found.shorter[some])
+            waiting.append((found.state[some], found.shorter[some]))
+            size += len(waiting[-1][0])
+            if size >= AT_ONCE:
+                yield counted()
+                waiting, size = [], 0
+        if size:
+            yield counted()
+
+    return texts.mapInArrow(count, schema).groupBy("state", "shorter").agg(F.sum("n").alias("n"))
+
+
+def learn_tree(texts: DataFrame, tokens: DataFrame, weight: float, growth: Growth) -> DataFrame:
     """Rows (key, n, term): the terms of runs, from the training texts and rows (word, n) of their words and ends.
 
     ``weight`` is the sum of all words' smoothed counts.
     """
 
-    def count(batch: pa.RecordBatch) -> dict:
-        out = []
-        for length, found in enumerate(runs([text.lower().split() for text in utf8(batch)])[1:], 1):
-            _, first, n = np.unique(found.key, return_index=True, return_counts=True)
-            out.append((np.full(len(n), length), found.state[first], found.shorter[first], n))
-        return dict(zip(("length", "state", "shorter", "n"), map(np.concatenate, zip(*out))))
-
     def keyed(batch: pa.RecordBatch) -> dict:
+        return {"key": word_keys(utf8(batch, "word")), "n": batch.column("n")}
+
+    def joined_key(batch: pa.RecordBatch) -> dict:
         state, shorter = (batch.column(k).to_numpy() for k in ("state", "shorter"))
-        return {k: batch.column(k) for k in batch.schema.names} | {"key": mixed(state, shorter)}
+        return {"key": mixed(state, shorter), "n": batch.column("n"), "share": batch.column("share")}
 
-    schema = "length int, state long, shorter long, n long"
-    counted = map_batches(texts, count, schema).groupBy("length", "state", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
-    counted = written(map_batches(counted, keyed, schema + ", key long"), "language-model")
-    share = map_batches(tokens, lambda batch: {"shorter": word_keys(utf8(batch, "word")), "n": batch.column("n")}, "shorter long, n long")
-    share = share.select("shorter", ((F.col("n") + 0.5) / weight).alias("share"))
+    # As many texts begin as end; nothing follows an end.
+    beginnings = tokens.where(F.length("word") == 0).select(F.lit(BEGINNING).alias("word"), "n")
+    words = map_batches(tokens.where(F.col("n") >= growth.follower), keyed, "key long, n long").withColumn("share", (F.col("n") + 0.5) / weight)
+    known = written(words, "language-model")
+    states = known.select("key", "n").union(map_batches(beginnings, keyed, "key long, n long")).where(F.col("n") >= growth.state)
     terms = []
-    for length in range(1, REACH + 1):
-        here = counted.where(F.col("length") == length)
-        states = here.groupBy("state").agg(F.sum("n").alias("total"))
-        terms.append(states.select(F.col("state").alias("key"), F.col("total").alias("n"), F.log10(SMOOTHING / (F.col("total") + SMOOTHING)).alias("term")))
-        # Whatever follows a state often enough follows the next shorter one as often.
-        here = here.join(share, "shorter")
-        terms.append(here.select("key", "n", F.log10(1 + F.col("n") / (SMOOTHING * F.col("share"))).alias("term")))
-        if length < REACH:
-            share = here.join(states, "state").select(
-                F.col("key").alias("shorter"), ((F.col("n") + SMOOTHING * F.col("share")) / (F.col("total") + SMOOTHING)).alias("share")
-            )
+    for length in range(1, growth.reach + 1):
+        states = states.select(F.col("key").alias("state"), F.col("n").alias("total"))
+        found = count_runs(texts, length, states.select(F.col("state").alias("key")), known).where(F.col("n") >= growth.follower)
+        found = found.join(states, "state").join(known.select(F.col("key").alias("shorter"), F.col("share").alias("before")), "shorter")
+        found = written(found, "language-model")
+        # What follows a state, against the next shorter one; the words not counted here are taken together.
+        share, others = F.col("n") / F.col("total"), 1 - F.col("counted") / F.col("total")
+        sums = found.groupBy("state", "total").agg(
+            F.sum("n").alias("counted"), F.sum("before").alias("expected"), F.sum(share * F.log(share / F.col("before"))).alias("divergence")
+        )
+        rest = F.when(others > 0, others * F.log(others / F.greatest(1 - F.col("expected"), F.lit(1e-12)))).otherwise(0.0)
+        left = (F.col("total") - F.col("counted") + growth.smoothing).alias("left")
+        kept = sums.where(F.col("divergence") + rest >= growth.divergence).select("state", "total", left)
+        terms.append(kept.select(F.col("state").alias("key"), F.col("total").alias("n"), F.log10(F.col("left") / (F.col("total") + growth.smoothing)).alias("term")))
+        passed_on = F.col("left") * F.col("before")
+        entries = found.join(kept.drop("total"), "state").select(
+            "state", "shorter", "n", ((F.col("n") + passed_on) / (F.col("total") + growth.smoothing)).alias("share"), F.log10(1 + F.col("n") / passed_on).alias("term")
+        )
+        entries = written(map_batches(entries, lambda batch: joined_key(batch) | {"term": batch.column("term")}, "key long, n long, share double, term double"), "language-model")
+        terms.append(entries.select("key", "n", "term"))
+        known = entries
+        states = entries.where(F.col("n") >= growth.state)
+        if not states.limit(1).count():
+            break
     return written(reduce(DataFrame.union, terms).groupBy("key").agg(F.max("n").alias("n"), F.sum("term").alias("term")), "language-model")
 
 
-def context_terms(docs: DataFrame, tree: DataFrame, frequent: Column) -> DataFrame:
+def shared_from(tree: DataFrame, most: int) -> int:
+    """The smallest power of two so that no more than ``most`` runs come as often."""
+    levels = tree.agg(*(F.count_if(F.col("n") >= 1 << i) for i in range(62))).first()
+    return next(1 << i for i, n in enumerate(levels) if n <= most)
+
+
+def context_terms(docs: DataFrame, tree: DataFrame, growth: Growth, most_shared: int) -> DataFrame:
     """Rows (row, context): the sum of the terms of each text's runs, from rows (row, text)."""
-    known = tree.where(frequent).select("key", "term").orderBy("key").toArrow()
-    known = docs.sparkSession.sparkContext.broadcast([known.column(k).to_numpy() for k in ("key", "term")])
+    frequent = F.col("n") >= shared_from(tree, most_shared)
+    known = tree.where(frequent).select("key", "term").toArrow().sort_by("key")
+    rare = tree.where(~frequent).select("key", "term")
+    shared = [known.column(k).to_numpy() for k in ("key", "term")]
+    shared = docs.sparkSession.sparkContext.broadcast((*shared, key_table(rare)))
 
     def look_up(batch: pa.RecordBatch) -> dict:
-        keys, terms = known.value
-        found = runs([text.lower().split() for text in utf8(batch)])
+        keys, terms, others = shared.value
+        found = runs([text.lower().split() for text in utf8(batch)], growth.reach)
         text, key = (np.concatenate([getattr(x, k) for x in found]) for k in ("text", "key"))
         at = np.searchsorted(keys, key)
         here = np.zeros(len(key), bool)
         here[at < len(keys)] = keys[at[at < len(keys)]] == key[at < len(keys)]
-        row = batch.column("row").to_numpy()
-        # One line for each text holds the sum of its frequent runs; its key spreads these lines and matches nothing.
+        away = ~here & in_table(others, key)
+        order = np.argsort(text[away], kind="stable")
+        ends = np.searchsorted(text[away][order], np.arange(1, batch.num_rows))
         return {
-            "row": np.concatenate([row, row[text[~here]]]),
-            "key": np.concatenate([row, key[~here]]),
-            "sum": np.concatenate([np.bincount(text[here], terms[at[here]], len(row)), np.zeros((~here).sum())]),
-            "texts": np.concatenate([np.ones(len(row), np.int64), np.zeros((~here).sum(), np.int64)]),
+            "row": batch.column("row"),
+            "sum": np.bincount(text[here], terms[at[here]], batch.num_rows),
+            "others": np.split(key[away][order], ends) if batch.num_rows else [],
         }
 
-    parts = map_batches(docs, look_up, "row long, key long, sum double, texts long").join(tree.where(~frequent).select("key", "term"), "key", "left")
-    # Rows that repeat were summed together.
-    return parts.groupBy("row").agg((F.sum(F.col("sum") + F.coalesce("term", F.lit(0.0))) / F.sum("texts")).alias("context"))
+    sums = map_batches(docs, look_up, "row long, sum double, others array<long>")
+    if rare.limit(1).count():
+        sums = written(sums, "language-model")
+        parts = sums.select("row", F.explode("others").alias("key")).join(rare, "key").groupBy("row").agg(F.sum("term").alias("rest"))
+        # Rows that repeat were summed together.
+        sums = sums.groupBy("row").agg(F.max("sum").alias("sum"), F.count("*").alias("texts")).join(parts, "row", "left")
+        return sums.select("row", (F.col("sum") + F.coalesce(F.col("rest") / F.col("texts"), F.lit(0.0))).alias("context"))
+    return sums.groupBy("row").agg(F.max("sum").alias("context"))
 
 
-def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: Column, common_share: float = 1e-6, growth: Growth = Growth(), most_shared: int = MOST_SHARED
+) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are words between ASCII white space, ASCII letters lower-cased, and an
@@ -144,7 +233,8 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     n_known counts the tokens with c > 0. score is the suffix tree's log10
     probability, which is base_score where no words before are known. Null texts
     count as empty: they have the end alone. Repeated rows are scored each.
-    ``common_share`` only decides which counts go to every task.
+    ``common_share`` and ``most_shared`` only decide which counts and terms go to
+    every task.
     """
     spark = docs.sparkSession
 
@@ -160,7 +250,7 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     vocabulary = tokens.where(F.length("word") > 0)
     all_tokens, distinct, ends = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
     below = math.log10(all_tokens + 0.5 * (distinct + 1))
-    tree = learn_tree(docs.where(training).select(F.col("text").cast("string")), tokens, 10**below)
+    tree = learn_tree(docs.where(training).select(F.col("text").cast("string")), tokens, 10**below, growth)
     frequent = F.col("n") >= max(common_share * all_tokens, 2)
     common = spark.sparkContext.broadcast({bytes(r.word): r.n for r in vocabulary.where(frequent).toLocalIterator()})
 
@@ -180,7 +270,7 @@ def score_texts(docs: DataFrame, training: Column, common_share: float = 1e-6) -
     schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>"
     keyed = docs.select(*document_key(), F.col("text").cast("string"))
     scored = written(map_batches(keyed, score, schema), "language-model")
-    contexts = context_terms(keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "text"), tree, frequent)
+    contexts = context_terms(keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "text"), tree, growth, most_shared)
     scored = scored.withColumn("row", F.xxhash64("doc_id", "text_key"))
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare = rare.join(vocabulary.where(~frequent), "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))

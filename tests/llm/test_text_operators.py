@@ -159,8 +159,10 @@ def test_word_order_and_rare_runs_count(spark):
     rows = [*enumerate(sentences * 2), *enumerate(sentences[:50], 10_000), *enumerate(shuffled, 20_000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     expected = None
-    for common_share in (1e-6, 1e-3, 1.0):  # by broadcast, by both, by join
-        found = {r.doc_id: r for r in language_model.score_texts(frame, F.col("doc_id") < 10_000, common_share).collect()}
+    growth = language_model.Growth(state=2, follower=2)
+    for common_share, most_shared in ((1e-6, 1 << 22), (1e-3, 2000), (1.0, 0)):  # by broadcast, by both, by join
+        found = language_model.score_texts(frame, F.col("doc_id") < 10_000, common_share, growth, most_shared)
+        found = {r.doc_id: r for r in found.collect()}
         for i in range(50):
             a, b = found[10_000 + i], found[20_000 + i]
             assert abs(a.base_score - b.base_score) < 1e-9 and a.score > b.score + 3
@@ -170,22 +172,45 @@ def test_word_order_and_rare_runs_count(spark):
 
 
 def test_scores_follow_the_longest_known_state(spark):
-    texts = [t.split() for t in ("a b c", "a b c", "a b d", "b c", "x b c a")]
+    texts = [t.split() for t in ("a b c", "a b c", "a b d", "b c", "x b c a", "a b c a b c d", "x x x b d", "d a b")]
     frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     symbols = [(" ", *t, "") for t in texts]
-    n = Counter(s[i:j] for s in symbols for i in range(len(s)) for j in range(i + 1, min(i + 3, len(s)) + 1))
+    n = Counter(s[i:j] for s in symbols for i in range(len(s)) for j in range(i + 1, min(i + 4, len(s)) + 1))
     plain = {w: n[(w,)] for s in symbols for w in s[1:]}
+    growth = language_model.Growth(reach=3, state=3, follower=2, divergence=0.1, smoothing=4.0)
+
+    def followers(state: tuple) -> dict:
+        """The words counted after a state; none if it isn't one."""
+        if n[state] < 3 or "" in state or len(state) > 1 and state[-1] not in followers(state[:-1]):
+            return {}
+        known = followers(state[1:]) if len(state) > 1 else {w: c for w, c in plain.items() if c >= 2}
+        after = {w: n[(*state, w)] for w in known if n[(*state, w)] >= 2}
+        before = {w: chance(state[1:], w) for w in after}
+        others = 1 - sum(after.values()) / n[state]
+        divergence = sum(c / n[state] * np.log(c / n[state] / before[w]) for w, c in after.items())
+        divergence += others * np.log(others / (1 - sum(before.values()))) if others > 1e-9 else 0
+        return after if after and divergence >= 0.1 else {}
 
     def chance(state: tuple, word: str) -> float:
         if not state:
             return (plain[word] + 0.5) / (sum(plain.values()) + 0.5 * (len(plain) + 1))
-        after = {w: n[(*state, w)] for w in plain if n[(*state, w)] >= 2}
-        shorter = chance(state[1:], word)
-        return (after.get(word, 0) + 8 * shorter) / (sum(after.values()) + 8)
-
-    want = [sum(np.log10(chance(s[max(0, i - 2) : i], s[i])) for i in range(1, len(s))) for s in symbols]
-    found = {r.doc_id: r.score for r in language_model.score_texts(frame, F.lit(True)).collect()}
-    assert np.allclose([found[i] for i in range(len(texts))], want)
+        after = followers(state)
+        if not after:
+            return chance(state[1:], word)
+        return (after.get(word, 0) + (n[state] - sum(after.values()) + 4) * chance(state[1:], word)) / (n[state] + 4)
+
+    want = [sum(np.log10(chance(s[max(0, i - 3) : i], s[i])) for i in range(1, len(s))) for s in symbols]
+    assert any(followers(s[i : i + 2]) for s in symbols for i in range(len(s) - 2))
+    for most_shared in (1 << 22, 5, 0):
+        found = {r.doc_id: r for r in language_model.score_texts(frame, F.lit(True), growth=growth, most_shared=most_shared).collect()}
+        assert np.allclose([found[i].score for i in range(len(texts))], want)
+    base = [sum(np.log10(chance((), w)) for w in s[1:]) for s in symbols]
+    assert np.allclose([found[i].base_score for i in range(len(texts))], base)
+
+
+def test_unseen_texts_score_above_their_base(spark, sf001):
+    found = language_model.document_log_probabilities(spark, sf001).where("held_out")
+    assert found.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.1
 
 
 def test_toxicity(spark):
