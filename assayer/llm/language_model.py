@@ -37,6 +37,8 @@ BEGINNING, END = b" ", b""  # no word is one of these
 TABLE_BITS = 1 << 26
 #: Runs that a task counts before it hands on what it has.
 AT_ONCE = 1 << 21
+#: Words whose keys a task remembers.
+REMEMBERED = 1 << 18
 #: Terms that go to every task, of 16 bytes each.
 MOST_SHARED = 1 << 22
 
@@ -63,8 +65,21 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))).view(np.int64)
 
 
-def word_keys(words: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.int64)
+class WordKeys(dict):
+    """A 64-bit key for each word, remembered for the words of late."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = key = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return key
+
+
+WORD_KEYS = WordKeys()
+
+
+def word_keys(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(WORD_KEYS.__getitem__, words), np.int64, len(words))
 
 
 class Runs(NamedTuple):
@@ -78,9 +93,7 @@ class Runs(NamedTuple):
 
 def runs(texts: list[list[bytes]], reach: int) -> list[Runs]:
     """All runs of 1 to ``reach + 1`` words, by length; a single word has no state."""
-    words = [w for text in texts for w in (BEGINNING, *text, END)]
-    place = {w: i for i, w in enumerate(dict.fromkeys(words))}
-    key = word_keys(place)[np.fromiter(map(place.__getitem__, words), np.int64, len(words))]
+    key = word_keys([w for text in texts for w in (BEGINNING, *text, END)])
     text = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
     found = [Runs(text, key, key[:0], key[:0])]
     for _ in range(reach):
@@ -187,38 +200,30 @@ def shared_from(tree: DataFrame, most: int) -> int:
     return next(1 << i for i, n in enumerate(levels) if n <= most)
 
 
-def context_terms(docs: DataFrame, tree: DataFrame, growth: Growth, most_shared: int) -> DataFrame:
-    """Rows (row, context): the sum of the terms of each text's runs, from rows (row, text)."""
-    frequent = F.col("n") >= shared_from(tree, most_shared)
-    known = tree.where(frequent).select("key", "term").toArrow().sort_by("key")
-    rare = tree.where(~frequent).select("key", "term")
-    shared = [known.column(k).to_numpy() for k in ("key", "term")]
-    shared = docs.sparkSession.sparkContext.broadcast((*shared, key_table(rare)))
+class Terms(NamedTuple):
+    """The terms of frequent runs by ascending key, and bit tables of all runs of the tree and of those left out here."""
 
-    def look_up(batch: pa.RecordBatch) -> dict:
-        keys, terms, others = shared.value
-        found = runs([text.lower().split() for text in utf8(batch)], growth.reach)
+    keys: np.ndarray
+    terms: np.ndarray
+    known: np.ndarray
+    rare: np.ndarray
+
+    def __call__(self, texts: list[list[bytes]], reach: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For each text the sum of its frequent runs' terms, and the keys of its other runs that may have one."""
+        found = runs(texts, reach)
         text, key = (np.concatenate([getattr(x, k) for x in found]) for k in ("text", "key"))
-        at = np.searchsorted(keys, key)
+        some = in_table(self.known, key)
+        text, key = text[some], key[some]
+        order = np.argsort(key)  # neighbours in the table are looked up one after the other
+        text, key = text[order], key[order]
+        at = np.searchsorted(self.keys, key)
         here = np.zeros(len(key), bool)
-        here[at < len(keys)] = keys[at[at < len(keys)]] == key[at < len(keys)]
-        away = ~here & in_table(others, key)
-        order = np.argsort(text[away], kind="stable")
-        ends = np.searchsorted(text[away][order], np.arange(1, batch.num_rows))
-        return {
-            "row": batch.column("row"),
-            "sum": np.bincount(text[here], terms[at[here]], batch.num_rows),
-            "others": np.split(key[away][order], ends) if batch.num_rows else [],
-        }
-
-    sums = map_batches(docs, look_up, "row long, sum double, others array<long>")
-    if rare.limit(1).count():
-        sums = written(sums, "language-model")
-        parts = sums.select("row", F.explode("others").alias("key")).join(rare, "key").groupBy("row").agg(F.sum("term").alias("rest"))
-        # Rows that repeat were summed together.
-        sums = sums.groupBy("row").agg(F.max("sum").alias("sum"), F.count("*").alias("texts")).join(parts, "row", "left")
-        return sums.select("row", (F.col("sum") + F.coalesce(F.col("rest") / F.col("texts"), F.lit(0.0))).alias("context"))
-    return sums.groupBy("row").agg(F.max("sum").alias("context"))
+        here[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] == key[at < len(self.keys)]
+        sums = np.bincount(text[here], self.terms[at[here]], len(texts))
+        away = ~here & in_table(self.rare, key)
+        text, key = text[away], key[away]
+        order = np.argsort(text, kind="stable")
+        return sums, np.split(key[order], np.searchsorted(text[order], np.arange(1, len(texts))))
 
 
 def score_texts(
@@ -251,6 +256,9 @@ def score_texts(
     all_tokens, distinct, ends = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
     below = math.log10(all_tokens + 0.5 * (distinct + 1))
     tree = learn_tree(docs.where(training).select(F.col("text").cast("string")), tokens, 10**below, growth)
+    shared = F.col("n") >= shared_from(tree, most_shared)
+    known, rare_terms = tree.where(shared).toArrow().sort_by("key"), tree.where(~shared).select("key", "term")
+    terms = spark.sparkContext.broadcast(Terms(*(known.column(k).to_numpy() for k in ("key", "term")), key_table(tree), key_table(rare_terms)))
     frequent = F.col("n") >= max(common_share * all_tokens, 2)
     common = spark.sparkContext.broadcast({bytes(r.word): r.n for r in vocabulary.where(frequent).toLocalIterator()})
 
@@ -258,6 +266,7 @@ def score_texts(
         known = common.value
         texts = [text.lower().split() for text in utf8(batch)]
         counts = [[known[w] for w in words if w in known] for words in texts]
+        context, others = terms.value(texts, growth.reach)
         return {
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
@@ -265,12 +274,13 @@ def score_texts(
             "n_known": [len(n) + (ends > 0) for n in counts],
             "logs": [np.log10(np.array(n) + 0.5).sum() + math.log10(ends + 0.5) for n in counts],
             "rare": [[w for w in words if w not in known] for words in texts],
+            "context": context,
+            "others": others,
         }
 
-    schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>"
+    schema = "doc_id long, text_key long, n_tokens long, n_known long, logs double, rare array<binary>, context double, others array<long>"
     keyed = docs.select(*document_key(), F.col("text").cast("string"))
     scored = written(map_batches(keyed, score, schema), "language-model")
-    contexts = context_terms(keyed.select(F.xxhash64("doc_id", "text_key").alias("row"), "text"), tree, growth, most_shared)
     scored = scored.withColumn("row", F.xxhash64("doc_id", "text_key"))
     rare = scored.select("row", F.explode("rare").alias("word"))
     rare = rare.join(vocabulary.where(~frequent), "word", "left").withColumn("n", F.coalesce("n", F.lit(0)))
@@ -279,10 +289,15 @@ def score_texts(
         F.count_if(F.col("n") > 0).alias("known_rare"),
         F.sum(F.log10(F.col("n") + 0.5)).alias("rare_logs"),
     )
+    if rare_terms.limit(1).count():
+        runs_left = scored.select("row", F.explode("others").alias("key")).join(rare_terms, "key", "left")
+        runs_left = runs_left.groupBy("row").agg(F.count("*").alias("all_others"), F.sum("term").alias("terms"))
+        rest = F.coalesce(F.col("terms") * F.size("others") / F.col("all_others"), F.lit(0.0))
+        scored = scored.join(runs_left, "row", "left").withColumn("context", F.col("context") + rest)
     # Rows that repeat were counted together.
     copies = F.col("all_rare") / F.size("rare")
     base = F.col("logs") + F.coalesce(F.col("rare_logs") / copies, F.lit(0.0)) - F.col("n_tokens") * below
-    return scored.join(sums, "row", "left").join(contexts, "row").select(
+    return scored.join(sums, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce((F.col("known_rare") / copies).cast("long"), F.lit(0))).alias("n_known"),

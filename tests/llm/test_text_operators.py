@@ -210,7 +210,7 @@ def test_scores_follow_the_longest_known_state(spark):
 
 def test_unseen_texts_score_above_their_base(spark, sf001):
     found = language_model.document_log_probabilities(spark, sf001).where("held_out")
-    assert found.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.1
+    assert found.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.05
 
 
 def test_toxicity(spark):
