@@ -39,8 +39,8 @@ TABLE_BITS = 1 << 26
 AT_ONCE = 1 << 21
 #: Words whose keys a task remembers.
 REMEMBERED = 1 << 18
-#: Terms that go to every task, of 16 bytes each.
-MOST_SHARED = 1 << 22
+#: Terms and word counts that go to every task, of 16 bytes each.
+MOST_SHARED = 1 << 20
 
 
 class Growth(NamedTuple):
@@ -148,24 +148,25 @@ def count_runs(texts: DataFrame, length: int, states: DataFrame, known: DataFram
     return texts.mapInArrow(count, schema).groupBy("state", "shorter").agg(F.sum("n").alias("n"))
 
 
+def keyed_counts(batch: pa.RecordBatch) -> dict:
+    return {"key": word_keys(utf8(batch, "word")), "n": batch.column("n")}
+
+
 def learn_tree(texts: DataFrame, tokens: DataFrame, weight: float, growth: Growth) -> DataFrame:
     """Rows (key, n, term): the terms of runs, from the training texts and rows (word, n) of their words and ends.
 
     ``weight`` is the sum of all words' smoothed counts.
     """
 
-    def keyed(batch: pa.RecordBatch) -> dict:
-        return {"key": word_keys(utf8(batch, "word")), "n": batch.column("n")}
-
     def joined_key(batch: pa.RecordBatch) -> dict:
         state, shorter = (batch.column(k).to_numpy() for k in ("state", "shorter"))
         return {"key": mixed(state, shorter), "n": batch.column("n"), "share": batch.column("share")}
 
     # As many texts begin as end; nothing follows an end.
     beginnings = tokens.where(F.length("word") == 0).select(F.lit(BEGINNING).alias("word"), "n")
-    words = map_batches(tokens.where(F.col("n") >= growth.follower), keyed, "key long, n long").withColumn("share", (F.col("n") + 0.5) / weight)
+    words = map_batches(tokens.where(F.col("n") >= growth.follower), keyed_counts, "key long, n long").withColumn("share", (F.col("n") + 0.5) / weight)
     known = written(words, "language-model")
-    states = known.select("key", "n").union(map_batches(beginnings, keyed, "key long, n long")).where(F.col("n") >= growth.state)
+    states = known.select("key", "n").union(map_batches(beginnings, keyed_counts, "key long, n long")).where(F.col("n") >= growth.state)
     terms = []
     for length in range(1, growth.reach + 1):
         states = states.select(F.col("key").alias("state"), F.col("n").alias("total"))
@@ -200,6 +201,14 @@ def shared_from(tree: DataFrame, most: int) -> int:
     return next(1 << i for i, n in enumerate(levels) if n <= most)
 
 
+def looked_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each wanted key is among ascending keys, and where those are that do."""
+    at = np.searchsorted(keys, wanted)
+    here = np.zeros(len(wanted), bool)
+    here[at < len(keys)] = keys[at[at < len(keys)]] == wanted[at < len(keys)]
+    return here, at[here]
+
+
 class Terms(NamedTuple):
     """The terms of frequent runs by ascending key, and bit tables of all runs of the tree and of those left out here."""
 
@@ -216,10 +225,8 @@ class Terms(NamedTuple):
         text, key = text[some], key[some]
         order = np.argsort(key)  # neighbours in the table are looked up one after the other
         text, key = text[order], key[order]
-        at = np.searchsorted(self.keys, key)
-        here = np.zeros(len(key), bool)
-        here[at < len(self.keys)] = self.keys[at[at < len(self.keys)]] == key[at < len(self.keys)]
-        sums = np.bincount(text[here], self.terms[at[here]], len(texts))
+        here, at = looked_up(self.keys, key)
+        sums = np.bincount(text[here], self.terms[at], len(texts))
         away = ~here & in_table(self.rare, key)
         text, key = text[away], key[away]
         order = np.argsort(text, kind="stable")
@@ -227,7 +234,7 @@ class Terms(NamedTuple):
 
 
 def score_texts(
-    docs: DataFrame, training: Column, common_share: float = 1e-6, growth: Growth = Growth(), most_shared: int = MOST_SHARED
+    docs: DataFrame, training: Column, growth: Growth = Growth(), most_shared: int = MOST_SHARED, most_words: int = MOST_SHARED
 ) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -238,7 +245,7 @@ def score_texts(
     n_known counts the tokens with c > 0. score is the suffix tree's log10
     probability, which is base_score where no words before are known. Null texts
     count as empty: they have the end alone. Repeated rows are scored each.
-    ``common_share`` and ``most_shared`` only decide which counts and terms go to
+    ``most_shared`` and ``most_words`` only bound how many terms and counts go to
     every task.
     """
     spark = docs.sparkSession
@@ -259,21 +266,27 @@ def score_texts(
     shared = F.col("n") >= shared_from(tree, most_shared)
     known, rare_terms = tree.where(shared).toArrow().sort_by("key"), tree.where(~shared).select("key", "term")
     terms = spark.sparkContext.broadcast(Terms(*(known.column(k).to_numpy() for k in ("key", "term")), key_table(tree), key_table(rare_terms)))
-    frequent = F.col("n") >= max(common_share * all_tokens, 2)
-    common = spark.sparkContext.broadcast({bytes(r.word): r.n for r in vocabulary.where(frequent).toLocalIterator()})
+    del known
+    frequent = F.col("n") >= shared_from(vocabulary, most_words)
+    common = map_batches(vocabulary.where(frequent), keyed_counts, "key long, n long").toArrow().sort_by("key")
+    common = spark.sparkContext.broadcast([common.column(k).to_numpy() for k in ("key", "n")])
 
     def score(batch: pa.RecordBatch) -> dict:
-        known = common.value
+        keys, counts = common.value
         texts = [text.lower().split() for text in utf8(batch)]
-        counts = [[known[w] for w in words if w in known] for words in texts]
         context, others = terms.value(texts, growth.reach)
+        words, text = [w for text in texts for w in text], np.repeat(np.arange(len(texts)), list(map(len, texts)))
+        here, at = looked_up(keys, word_keys(words))
+        rare: list[list[bytes]] = [[] for _ in texts]
+        for i in np.flatnonzero(~here).tolist():
+            rare[text[i]].append(words[i])
         return {
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
             "n_tokens": [len(words) + 1 for words in texts],
-            "n_known": [len(n) + (ends > 0) for n in counts],
-            "logs": [np.log10(np.array(n) + 0.5).sum() + math.log10(ends + 0.5) for n in counts],
-            "rare": [[w for w in words if w not in known] for words in texts],
+            "n_known": np.bincount(text[here], minlength=len(texts)) + (ends > 0),
+            "logs": np.bincount(text[here], np.log10(counts[at] + 0.5), len(texts)) + math.log10(ends + 0.5),
+            "rare": rare,
             "context": context,
             "others": others,
         }

@@ -84,7 +84,7 @@ def fitted_curve(features: np.ndarray, toxic: np.ndarray, turns: int = 25) -> tu
 
 
 def learn_lexicon(
-    docs: DataFrame, labels: DataFrame, most_labelled: int = 12_000, least_documents: int = 5, least_weight: float = 2.5, most_entries: int = 5_000
+    docs: DataFrame, labels: DataFrame, most_labelled: int = 12_000, least_documents: int = 5, least_weight: float = 2.5
 ) -> Lexicon:
     """Learn entries, exceptions and the curve from labelled documents.
 
@@ -118,7 +118,7 @@ def learn_lexicon(
     clean = totals["all"] - totals.toxic
     weight = F.log((F.col("toxic") + 0.5) / (totals.toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     heavy = counted.select("entry", "toxic", weight.alias("weight")).where((F.col("toxic") >= least_documents) & (F.col("weight") >= least_weight))
-    weights = {r.entry: r.weight for r in heavy.orderBy(F.desc(F.col("toxic") * F.col("weight")), "entry").limit(most_entries).collect()}
+    weights = {r.entry: r.weight for r in heavy.orderBy("entry").collect()}
     shared = spark.sparkContext.broadcast(Lexicon(weights))
 
     def contexts(batch: pa.RecordBatch) -> dict:
@@ -132,7 +132,7 @@ def learn_lexicon(
     # A match that comes with one and the same word before it in clean documents only is no insult.
     phrases = map_batches(texts, contexts, "phrase string, toxic int").groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     known = phrases.where((F.col("toxic") == 0) & (F.col("n") >= least_documents) & F.col("phrase").contains(" "))
-    exceptions = tuple(r.phrase for r in known.orderBy(F.desc("n"), "phrase").limit(most_entries).collect())
+    exceptions = tuple(r.phrase for r in known.orderBy("phrase").collect())
     shared = spark.sparkContext.broadcast(Lexicon(weights, exceptions))
 
     def features(batch: pa.RecordBatch) -> dict:

@@ -160,8 +160,8 @@ def test_word_order_and_rare_runs_count(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     expected = None
     growth = language_model.Growth(state=2, follower=2)
-    for common_share, most_shared in ((1e-6, 1 << 22), (1e-3, 2000), (1.0, 0)):  # by broadcast, by both, by join
-        found = language_model.score_texts(frame, F.col("doc_id") < 10_000, common_share, growth, most_shared)
+    for most_shared, most_words in ((1 << 20, 1 << 20), (2000, 200), (0, 0)):  # by broadcast, by both, by join
+        found = language_model.score_texts(frame, F.col("doc_id") < 10_000, growth, most_shared, most_words)
         found = {r.doc_id: r for r in found.collect()}
         for i in range(50):
             a, b = found[10_000 + i], found[20_000 + i]
