@@ -125,8 +125,8 @@ class Store:
         rows = self.raw(table)
         return (rows.select(*columns) if columns else rows).distinct()
 
-    def runs(self) -> DataFrame:
-        return self.table("validation_runs")
+    def runs(self, *columns: str) -> DataFrame:
+        return self.table("validation_runs", *columns)
 
     def _committed(self, table: str, dataset_ids: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
         runs = self.table("validation_runs", "run_id", "dataset_id")
@@ -149,8 +149,8 @@ class Store:
         """Committed verdicts, as :meth:`metrics`; event_id must be among ``columns``."""
         return self._committed("quality_events", dataset_ids, columns)
 
-    def incidents(self) -> DataFrame:
-        return self.table("incidents")
+    def incidents(self, *columns: str) -> DataFrame:
+        return self.table("incidents", *columns)
 
     # -- writing -----------------------------------------------------------------
     def _require_root(self) -> str:

@@ -9,11 +9,15 @@ depend on the clock of the machine that runs them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.config import new_work_dir
 from assayer.functions.text import g4
 from assayer.operators.registry import current_registry
+from assayer.operators.series import numbered
 from assayer.operators.store import Store
 from assayer.operators.views import (
     HEALTH_ORDER,
@@ -30,6 +34,17 @@ AS_OF = "2026-07-01 00:00:00"
 WINDOW_DAYS = 30
 
 
+def health_order() -> tuple:
+    """Critical datasets first, then degraded, unknown and healthy ones."""
+    return map_lookup(HEALTH_ORDER, F.col("health")), "dataset_name", "dataset_id"
+
+
+def recurring_order() -> tuple:
+    """Persistent failures first, then recurring ones and first occurrences."""
+    classes = F.array(*map(F.lit, ("persistent", "recurring", "first_occurrence")))
+    return F.array_position(classes, F.col("classification")), F.desc("failure_count"), "dataset_id", "rule_name"
+
+
 def _cutoff(as_of: str, days: int):
     return F.to_timestamp(F.lit(as_of)) - F.make_interval(days=F.lit(days))
 
@@ -43,12 +58,12 @@ def fleet_health_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_run_per_dataset(store.runs())
     latest_ids = latest.select("run_id")
     failed = (
-        store.table("quality_events")
+        store.table("quality_events", "event_id", "run_id", "status")
         .join(latest_ids, "run_id", "left_semi")
         .groupBy("run_id")
         .agg(F.count_if(F.col("status") != "pass").alias("failed_rules"))
     )
-    prio = priority_per_run(store.incidents().join(latest_ids, "run_id", "left_semi"))
+    prio = priority_per_run(store.incidents("incident_id", "run_id", "priority").join(latest_ids, "run_id", "left_semi"))
     runs = latest.join(failed, "run_id", "left").join(prio, "run_id", "left")
     out = datasets.join(runs, "dataset_id", "left")
     has_run = F.col("run_id").isNotNull()
@@ -80,16 +95,9 @@ def dataset_health(spark: SparkSession, tables_dir: str, dataset_id: str = "logi
 
 
 def fleet_display_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fleet rows ranked for display: critical, degraded, unknown, healthy; then name, id.
-
-    The fleet has one row per registered dataset (registry-sized, not
-    data-sized), so a single ordered window is cheap.
-    """
-    fh = fleet_health_frame(spark, tables_dir)
-    order = Window.orderBy(map_lookup(HEALTH_ORDER, F.col("health")), F.col("dataset_name"), F.col("dataset_id"))
-    return fh.select(
-        "dataset_id", "dataset_name", "health", F.row_number().over(order).cast("int").alias("display_rank")
-    )
+    """Fleet rows ranked for display: critical, degraded, unknown, healthy; then name, id."""
+    ranked = numbered(fleet_health_frame(spark, tables_dir), (), health_order(), "display_rank")
+    return ranked.select("dataset_id", "dataset_name", "health", F.col("display_rank").cast("int"))
 
 
 def quality_history(
@@ -99,15 +107,15 @@ def quality_history(
     as_of: str = AS_OF,
     days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """Runs of one dataset in a window with rules evaluated and failed and top priority."""
+    """Runs of one dataset in a window, newest first, with rules evaluated and failed and top priority."""
     store = Store(spark, tables_dir)
     runs = store.runs().where((F.col("dataset_id") == dataset_id) & (F.col("started_at") >= _cutoff(as_of, days)))
-    ev = store.table("quality_events").join(runs.select("run_id"), "run_id", "left_semi")
+    ev = store.table("quality_events", "event_id", "run_id", "status").join(runs.select("run_id"), "run_id", "left_semi")
     per_run = ev.groupBy("run_id").agg(
         F.count(F.lit(1)).cast("int").alias("rules_evaluated"),
         F.count_if(F.col("status") != "pass").cast("int").alias("rules_failed"),
     )
-    prio = store.incidents().join(runs.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
+    prio = store.incidents("incident_id", "run_id", "priority").join(runs.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
         highest_priority(F.col("priority")).alias("highest_incident_priority")
     )
     return (
@@ -121,12 +129,13 @@ def quality_history(
             F.col("status").alias("overall_status"),
             "highest_incident_priority",
         )
+        .orderBy(F.desc("started_at"), "run_id")
     )
 
 
 def expected_band_from_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower and upper edge of every committed stored verdict, from its details."""
-    ev = Store(spark, tables_dir).events()
+    ev = Store(spark, tables_dir).events(columns=("event_id", "details"))
     lo, hi = band_from_details(F.col("details"))
     return ev.select("event_id", lo.alias("lower"), hi.alias("upper"))
 
@@ -139,13 +148,13 @@ def metric_trend_with_band(
     as_of: str = AS_OF,
     days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """Values of one rule in a window with the band each was judged against."""
+    """Values of one rule in a window, oldest first, with the band each was judged against."""
     store = Store(spark, tables_dir)
     m = store.metrics(dataset_id).where(
         (F.col("metric_name") == metric_name)
         & (F.col("computed_at") >= _cutoff(as_of, days))
     )
-    ev = store.table("quality_events").select("metric_id", "status", "details")
+    ev = store.table("quality_events", "event_id", "metric_id", "status", "details").drop("event_id")
     j = m.join(ev, "metric_id", "left")
     lo, hi = band_from_details(F.col("details"))
     return j.select(
@@ -159,13 +168,13 @@ def metric_trend_with_band(
         F.when(F.col("status").isNull() | (F.col("status") == "pass"), F.lit("passed"))
         .otherwise(F.lit("not passed"))
         .alias("result"),
-    )
+    ).orderBy("computed_at", "metric_id")
 
 
 def _evaluations(store: Store) -> DataFrame:
     """Committed verdicts joined to their metric (name, time)."""
     metrics = store.table("run_metrics", "metric_id", "metric_name", "computed_at")
-    return store.events().join(metrics, "metric_id", "inner")
+    return store.events(columns=("event_id", "metric_id", "status")).join(metrics, "metric_id", "inner")
 
 
 def failing_rules_window(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
@@ -174,7 +183,7 @@ def failing_rules_window(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     failures = _evaluations(store).where(
         (F.col("status") != "pass") & (F.col("computed_at") >= _cutoff(as_of, days))
     )
-    inc = store.incidents().select("event_id", "priority")
+    inc = store.incidents("incident_id", "event_id", "priority").drop("incident_id")
     j = failures.join(inc, "event_id", "left")
     return j.groupBy("dataset_id", F.col("metric_name").alias("rule_name")).agg(
         F.count(F.lit(1)).alias("failure_count"),
@@ -195,7 +204,7 @@ def incident_history_frame(
     rule_name: str | None = None,
 ) -> DataFrame:
     store = Store(spark, tables_dir)
-    inc = store.incidents()
+    inc = store.incidents("incident_id", "run_id", "event_id", "priority", "score", "reasons")
     runs = store.table("validation_runs", "run_id", "dataset_id")
     ev = store.table("quality_events", "event_id", "metric_id")
     metrics = store.table("run_metrics", "metric_id", "metric_name", "computed_at")
@@ -228,7 +237,7 @@ def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recurring_failures(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
-    """Rules failing in a window classified as first occurrence, recurring or persistent."""
+    """Rules failing in a window, persistent ones first, then recurring and first occurrences."""
     store = Store(spark, tables_dir)
     ev = _evaluations(store)
     keys = ["dataset_id", "metric_name"]
@@ -247,7 +256,7 @@ def recurring_failures(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     )
     return j.select(
         "dataset_id", F.col("metric_name").alias("rule_name"), "failure_count", "last_seen_at", cls.alias("classification")
-    )
+    ).orderBy(*recurring_order())
 
 
 def recent_runs_failed_rules(
@@ -262,7 +271,7 @@ def recent_runs_failed_rules(
         .limit(limit)
     )
     fails = (
-        store.table("quality_events")
+        store.table("quality_events", "event_id", "run_id", "metric_id", "status")
         .where(F.col("status") == "fail")
         .join(runs.select("run_id"), "run_id", "left_semi")
         .join(store.table("run_metrics", "metric_id", "metric_name"), "metric_id", "inner")
@@ -277,8 +286,10 @@ def recent_runs_failed_rules(
 
 def rule_names_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rule names ever measured per dataset, including retired names."""
-    m = Store(spark, tables_dir).metrics()
-    return m.select("dataset_id", F.col("metric_name").alias("rule_name")).distinct()
+    store = Store(spark, tables_dir)
+    # Names are few; repeats go before the join with the runs.
+    names = store.raw("run_metrics").select("run_id", "metric_name").distinct().join(store.runs("run_id", "dataset_id"), "run_id")
+    return names.select("dataset_id", F.col("metric_name").alias("rule_name")).distinct()
 
 
 def _latest_run_of(store: Store, dataset_id: str) -> DataFrame:
@@ -291,7 +302,7 @@ def run_drilldown(spark: SparkSession, tables_dir: str, dataset_id: str = "shop.
     run = _latest_run_of(store, dataset_id)
     m = store.table("run_metrics").join(run, "run_id", "left_semi")
     ev = store.table("quality_events", "metric_id", "event_id", "status", "expected", "severity", "blocking", "details")
-    inc = store.incidents().select("event_id", "priority", "score", "reasons")
+    inc = store.incidents("incident_id", "event_id", "priority", "score", "reasons").drop("incident_id")
     return (
         m.join(ev, "metric_id", "left")
         .join(inc, "event_id", "left")
@@ -316,9 +327,9 @@ def run_summary_rows(spark: SparkSession, tables_dir: str, dataset_id: str = "sh
     """Summary lines of the latest run: mark, value, expected, priority, score, top reason."""
     store = Store(spark, tables_dir)
     run = _latest_run_of(store, dataset_id)
-    ev = store.table("quality_events").join(run, "run_id", "left_semi")
+    ev = store.table("quality_events", "event_id", "run_id", "metric_id", "status", "expected").join(run, "run_id", "left_semi")
     m = store.table("run_metrics", "metric_id", "metric_name", "value")
-    inc = store.incidents().select("event_id", "priority", "score", "reasons")
+    inc = store.incidents("incident_id", "event_id", "priority", "score", "reasons").drop("incident_id")
     j = ev.join(m, "metric_id", "left").join(inc, "event_id", "left")
     return j.select(
         F.col("metric_name").alias("rule_name"),
@@ -334,7 +345,7 @@ def run_summary_rows(spark: SparkSession, tables_dir: str, dataset_id: str = "sh
 def run_gate_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gate of every stored run: 2 blocking failure, 1 warning, 0 pass."""
     store = Store(spark, tables_dir)
-    ev = store.table("quality_events")
+    ev = store.table("quality_events", "event_id", "run_id", "status", "blocking")
     per_run = ev.groupBy("run_id").agg(
         F.count_if((F.col("status") == "fail") & F.col("blocking")).cast("int").alias("blocking_failures"),
         F.count_if(F.col("status") == "warn").alias("_warns"),
@@ -372,6 +383,33 @@ def overview_counts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, da
     return fh.join(F.broadcast(ih), "_k").drop("_k")
 
 
+def operations_report(spark: SparkSession, tables_dir: str, dataset_id: str = "shop.order_feed") -> DataFrame:
+    """The operators' daily report: health, failing rules, incidents, recurring failures and the latest run.
+
+    Each section is written as a table of its own in reading order, below the
+    session's work folder. Returns them together: section, position (from 1),
+    dataset_id, rule_name, label and failure_count.
+    """
+    latest_run = run_drilldown(spark, tables_dir, dataset_id).withColumn("dataset_id", F.lit(dataset_id))
+    newest, worst = F.desc("occurred_at"), F.desc("failure_count")
+    sections = {
+        "health": (fleet_health_frame(spark, tables_dir), health_order(), "health"),
+        "failing_rules": (failing_rules_window(spark, tables_dir), (worst, "dataset_id", "rule_name"), "current_priority"),
+        "incidents": (incident_history_frame(spark, tables_dir), (newest, "incident_id"), "priority"),
+        "recurring": (recurring_failures(spark, tables_dir), recurring_order(), "classification"),
+        "latest_run": (latest_run, (F.desc_nulls_last("score"), "rule_name", "metric_id"), "status"),
+    }
+    root, parts = new_work_dir(spark, "operations-report"), []
+    for section, (rows, order, label) in sections.items():
+        placed = numbered(rows, (), order).withColumn("position", F.col("position").cast("int"))
+        placed.orderBy("position").write.parquet(f"{root}/{section}")
+        written = spark.read.schema(placed.schema).parquet(f"{root}/{section}")
+        missing = {"rule_name": "string", "failure_count": "long"}
+        written = written.withColumns({c: F.lit(None).cast(t) for c, t in missing.items() if c not in written.columns})
+        parts.append(written.select(F.lit(section).alias("section"), "position", "dataset_id", "rule_name", F.col(label).alias("label"), "failure_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- reference SQL (DuckDB, tables as views) ------------------------------------
 
 _REG_SQL = """
@@ -556,3 +594,22 @@ SELECT (SELECT count(*) FROM f) AS datasets,
   (SELECT count(*) FROM i) AS incidents_in_window,
   (SELECT count(*) FROM i WHERE priority IN ('high', 'critical')) AS high_or_critical
 """
+
+
+def _section(name: str, query: str, order: str, label: str, dataset: str = "dataset_id", rule: str = "rule_name", failures: str = "NULL") -> str:
+    return f"""
+SELECT '{name}' AS section, (row_number() OVER (ORDER BY {order}))::INTEGER AS position, {dataset} AS dataset_id, {rule} AS rule_name,
+  {label} AS label, ({failures})::BIGINT AS failure_count FROM ({query})"""
+
+
+OPERATIONS_REPORT_SQL = "\nUNION ALL\n".join((
+    _section("health", FLEET_DISPLAY_ORDER_SQL, "display_rank", "health", rule="NULL"),
+    _section("failing_rules", FAILING_RULES_WINDOW_SQL, "failure_count DESC, dataset_id, rule_name", "current_priority", failures="failure_count"),
+    _section("incidents", INCIDENT_HISTORY_SQL, "occurred_at DESC, incident_id", "priority"),
+    _section(
+        "recurring", RECURRING_FAILURES_SQL,
+        "list_position(['persistent', 'recurring', 'first_occurrence'], classification), failure_count DESC, dataset_id, rule_name",
+        "classification", failures="failure_count",
+    ),
+    _section("latest_run", RUN_DRILLDOWN_SQL, "score DESC NULLS LAST, rule_name, metric_id", "status", dataset="'shop.order_feed'"),
+))
