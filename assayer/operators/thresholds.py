@@ -33,6 +33,7 @@ from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 from assayer.config import HISTORY_LIMIT
+from assayer.operators.running import with_running_median
 from assayer.operators.series import in_pieces, numbered
 
 MAD_SCALE = 1.4826  # scales the MAD to a standard deviation for normal data
@@ -309,18 +310,20 @@ def judge(
     start = -history_limit if history_limit is not None else Window.unboundedPreceding
     frame = w.rowsBetween(start, -1)
     value = F.col("value")
+    listed = [name for name, strategy in _STRATEGIES.items() if strategy.needs_values]
+    if history_limit is None:
+        # All earlier values of every row would be the square of a series; their median is kept up instead.
+        points = with_running_median(points, series, order, F.col("strategy") == "median_mad", "_running_median", "_running_mad")
+        listed.remove("median_mad")
     df = (
         points.withColumn("weekday", F.weekday(F.col(weekday_of)))
         .withColumn("n_history", F.count(value).over(frame).cast("int"))
         .withColumns(mean_and_deviation(value, frame, "_mean", "_std"))
-        .withColumn(
-            "_hist",
-            F.when(
-                F.col("strategy").isin(*[n for n, st in _STRATEGIES.items() if st.needs_values]),
-                F.array_sort(F.collect_list(value).over(frame)),
-            ),
-        )
     )
+    if listed:
+        df = df.withColumn("_hist", F.when(F.col("strategy").isin(*listed), F.array_sort(F.collect_list(value).over(frame))))
+    else:
+        df = df.withColumn("_hist", F.lit(None).cast("array<double>"))
     # same-weekday history inside the bounded frame: a range on the row number
     wb = Window.partitionBy(*series, "weekday").orderBy("_rn")
     bstart = -history_limit if history_limit is not None else Window.unboundedPreceding
@@ -346,6 +349,9 @@ def _verdicts(df: DataFrame, judged: Column | None) -> DataFrame:
         F.when(F.col("_hmed").isNotNull(), F.array_sort(F.transform("_hist", lambda x: F.abs(x - F.col("_hmed"))))),
     )
     df = df.withColumn("_hmad", median_of_sorted(F.col("_hdev")))
+    if "_running_median" in df.columns:
+        df = df.withColumns({"_hmed": F.coalesce("_running_median", "_hmed"), "_hmad": F.coalesce("_running_mad", "_hmad")})
+        df = df.drop("_running_median", "_running_mad")
     f = Frame(
         value=value,
         n_history=F.col("n_history"),
