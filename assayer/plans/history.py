@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from assayer.config import new_work_dir
 from assayer.functions.text import g4
 from assayer.operators.registry import current_registry
+from assayer.operators.rules import minutes_between
 from assayer.operators.series import numbered
 from assayer.operators.store import Store
 from assayer.operators.views import (
@@ -32,6 +33,8 @@ from assayer.sources.tables import read_table
 
 AS_OF = "2026-07-01 00:00:00"
 WINDOW_DAYS = 30
+#: How old a dataset's latest run may be, by criticality.
+SLA_MINUTES = {"critical": 1440, "high": 2880, "medium": 5760, "low": 10080}
 
 
 def health_order() -> tuple:
@@ -383,6 +386,21 @@ def overview_counts(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, da
     return fh.join(F.broadcast(ih), "_k").drop("_k")
 
 
+def freshness_sla_by_dataset(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Minutes since each registered dataset's latest run against what its criticality allows.
+
+    A dataset that never ran is infinitely late; a run exactly as old as allowed is in time.
+    """
+    runs = Store(spark, tables_dir).runs("run_id", "dataset_id", "started_at")
+    latest = runs.groupBy("dataset_id").agg(F.max("started_at").alias("latest_run_at"))
+    watched = current_registry(read_table(spark, tables_dir, "dataset_registry")).join(latest, "dataset_id", "left")
+    minutes = minutes_between(F.col("latest_run_at"), F.to_timestamp(F.lit(as_of)))
+    rows = watched.withColumns({"minutes_since_run": minutes, "sla_minutes": map_lookup(SLA_MINUTES, F.col("criticality"))})
+    return rows.select(
+        "dataset_id", "owner", "criticality", "latest_run_at", "minutes_since_run", "sla_minutes", (F.col("minutes_since_run") > F.col("sla_minutes")).alias("breached")
+    )
+
+
 def operations_report(spark: SparkSession, tables_dir: str, dataset_id: str = "shop.order_feed") -> DataFrame:
     """The operators' daily report: health, failing rules, incidents, recurring failures and the latest run.
 
@@ -613,3 +631,14 @@ OPERATIONS_REPORT_SQL = "\nUNION ALL\n".join((
     ),
     _section("latest_run", RUN_DRILLDOWN_SQL, "score DESC NULLS LAST, rule_name, metric_id", "status", dataset="'shop.order_feed'"),
 ))
+
+FRESHNESS_SLA_BY_DATASET_SQL = """
+WITH reg AS (SELECT DISTINCT ON (dataset_id) * FROM dataset_registry WHERE criticality IN ('low', 'medium', 'high', 'critical')
+             ORDER BY dataset_id, registered_at DESC),
+l AS (SELECT dataset_id, max(started_at) AS latest_run_at FROM validation_runs GROUP BY dataset_id),
+m AS (SELECT reg.dataset_id, owner, criticality, latest_run_at,
+        coalesce((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(latest_run_at)) / 6e7, 'Infinity'::DOUBLE) AS minutes_since_run,
+        CASE criticality WHEN 'critical' THEN 1440 WHEN 'high' THEN 2880 WHEN 'medium' THEN 5760 ELSE 10080 END AS sla_minutes
+      FROM reg LEFT JOIN l USING (dataset_id))
+SELECT *, minutes_since_run > sla_minutes AS breached FROM m
+"""
