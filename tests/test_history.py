@@ -115,3 +115,13 @@ def test_recorded_details_keep_infinite_bounds_and_explain_a_zero_baseline(spark
     assert (wide.lower, wide.upper) == (float("-inf"), float("inf"))
     assert "baseline is 0" in json.loads(undefined.details)["note"]
     assert "note" not in json.loads(equal.details)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_operations_report(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    compare(H.operations_report(spark, folder), folder, H.OPERATIONS_REPORT_SQL, ["section", "position"])
+
+
+def test_freshness_sla_by_dataset(spark, odd):
+    compare(H.freshness_sla_by_dataset(spark, odd), odd, H.FRESHNESS_SLA_BY_DATASET_SQL, ["dataset_id"])

@@ -64,3 +64,7 @@ def test_reasons_have_five_lines(spark, sf001):
     rows = rows_of(R.incident_reasons(spark, sf001))
     assert rows and all(len(r["reasons"]) == 5 for r in rows)
     assert all(r["reasons"][0].startswith("Dataset criticality: ") for r in rows)
+
+
+def test_failure_episodes(spark, odd):
+    compare(R.failure_episodes(spark, odd), odd, R.FAILURE_EPISODES_SQL, ["first_event_id"])
