@@ -31,7 +31,6 @@ NUMERIC_KEYS = (
     "n_history",
     "n_history_in_bucket",
     "n_history_total",
-    "bucket",
 )
 
 _SCHEMA = ", ".join([f"`{k}` double" for k in NUMERIC_KEYS] + ["`method` string", "`dimension` string", "`note` string"])

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assayer.config import HISTORY_LIMIT
+from assayer.config import HISTORY_LIMIT, new_work_dir
+from assayer.functions.details import parse_details
 from assayer.operators.expected import expected_text
 from assayer.operators.policy import attach_rules, read_rules
 from assayer.operators.series import PIECE
 from assayer.operators.store import Store
 from assayer.operators.thresholds import ADAPTIVE, check_rules, judge
+from assayer.operators.verdicts import ZERO_BASELINE_NOTE, details_json
+from assayer.operators.views import band_from_details
 
 
 def rejudged(spark: SparkSession, tables_dir: str, strategies: tuple[str, ...] | None = None) -> DataFrame:
@@ -92,6 +95,20 @@ def expected_range_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return expected_text(df).select("metric_id", "strategy", "expected")
 
 
+def rejudged_verdict_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures behind every re-judged value's verdict, and the band that readers recover from them.
+
+    The details are written to a table of the run's work folder; note and band are
+    read back from what was written.
+    """
+    path = new_work_dir(spark, "verdict-details") + "/details"
+    judged = _base(rejudged(spark, tables_dir)).where(F.col("status") != "skipped")
+    judged.select("metric_id", "strategy", details_json().alias("details")).write.parquet(path)
+    lower, upper = band_from_details(F.col("details"))
+    note = parse_details(F.col("details"))["note"]
+    return spark.read.parquet(path).select("*", note.alias("note"), lower.alias("lower"), upper.alias("upper"))
+
+
 def metric_history_lookup(spark: SparkSession, tables_dir: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
     """The last 90 values before ``as_of`` of every stored series, newest first.
 
@@ -327,6 +344,16 @@ REJUDGE_STORED_METRICS_SQL = f"""
 SELECT metric_id, dataset_id, rule_name, strategy, value, n_history::INTEGER AS n_history, status FROM v
 """
 
+# The band and note that each verdict's details must give back; the details' text isn't stated.
+REJUDGED_BANDS_SQL = f"""
+{_ALL_VERDICTS_SQL}
+SELECT metric_id, strategy,
+  CASE strategy WHEN 'percentage_deviation' THEN h_mean - abs(h_mean) * max_deviation ELSE lo END AS lower,
+  CASE strategy WHEN 'percentage_deviation' THEN h_mean + abs(h_mean) * max_deviation ELSE hi END AS upper,
+  CASE WHEN strategy = 'percentage_deviation' AND h_mean = 0 AND value <> 0 THEN '{ZERO_BASELINE_NOTE}' END AS note
+FROM v WHERE status <> 'skipped'
+"""
+
 RUN_STATUS_ROLLUP_SQL = f"""
 {_ALL_VERDICTS_SQL}
 SELECT run_id, dataset_id, count(*)::INTEGER AS rules_evaluated,
