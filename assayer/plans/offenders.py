@@ -78,10 +78,12 @@ def reconcile(orders: DataFrame, shipments: DataFrame, offenders_path: str) -> D
     The offenders are written to ``offenders_path`` (check_name, day, order_id,
     shipment_id), one row for each. Days without any are returned with 0.
     """
-    last = F.max(F.struct("ingested_at", F.coalesce(F.col("status") == "shipped", F.lit(False)).alias("shipped"))).alias("last")
-    latest = orders.groupBy("order_id").agg(last).where("last.shipped")
+    # Time and status in one number, time first: its maximum needs no sort, unlike that of a struct.
+    shipped = F.coalesce(F.col("status") == "shipped", F.lit(False)).cast("long")
+    last = F.max(F.shiftleft(F.unix_micros("ingested_at"), 1).bitwiseOR(shipped)).alias("last")
+    latest = orders.groupBy("order_id").agg(last).where(F.col("last").bitwiseAND(1) == 1)
     # One narrow row for each shipped order; the feed isn't grouped a second time to list offenders.
-    shipped = cut(latest.select(F.to_date("last.ingested_at").alias("day"), "order_id"))
+    shipped = cut(latest.select(F.to_date(F.timestamp_micros(F.shiftright("last", 1))).alias("day"), "order_id"))
     sent = shipments.select(F.to_date("shipped_at").alias("day"), "order_id", "shipment_id")
 
     unknown = sent.join(orders.select("order_id"), "order_id", "left_anti").withColumn("check_name", F.lit("unknown_order"))
