@@ -143,3 +143,16 @@ def test_csv_without_line_breaks_in_fields(spark, tmp_path):
     path.write_text('id,name\n1,"a, b"\n2,c\n')
     rows = read_dataset(spark, str(path), line_breaks_in_fields=False).collect()
     assert [tuple(r) for r in rows] == [(1, "a, b"), (2, "c")]
+
+
+def test_written_text_files_are_small_enough_for_one_task(spark, tmp_path):
+    from assayer.sources.files import write_text_parts
+
+    # made-up rows for the test, with line breaks, all in one partition
+    df = spark.range(1000, numPartitions=1).withColumn("note", F.format_string("a\n%d", "id"))
+    for fmt, compression, names in (("csv", None, "*.csv"), ("csv", "gzip", "*.csv.gz")):
+        folder = tmp_path / f"{fmt}-{compression}"
+        write_text_parts(df, str(folder), fmt, compression, rows_per_file=100)
+        assert len(list(folder.glob(names))) == 10
+        back = read_dataset(spark, f"{folder}/{names}", df.schema)
+        assert sorted(map(tuple, back.collect())) == [(i, f"a\n{i}") for i in range(1000)]
