@@ -2,8 +2,8 @@
 
 * :func:`column_profile`: rows, nulls, null rate, distinct and duplicate counts
   of every column in one scan (or, optionally, with one single-column branch
-  per distinct count); partial aggregation removes repeats map-side, so a hot
-  value costs one row per task, not one per occurrence.
+  per distinct count); each batch of rows is reduced to its values with their
+  counts, so a hot value costs one row per batch and a task holds one batch.
 * :func:`key_duplicates`: per key column, values seen twice or more. All key
   columns of a table are grouped in one shuffle by (column, value).
 * :func:`repeated_rows`: rows identical in every column.
@@ -12,6 +12,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,31 +24,71 @@ from assayer.functions.columns import quote
 from assayer.operators.rules import aggregate, minutes_between
 
 
-def column_profile(df: DataFrame, columns: list[str] | None = None, single_scan: bool = True) -> DataFrame:
-    """One row per column: column_name, canonical_type, rows, nulls, null_rate,
-    distinct_values, duplicates.
+TEXT_IS_EXACT = (T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampNTZType)
 
-    By default one scan computes everything; ``single_scan=False`` gives each
-    distinct count its own single-column branch (see
-    :func:`assayer.operators.rules.aggregate`)."""
-    columns = columns or df.columns
-    types = {f.name: canonical_type(f.dataType) for f in df.schema.fields}
+
+def exact_text(column: Column, kind: T.DataType) -> Column | None:
+    """The column as text that is equal exactly where its values are; None for types without one."""
+    if isinstance(kind, T.FractionalType) and not isinstance(kind, T.DecimalType):
+        return (column.cast("double") + F.lit(0.0)).cast("string")  # -0.0 equals 0.0
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(column).cast("string")
+    return column.cast("string") if kind == T.StringType() or isinstance(kind, TEXT_IS_EXACT) else None
+
+
+def value_counts(df: DataFrame) -> DataFrame:
+    """Rows (ordinal, value, n): how often each value of each text column occurs, null included."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, column in enumerate(batch.columns):
+                value, n = column.value_counts().flatten()
+                yield pa.RecordBatch.from_pydict({"ordinal": pa.array([i] * len(n), pa.int32()), "value": value, "n": n})
+
+    counted = df.mapInArrow(count, "ordinal int, value string, n long")
+    # Most values of a key column are new in every batch: they are summed up after the shuffle only.
+    return counted.repartition("ordinal", "value").groupBy("ordinal", "value").agg(F.sum("n").alias("n"))
+
+
+def column_counts(df: DataFrame, columns: list[str], single_scan: bool) -> DataFrame:
+    """One row per column: its ordinal in ``columns``, rows, nulls and distinct_values."""
+    texts = [exact_text(F.col(quote(c)), df.select(quote(c)).schema[0].dataType) for c in columns]
+    if single_scan and all(t is not None for t in texts):
+        values = value_counts(df.select(*[t.alias(f"_v{i}") for i, t in enumerate(texts)]))
+        return values.groupBy("ordinal").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+        )
     plain = [F.count(F.lit(1)).alias("_rows")]
     plain += [F.count_if(F.col(quote(c)).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]
     distinct = [F.count_distinct(F.col(quote(c))).alias(f"_d{i}") for i, c in enumerate(columns)]
-    wide = aggregate(df, [], plain, distinct, single_scan)
     entries = [
         F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(types.get(c, "unknown")).alias("canonical_type"),
+            F.lit(i).alias("ordinal"),
             F.col("_rows").alias("rows"),
             F.col(f"_n{i}").alias("nulls"),
             F.col(f"_d{i}").alias("distinct_values"),
         )
-        for i, c in enumerate(columns)
+        for i in range(len(columns))
     ]
-    long = wide.select(F.inline(F.array(*entries)))
-    return long.select(
+    return aggregate(df, [], plain, distinct, single_scan).select(F.inline(F.array(*entries)))
+
+
+def column_profile(df: DataFrame, columns: list[str] | None = None, single_scan: bool = True) -> DataFrame:
+    """One row per column: column_name, canonical_type, rows, nulls, null_rate,
+    distinct_values, duplicates.
+
+    By default one scan computes everything; ``single_scan=False`` gives each
+    distinct count its own single-column branch (see
+    :func:`assayer.operators.rules.aggregate`)."""
+    columns = columns or df.columns
+    types = {f.name: canonical_type(f.dataType) for f in df.schema.fields}
+    names = df.sparkSession.createDataFrame(
+        [(i, c, types.get(c, "unknown")) for i, c in enumerate(columns)], "ordinal int, column_name string, canonical_type string"
+    )
+    counts = names.join(column_counts(df, columns, single_scan), "ordinal", "left")
+    return counts.na.fill(0, ["rows", "nulls", "distinct_values"]).select(
         "column_name",
         "canonical_type",
         "rows",

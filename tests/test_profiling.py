@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from tests.support import compare, duck, rows_of
 
 from assayer.plans import profiling as P
@@ -116,3 +117,19 @@ def test_branch_layout_equals_single_scan(spark, odd):
     one = sorted(map(tuple, column_profile(feed).collect()))
     branches = sorted(map(tuple, column_profile(feed, single_scan=False).collect()))
     assert one == branches
+
+
+def test_profile_holds_no_table_of_values_before_the_shuffle(spark):
+    from assayer.operators.profile import column_profile
+
+    # made-up values for the test: both zeros, NaN, nulls, trailing spaces, two types of fraction
+    rows = [(1, 0.0, 0.1, "a", True), (1, -0.0, 0.1, "a ", None), (2, float("nan"), None, None, None), (None, float("nan"), 0.2, "", True)]
+    frame = spark.createDataFrame(rows, "k long, x double, f float, s string, `b.c` boolean")
+    profile = column_profile(frame)
+    got = {r.column_name: (r.rows, r.nulls, r.distinct_values, r.duplicates) for r in profile.collect()}
+    assert got == {"k": (4, 1, 2, 1), "x": (4, 0, 2, 2), "f": (4, 1, 2, 1), "s": (4, 1, 3, 0), "b.c": (4, 2, 1, 1)}
+    assert {tuple(r)[2:] for r in column_profile(frame.limit(0)).collect()} == {(0, 0, 0.0, 0, 0)}
+    arrays = frame.select("k", F.array("s").alias("a"))
+    assert {r.column_name: r.distinct_values for r in column_profile(arrays).collect()} == {"k": 2, "a": 4}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "RepartitionByExpression" in plan
