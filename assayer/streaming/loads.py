@@ -23,6 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayer.sources.tables import ORDER_FEED
 
+FILES_PER_DAY = 4
+"""Files that a batch writes at most for one load day, however many tasks the batch has."""
+
 KEYS_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -78,7 +81,8 @@ def _update(out_root: str):
             keys.unpersist()
             return
         (
-            keys.write.mode("overwrite")
+            keys.repartition("load_day", F.pmod(F.hash("order_id"), F.lit(FILES_PER_DAY)))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_day", "batch_id")
             .parquet(f"{out_root}/keys")
