@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -151,6 +152,23 @@ def test_language_model(spark, docs):
     assert {(r.n_known, r.train_tokens) for r in empty} == {(0, 0)}
 
 
+def test_scoring_removes_its_shuffle_files(spark):
+    def shuffle_files() -> dict[str, int]:
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [found.apply(i) for i in range(found.size())]
+        return {f.getPath(): f.length() for f in files if f.getName().startswith("shuffle_")}
+
+    frame = spark.createDataFrame([(i, _text(5000)) for i in range(40)], "doc_id long, text string")
+    before = shuffle_files()
+    scored = language_model.score_texts(frame, F.lit(True), language_model.Growth(state=2, follower=2), 0, 0)
+    for _ in range(50):  # files are removed in the background
+        left = sum(size for path, size in shuffle_files().items() if path not in before)
+        if left < 800_000:
+            break
+        time.sleep(0.1)
+    assert left < 800_000 and scored.count() == 40
+
+
 def test_word_order_and_rare_runs_count(spark):
     # made-up sentences, each in two of 3,000 texts, so no run is a large share of them
     rng = random.Random(8)
