@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
+import numpy as np
 import regex
 
 #: How byte-level vocabularies split a text; merges never cross the borders.
@@ -21,6 +22,14 @@ LATIN_PIECES = re.compile(
     r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+"
 )
 BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+#: White space outside ASCII, in UTF-8.
+WIDE_BLANK = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+#: What ASCII's bytes are, as bits; bytes of other characters have none.
+LETTER, DIGIT, MARK, BLANK = 1, 2, 4, 8
+KINDS = bytes(BLANK if chr(b) in "\t\n\v\f\r " else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else MARK for b in range(128)) + bytes(128)
+#: For each byte the kinds before which its piece always ends. White space may go on with anything, an apostrophe with letters.
+ENDS_BEFORE = bytearray(0 if kind == BLANK else 15 - kind for kind in KINDS[:128]) + bytes([BLANK]) * 128
+ENDS_BEFORE[ord("'")] = DIGIT | BLANK
 #: Pieces and transitions that are remembered before the tables start anew.
 MOST_PIECES = 200_000
 MOST_STEPS = 400_000
@@ -31,6 +40,21 @@ def pieces(text: str) -> list[str]:
     return (PIECES if BEYOND_LATIN.search(text) else LATIN_PIECES).findall(text)
 
 
+def borders(data: bytes, stops: np.ndarray) -> np.ndarray:
+    """Whether a piece surely ends at each place from 0 to the end of UTF-8 data that holds texts up to ``stops``.
+
+    Not all borders of pieces are found, but what lies between two of these
+    places has the same pieces by itself.
+    """
+    found = np.ones(len(data) + 1, bool)
+    before, after = (np.frombuffer(data.translate(table), np.uint8) for table in (ENDS_BEFORE, KINDS))
+    np.not_equal(before[:-1] & after[1:], 0, out=found[1:-1])
+    if not data.isascii():
+        found[[blank.end() for blank in WIDE_BLANK.finditer(data)]] = False
+    found[stops] = True
+    return found
+
+
 class Remembered(dict):
     """Values by key, worked out when first asked for.
 
@@ -38,12 +62,12 @@ class Remembered(dict):
     Long keys aren't kept.
     """
 
-    def __init__(self, value: Callable[[str], object]):
+    def __init__(self, value: Callable[[str | bytes], object]):
         super().__init__()
         self.value = value
         self.before: dict = {}
 
-    def __missing__(self, key: str):
+    def __missing__(self, key: str | bytes):
         found = self.before.get(key)
         if found is None:
             found = self.value(key)

@@ -49,10 +49,10 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict[str, Iterab
     return df.mapInArrow(run, fields)
 
 
-def small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in batches of about ``BATCH_BYTES``, a single longer row by itself."""
+def small(batches: Iterable[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in batches of about ``most`` bytes, a single longer row by itself."""
     for batch in batches:
-        size = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, BATCH_BYTES))
+        size = max(1, batch.num_rows * most // max(batch.nbytes, most))
         for start in range(0, batch.num_rows, size):
             yield batch.slice(start, size)
 

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import Window
 
-from assayer.llm.frames import map_batches, read, small, strings, written
-from assayer.llm.token_files import Encoder
+from assayer.llm.frames import map_batches, read, small, utf8, written
+from assayer.llm.token_files import ENCODED_BYTES, encoder
 
 GROUPS = 64
 #: Pieces above these parts of a sequence are taken as long ones in turn; the plan with the fewest sequences is kept.
@@ -206,22 +206,20 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     """The pieces of all documents, each with its task and its number among the task's pieces of the same length."""
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, number long" + ", ids binary" * with_ids
     fields = docs.sparkSession.createDataFrame([], schema).schema
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = None, TaskContext.get().partitionId(), Counter()
-        for batch in small(batches):
-            encode, rows = encode or Encoder(spec.value), []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), strings(batch)):
-                ids = encode(text) + end
-                n = len(ids) // 4
+        part, seen = TaskContext.get().partitionId(), Counter()
+        for batch in small(batches, ENCODED_BYTES):
+            rows = []
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(spec.value)(utf8(batch), end_id)):
+                n = len(ids)
                 # Cuts lie whole sequences before the end, so only the first piece may be shorter.
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
-                    some = ids[4 * start : 4 * stop]
+                    some = ids[start:stop].tobytes()
                     rows.append((doc_id, piece, start, stop - start, crc32(some), part, seen[stop - start], some))
                     seen[stop - start] += 1
             columns = list(zip(*rows))[: len(arrow)] or [[]] * len(arrow)

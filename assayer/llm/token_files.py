@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
 
@@ -28,13 +29,15 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from assayer.config import new_work_dir
-from assayer.llm.bpe import PieceWise, Vocabulary, byte_letters
-from assayer.llm.frames import document_key, map_batches, read, small, strings
+from assayer.llm.bpe import Remembered, Vocabulary, borders, byte_letters, pieces
+from assayer.llm.frames import document_key, map_batches, read, small, utf8
 
 MAGIC = b"DAC1"
 #: Bytes of continuation bits between two entries of a directory.
 STRETCH = 64
 SEGMENT_TOKENS = 1 << 20
+#: Texts that are encoded together; the more there are, the more stretches they share.
+ENCODED_BYTES = 8 << 20
 SEGMENTS = "part int, segment int, doc_ids array<long>, lengths array<long>, codes binary"
 
 
@@ -97,27 +100,60 @@ class Codes:
         return ids
 
 
-def ids_bytes(ids: Iterable[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return np.fromiter(ids, "<u4").tobytes()
-
-
 class Encoder:
-    """A byte-level BPE tokenizer's ids of whole texts, without tokens put in."""
+    """A byte-level BPE tokenizer's ids of whole texts, without tokens put in.
+
+    Texts are cut where pieces end, and each different stretch of a batch is
+    looked up once.
+    """
 
     def __init__(self, spec: str):
         library = Tokenizer.from_str(spec)
-        self.added = {x.content for x in library.get_added_tokens_decoder().values()}
-        letters = {b: letter for letter, b in byte_letters().items()}
+        self.added = [x.content.encode() for x in library.get_added_tokens_decoder().values()]
+        self.whole = lambda text: library.encode(text, add_special_tokens=False).ids
         # The library's merges by themselves, for pieces that are split off already.
-        merge = library.model.tokenize
-        self.whole = lambda text: ids_bytes(library.encode(text, add_special_tokens=False).ids)
-        self.pieces = PieceWise(lambda piece: ids_bytes(t.id for t in merge(piece.encode().decode("latin-1").translate(letters))), b"".join)
+        self.merge = library.model.tokenize
+        self.letters = [letter for letter, _ in sorted(byte_letters().items(), key=lambda x: x[1])]
+        self.stretches = Remembered(self.stretch)
         Vocabulary(spec)  # refuses vocabularies that split texts in another way
 
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        return self.whole(text) if any(x in text for x in self.added) else self.pieces(text)
+    def stretch(self, data: bytes) -> bytes:
+        """The ids of a stretch as little-endian unsigned 32-bit integers."""
+        text = data.decode()
+        for added in self.added:
+            if added in data:
+                ids = self.whole(text)
+                break
+        else:
+            # A word of letters is one piece.
+            parts = [data] if text.removeprefix(" ").isalpha() else [x.encode() for x in pieces(text)]
+            ids = [token.id for part in parts for token in self.merge("".join([self.letters[b] for b in part]))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __call__(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+        """The ids of each text in UTF-8, followed by ``end_id``."""
+        data, stops = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = borders(data, stops)
+        for added in self.added:
+            at = data.find(added)
+            while at >= 0:  # texts with added tokens stay whole
+                start, stop = stops[np.searchsorted(stops, at, "right") + [-1, 0]]
+                cuts[start + 1 : stop] = False
+                at = data.find(added, stop)
+        cuts = np.flatnonzero(cuts)
+        found = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        ids = [self.stretches[x] for x in found.dictionary.to_numpy(zero_copy_only=False)]
+        last = np.searchsorted(cuts, stops[1:])
+        order = np.insert(found.indices.to_numpy(), last, len(ids))
+        _, ends, joined = pa.array([*ids, struct.pack("<I", end_id)], pa.large_binary()).take(pa.array(order)).buffers()
+        ends = np.frombuffer(ends, np.int64)[last + np.arange(1, len(last) + 1)] // 4
+        return np.split(np.frombuffer(joined, "<u4", ends[-1]), ends[:-1]) if texts else []
+
+
+@lru_cache(maxsize=1)
+def encoder(spec: str) -> Encoder:
+    """The tokenizer's encoder in this process; later tasks find the stretches that earlier ones looked up."""
+    return Encoder(spec)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 2) -> None:
@@ -130,17 +166,15 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, segment = None, TaskContext.get().partitionId(), 0
+        part, segment = TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
-        for batch in small(batches):
-            encode = encode or Encoder(spec.value)
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), strings(batch)):
+        for batch in small(batches, ENCODED_BYTES):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(spec.value)(utf8(batch), end_id)):
                 doc_ids.append(doc_id)
-                texts.append(encode(text) + end)
-                size += len(texts[-1]) // 4
+                texts.append(ids)
+                size += len(ids)
                 if size >= SEGMENT_TOKENS:
                     yield row(part, segment, doc_ids, texts)
                     doc_ids, texts, size, segment = [], [], 0, segment + 1
@@ -151,9 +185,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     ordered.sortWithinPartitions("doc_id", "text_key").mapInArrow(run, SEGMENTS).write.parquet(path)
 
 
-def row(part: int, segment: int, doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
-    lengths = [len(x) // 4 for x in texts]
-    values = [[part], [segment], [doc_ids], [lengths], [pack(np.frombuffer(b"".join(texts), "<u4"))]]
+def row(part: int, segment: int, doc_ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+    values = [[part], [segment], [doc_ids], [[len(x) for x in texts]], [pack(np.concatenate(texts))]]
     kinds = pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)], ["part", "segment", "doc_ids", "lengths", "codes"])
 

@@ -121,6 +121,31 @@ def test_tokens_match_the_library(spark, docs):
             assert counter.count(text, chunk) == len(library.encode(text, add_special_tokens=False).ids)
 
 
+def test_texts_encoded_together_match_the_library():
+    from tokenizers import Tokenizer
+
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = token_files.encoder(f.read())
+    library = Tokenizer.from_file(_file("byte_bpe_50k.json"))
+    # Made-up texts: white space, apostrophes, marks and added tokens beside each other in every way.
+    parts = [*" \n\t'.-aZ19é\x00\x1c\x85\xa0\u2003\u2028\u3000中Яà½…🎉", "   ", "'s", "'ve", " the", "<|endoftext|>", "<|end"]
+    texts = ["".join(RNG.choices(parts[: -2 if i % 2 else None], k=RNG.randint(0, 40))) for i in range(6000)]
+    want = [library.encode(x, add_special_tokens=False).ids + [7] for x in texts]
+    assert [x.tolist() for x in encode([x.encode() for x in texts], 7)] == want
+    assert encode([], 7) == [] and encode([b""], 7)[0].tolist() == [7]
+
+
+def test_words_that_come_again_are_encoded_once(monkeypatch):
+    with open(_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encode = token_files.Encoder(f.read())
+    merged, merge = [], encode.merge
+    monkeypatch.setattr(encode, "merge", lambda piece: merged.append(piece) or merge(piece))
+    texts = [" ".join(RNG.choices(WORDS, k=500)).encode() for _ in range(20)]
+    for _ in range(2):
+        encode(texts, 2)
+    assert len(merged) == len(set(merged)) <= 2 * len(WORDS)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     ids = np.array([0, 1, 255, 256, 65535, 65536, 2**32 - 1, *range(0, 90_000, 7)], np.uint32)
     codes = token_files.Codes(token_files.pack(ids))
