@@ -169,6 +169,23 @@ def test_pieces_match_the_library(spark, docs):
     assert ids.tolist() == library.encode(text) and ends[-1] == len(text.encode()) and (np.diff(ends) >= 0).all()
 
 
+def test_runs_of_a_state_are_counted_together(spark, monkeypatch):
+    # Made-up texts: 40 words, each before the same 30 others, twice.
+    texts = spark.range(2400).select(F.format_string("state%d next%d", F.col("id") % 40, F.floor(F.col("id") / 40) % 30).alias("text"))
+    words = language_model.count_words(texts).cache()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    monkeypatch.setattr(language_model, "PAIR_SHARES", 1)
+    spark.conf.set(merging, "false")
+    try:
+        whole, divided = (language_model.count_runs(texts, 1, words, words, 2, most).withColumn("file", F.input_file_name()).collect() for most in (100, 10))
+    finally:
+        spark.conf.unset(merging)
+    assert sorted(r[:3] for r in whole) == sorted(r[:3] for r in divided)
+    assert Counter(r.n for r in whole) == {2: 1200, 80: 30}
+    assert len({(r.state, r.file) for r in whole}) == 70  # each word's runs in one file
+    assert len({(r.state, r.file) for r in divided}) > 100
+
+
 def test_language_model(spark, docs):
     scored = language_model.score_texts(docs, F.coalesce(F.col("doc_id") != 3, F.lit(True))).collect()
     assert len(scored) == len(TEXTS) and all(r.score < 0 and r.base_score < 0 and r.n_known <= r.n_tokens for r in scored)
