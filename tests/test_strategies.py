@@ -125,6 +125,19 @@ def test_nan_and_infinity_fail(spark):
     assert r["status"] == "fail"
 
 
+def test_skipped_rows_are_dropped_before_medians_are_taken(spark):
+    # made-up values with a missing one, NaN and infinity among them
+    values = [(v, False) for v in (1.0, -1.0, 3.0, float("nan"), 2.0, float("inf"), 2.5)]
+    points = _points(spark, {"odd": values}).withColumn("value", F.nullif("value", F.lit(-1.0)))
+    judged = judge(points, series=("dataset_id", "metric_name", "strategy"))
+    kept = judged.where(F.col("status") != "skipped")
+    filters = [x for x in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not any("array_sort" in x for x in filters)
+    expected = [r for r in judged.collect() if r.status != "skipped"]
+    assert {r.status for r in expected} == {"pass", "fail"}
+    assert sorted(map(str, kept.collect())) == sorted(map(str, expected))
+
+
 def test_series_in_pieces_give_the_same_verdicts(spark):
     # a long daily series judged whole and in pieces of 100 points
     rng = random.Random(5)
