@@ -87,8 +87,9 @@ def _update(out_root: str):
             .partitionBy("load_day", "batch_id")
             .parquet(f"{out_root}/keys")
         )
-        keys.unpersist()
-        touched = spark.read.schema(KEYS_SCHEMA).parquet(f"{out_root}/keys").where(F.col("load_day").isin(days))
+        # This batch's keys are at hand; only those of earlier batches are read.
+        earlier = spark.read.schema(KEYS_SCHEMA).parquet(f"{out_root}/keys").where(F.col("batch_id") != batch_id)
+        touched = earlier.unionByName(keys).where(F.col("load_day").isin(days))
         (
             measures_from_keys(touched)
             .write.mode("overwrite")
@@ -96,6 +97,7 @@ def _update(out_root: str):
             .partitionBy("load_day")
             .parquet(f"{out_root}/measures")
         )
+        keys.unpersist()
 
     return per_batch
 
